@@ -17,6 +17,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table as a DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+# A table scanned as at most this many splits is tiny (a split is at most
+# spark.sql.files.maxPartitionBytes, 128 MB by default).
+TINY_SPLITS = 2
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """One stored table as a DataFrame.
+
+    With ``spread``, a tiny table stored as one or two splits (one small
+    file with one row group) would confine all per-row parsing to one or
+    two tasks, because Catalyst pushes filters below a plain repartition.
+    Such a table is redistributed round-robin over the cluster's cores and
+    checkpointed once. Real tables scan as many splits and are read lazily
+    with column pruning and filter pushdown, never copied.
+    """
+    path = table_path(data_dir, name)
+    df = spark.read.parquet(path)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() <= min(TINY_SPLITS, cores - 1):
+            key = (spark.sparkContext.applicationId, path)
+            if key not in _SPREAD:
+                from ..session import materialize
+                _SPREAD[key] = materialize(df.repartition(cores))
+            df = _SPREAD[key]
+    return df
+
+
+# Spread copies of tiny tables, made once per application and input path.
+_SPREAD: dict = {}
