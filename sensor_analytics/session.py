@@ -8,6 +8,7 @@ from the session (``spark.checkpoint.dir``) and never invented on a cluster.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +46,9 @@ def build_session(master: str | None = None, app_name: str = "sensor_analytics",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: a machine-local fallback would not
-    survive the loss of an executor on a cluster.
+    A single-machine (``local``) session without one gets a fresh temporary
+    folder. On a cluster it raises instead: a machine-local folder would not
+    survive the loss of an executor.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -54,6 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: every executor shares this machine's disk
+        root = tempfile.mkdtemp(prefix="sensor-analytics-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
