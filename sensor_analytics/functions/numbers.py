@@ -167,3 +167,15 @@ def with_shortest_texts(df, columns: dict, keep_point: bool = True, null_text: s
     temps = [*x.values(), *j.values(), *todo.values(), *sci.values(), *plain.values(), *stripped.values()]
     keep = [c for c in df.columns if c not in temps and c not in names]
     return df.select(*keep, *outs)
+
+
+def compute_once(df, keep: list, exprs: list):
+    """Select ``keep`` plus the aliased ``exprs``, evaluated once per row.
+
+    Catalyst inlines a projected expression into every later filter that
+    refers to it, so a validity filter over parsed fields would parse each
+    field again. The expressions are produced by a generator
+    (``inline`` of a one-element array of structs), which filters are not
+    pushed through, so each parse runs exactly once.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))

@@ -29,21 +29,31 @@ class Clustering:
     rounds: int
 
 
-def _distance(numeric: list[str], nominal: list[str], centre) -> Column:
+def _sql_double(v) -> str:
+    return f"CAST({float(v)!r} AS DOUBLE)" if v is not None else "CAST(NULL AS DOUBLE)"
+
+
+def _sql_string(v) -> str:
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _distance_sql(numeric: list[str], nominal: list[str], centre) -> str:
+    """Squared distance to one centre plus 1 per nominal mismatch, as SQL
+    text (one expression parsed once, instead of hundreds of small column
+    objects built one by one)."""
     nums, noms = centre
-    d = F.lit(0.0)
-    for c, v in zip(numeric, nums):
-        d = d + (F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v)))
-    for c, v in zip(nominal, noms):
-        d = d + F.when(F.col(c).eqNullSafe(F.lit(v)), F.lit(0.0)).otherwise(F.lit(1.0))
-    return d
+    terms = [f"POW(`{c}` - {_sql_double(v)}, 2)" for c, v in zip(numeric, nums)]
+    terms += [f"(CASE WHEN `{c}` <=> {_sql_string(v)} THEN 0.0D ELSE 1.0D END)" for c, v in zip(nominal, noms)]
+    return " + ".join(terms) if terms else "0.0D"
 
 
 def _assign(df: DataFrame, numeric, nominal, centres) -> Column:
     """Index of the nearest centre, ties to the lowest index."""
-    dists = [F.struct(_distance(numeric, nominal, c).alias("d"), F.lit(i).alias("i"))
-             for i, c in enumerate(centres)]
-    return F.array_min(F.array(*dists)).getField("i")
+    dists = ", ".join(f"named_struct('d', {_distance_sql(numeric, nominal, c)}, 'i', {i})"
+                      for i, c in enumerate(centres))
+    return F.expr(f"array_min(array({dists})).i")
 
 
 def prepare(df: DataFrame, keys: list[str], numeric: list[str], nominal: list[str]) -> tuple[DataFrame, list]:

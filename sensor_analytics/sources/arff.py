@@ -17,8 +17,10 @@ from ..functions.numbers import parse_decimal
 from ..operators.positions import rank_within
 from ..session import broadcast_if_small
 
-# A comma that is not inside a single-quoted value.
-VALUE_SEPARATOR = ",(?=(?:[^']*'[^']*')*[^']*$)"
+# A comma that is not inside a single-quoted value (a backslash escapes the
+# next character, so an escaped quote does not end the value).
+_CHAR = r"(?:[^'\\]|\\.)"
+VALUE_SEPARATOR = ",(?=(?:" + _CHAR + "*'" + _CHAR + "*')*" + _CHAR + "*$)"
 ATTRIBUTE_LINE = r"(?i)^@attribute\s+('[^']*'|\"[^\"]*\"|\S+)\s+(.+)$"
 RELATION_LINE = r"(?i)^@relation\s+(.+)$"
 
@@ -98,7 +100,8 @@ def parse_values(lines: DataFrame) -> DataFrame:
                        F.posexplode(F.split("text", VALUE_SEPARATOR, -1)).alias("pos", "raw"))
     raw = F.trim(F.col("raw"))
     quoted = raw.rlike(r"^'.*'$") & (F.length(raw) >= 2)
-    value = (F.when(quoted, F.trim(F.regexp_replace(raw, r"^'(.*)'$", "$1")))
+    unquoted = F.regexp_replace(F.regexp_replace(raw, r"^'(.*)'$", "$1"), r"\\(.)", "$1")
+    value = (F.when(quoted, F.trim(unquoted))
              .when(raw == "?", F.lit(None).cast("string"))
              .otherwise(raw))
     vals = vals.select("file_name", "row_no", (F.col("pos") + 1).cast("int").alias("attr_no"),

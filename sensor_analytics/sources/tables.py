@@ -29,8 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     file with one row group) would confine all per-row parsing to one or
     two tasks, because Catalyst pushes filters below a plain repartition.
     Such a table is redistributed round-robin over the cluster's cores and
-    checkpointed once. Real tables scan as many splits and are read lazily
-    with column pruning and filter pushdown, never copied.
+    cached once per application (a lost cached block is recomputed from the
+    file). Real tables scan as many splits and are read lazily with column
+    pruning and filter pushdown, never copied.
     """
     path = table_path(data_dir, name)
     df = spark.read.parquet(path)
@@ -39,8 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
         if df.rdd.getNumPartitions() <= min(TINY_SPLITS, cores - 1):
             key = (spark.sparkContext.applicationId, path)
             if key not in _SPREAD:
-                from ..session import materialize
-                _SPREAD[key] = materialize(df.repartition(cores))
+                _SPREAD[key] = df.repartition(cores).cache()
             df = _SPREAD[key]
     return df
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import parse_decimal
+from ..functions.numbers import compute_once, parse_decimal
 from ..functions.signal import parse_signal
 
 # The eleven numeric measures, in file order.
@@ -34,12 +34,9 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     """Readings with the eleven measures as doubles and the ECG as an
     array; text that does not parse becomes null."""
     r = distinct_readings(raw)
-    return r.select(
-        *KEY, *TEXT_COLUMNS,
-        parse_signal("ecg").alias("ecg"),
-        *[parse_decimal(m).alias(m) for m in MEASURES],
-        *FLAG_COLUMNS,
-    )
+    parsed = compute_once(r, [*KEY, *TEXT_COLUMNS, *FLAG_COLUMNS],
+                          [parse_signal("ecg").alias("ecg"), *[parse_decimal(m).alias(m) for m in MEASURES]])
+    return parsed.select(*TYPED_COLUMNS)
 
 
 def _bad_columns():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.days import ordinal_to_date, valid_day_of_year
-from ..functions.numbers import parse_decimal, parse_whole
+from ..functions.numbers import compute_once, parse_decimal, parse_whole
 
 # Raw text columns of a wind line, in file order, with their typed names.
 RAW_FIELDS = (("satelite", "satellite"), ("fecha", "day"), ("lat", "lat"),
@@ -21,18 +21,21 @@ OBSERVATION_FIELDS = ("satellite", "day", "lat", "lon", "speed", "direction")
 KEY = ("file_name", "line_no")
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """One row per input row (repeats and header lines kept) with the six
-    fields typed; text that does not parse becomes null."""
-    return raw.select(
-        "file_name", "line_no", "received_at",
+def _parsed_fields():
+    return [
         parse_whole("satelite").alias("satellite"),
         parse_whole("fecha").alias("day"),
         parse_decimal("lat").alias("lat"),
         parse_decimal("lon").alias("lon"),
         parse_decimal("vel_viento").alias("speed"),
         parse_decimal("dir_viento").alias("direction"),
-    )
+    ]
+
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """One row per input row (repeats and header lines kept) with the six
+    fields typed; text that does not parse becomes null."""
+    return compute_once(raw, ["file_name", "line_no", "received_at"], _parsed_fields())
 
 
 def observations(raw: DataFrame) -> DataFrame:
@@ -47,15 +50,8 @@ def with_reason(raw: DataFrame) -> DataFrame:
     for raw_name, _ in RAW_FIELDS:
         c = F.col(raw_name).isNull() | (F.trim(F.col(raw_name)) == "")
         missing = c if missing is None else (missing | c)
-    typed = [
-        parse_whole("satelite").alias("satellite"),
-        parse_whole("fecha").alias("day"),
-        parse_decimal("lat").alias("lat"),
-        parse_decimal("lon").alias("lon"),
-        parse_decimal("vel_viento").alias("speed"),
-        parse_decimal("dir_viento").alias("direction"),
-    ]
-    df = raw.select("file_name", "line_no", "received_at", *typed, missing.alias("_missing"))
+    df = compute_once(raw, ["file_name", "line_no", "received_at"],
+                      [*_parsed_fields(), missing.alias("_missing")])
     not_number = None
     for name in OBSERVATION_FIELDS:
         c = F.col(name).isNull()
