@@ -78,3 +78,36 @@ def fit_and_forecast(lags: DataFrame, key: str, date: str = "date", target: str
     return out.select(key, F.coalesce(F.col("n_fit"), F.lit(0)).cast("int").alias("n_fit"),
                       F.date_add("_last_date", 1).alias("next_date"),
                       F.when(F.col("n_fit") >= min_fit, F.round(forecast, 4)).alias("forecast"))
+
+
+def walk_forward_errors(lags: DataFrame, key: str, date: str = "date", target: str = "max_speed",
+                        ridge: float = RIDGE, min_fit: int = 3) -> DataFrame:
+    """Out-of-sample errors of the two-lag model, per key.
+
+    For every present date with both lags, the model is fitted on the
+    key's earlier dates only (running sums over a window ending the row
+    before) and predicts that date. Returns key, n_eval (dates predicted),
+    mae and rmse. Each window spans one key's calendar series.
+    """
+    fit = lags.where(F.col("lag1").isNotNull() & F.col("lag2").isNotNull())
+    w = Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    y, a, b = F.col(target), F.col("lag1"), F.col("lag2")
+    sums = {"n": F.lit(1.0), "sa": a, "sb": b, "sy": y, "saa": a * a, "sbb": b * b, "sab": a * b,
+            "say": a * y, "sby": b * y}
+    run = fit.select(key, date, "filled", target, "lag1", "lag2",
+                     *[F.sum(e).over(w).alias(k) for k, e in sums.items()])
+    n = F.col("n")
+    s11 = F.col("saa") - F.col("sa") * F.col("sa") / n + F.lit(ridge)
+    s22 = F.col("sbb") - F.col("sb") * F.col("sb") / n + F.lit(ridge)
+    s12 = F.col("sab") - F.col("sa") * F.col("sb") / n
+    s1y = F.col("say") - F.col("sa") * F.col("sy") / n
+    s2y = F.col("sby") - F.col("sb") * F.col("sy") / n
+    det = s11 * s22 - s12 * s12
+    b1 = (s22 * s1y - s12 * s2y) / det
+    b2 = (s11 * s2y - s12 * s1y) / det
+    b0 = (F.col("sy") - b1 * F.col("sa") - b2 * F.col("sb")) / n
+    pred = b0 + b1 * a + b2 * b
+    err = run.where((n >= min_fit) & ~F.col("filled")).select(key, (y - pred).alias("e"))
+    return err.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_eval"),
+                                F.avg(F.abs("e")).alias("mae"),
+                                F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))

@@ -115,10 +115,18 @@ def cluster_profile(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
 
 
 def _raw_kmeans_input(spark, data_dir) -> DataFrame:
-    r = V.patient_institution_onehot(spark, data_dir).select("file_name", "line_no", "patient_idx")
+    """Readings with the patient's frequency index; a reading without a
+    patient code gets the index after the last code, as a label indexer
+    that keeps unknown values does."""
+    from ..operators.positions import frequency_index
+
     readings = V.vitals_ingest_rows(spark, data_dir)
-    return readings.join(r, ["file_name", "line_no"]).select(
-        "file_name", "line_no", F.col("patient_idx").cast("double").alias("patient_idx"),
+    index = frequency_index(readings, "patient_id", "patient_idx").select("patient_id", "patient_idx")
+    n_codes = index.count()
+    joined = readings.join(F.broadcast(index) if n_codes <= 1_000_000 else index, "patient_id", "left")
+    return joined.select(
+        "file_name", "line_no",
+        F.coalesce(F.col("patient_idx"), F.lit(n_codes)).cast("double").alias("patient_idx"),
         *vitals_src.MEASURES)
 
 
@@ -220,6 +228,14 @@ def forecast_by_region(spark: SparkSession, data_dir: str, conf: str = "random40
     return forecast.fit_and_forecast(region_lag_features(spark, data_dir, conf), "region_id")
 
 
+def region_forecast_accuracy(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
+    """Walk-forward accuracy of the two-lag forecast per region: each present
+    day is predicted by the model fitted on the region's earlier days only,
+    so the errors show whether the forecasts of ``forecast_by_region`` can be
+    trusted."""
+    return forecast.walk_forward_errors(region_lag_features(spark, data_dir, conf), "region_id")
+
+
 def forecast_report_sink(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
     """Write each region's forecast partitioned by region (a rerun replaces
     a region's report) and return the table read back."""

@@ -97,3 +97,23 @@ def test_tree_learns_a_planted_rule(spark):
     assert 0.2 * 600 < n < 0.4 * 600
     assert classify.accuracy(preds) > 0.95
     assert classify.misclassified(preds).count() + preds.where("predicted = label").count() == n
+
+
+def test_walk_forward_errors_match_refitting(spark):
+    random.seed(8)
+    y = [random.uniform(0, 10) for _ in range(25)]
+    lags = forecast.lag_features(_series(spark, y), "k")
+    got = forecast.walk_forward_errors(lags, "k").first()
+    errs = []
+    for t in range(2, len(y)):
+        rows = [(y[i - 1], y[i - 2], y[i]) for i in range(2, t)]
+        if len(rows) < 3:
+            continue
+        x = np.array([[1.0, r[0], r[1]] for r in rows])
+        tgt = np.array([r[2] for r in rows])
+        beta = np.linalg.solve(x.T @ x + np.diag([0.0, 1e-8, 1e-8]), x.T @ tgt)
+        errs.append(y[t] - (beta[0] + beta[1] * y[t - 1] + beta[2] * y[t - 2]))
+    errs = np.array(errs)
+    assert got.n_eval == len(errs)
+    assert abs(got.mae - np.abs(errs).mean()) < 1e-6
+    assert abs(got.rmse - np.sqrt((errs ** 2).mean())) < 1e-6
