@@ -192,8 +192,9 @@ def wind_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reason in a quarantine table; a rerun adds nothing. Returns the store."""
     raw = read_table(spark, data_dir, "wind_lines")
     store = job_path(spark, data_dir, "wind_store")
-    append_new(lines_src.valid_lines(raw), store, ["file_name", "line_no"], "day")
-    append_new(lines_src.bad_lines(raw), job_path(spark, data_dir, "wind_quarantine"),
+    checked = lines_src.with_reason(raw)
+    append_new(lines_src.valid_from_reasons(checked), store, ["file_name", "line_no"], "day")
+    append_new(lines_src.bad_from_reasons(checked), job_path(spark, data_dir, "wind_quarantine"),
                ["file_name", "line_no"])
     return spark.read.parquet(store).select(
         "file_name", "line_no", "received_at", "satellite", F.col("day").cast("int"), "date",

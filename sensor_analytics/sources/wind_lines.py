@@ -67,22 +67,33 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_missing")
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
-    """Valid lines, each (file_name, line_no) once, with the calendar date.
+def valid_from_reasons(checked: DataFrame) -> DataFrame:
+    """Valid lines of a :func:`with_reason` frame, each (file_name, line_no)
+    once, with the calendar date.
 
     Copies of a line are identical, so a hash aggregate over the typed
     columns removes them with map-side partial deduplication.
     """
-    typed = with_reason(raw).where(F.col("reason").isNull()).drop("reason").distinct()
+    typed = checked.where(F.col("reason").isNull()).drop("reason").distinct()
     return typed.select("file_name", "line_no", "received_at", "satellite", "day",
                         ordinal_to_date("day").alias("date"),
                         "lat", "lon", "speed", "direction")
 
 
+def bad_from_reasons(checked: DataFrame) -> DataFrame:
+    """Invalid lines of a :func:`with_reason` frame, once each, with reason."""
+    return (checked.where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "reason").distinct())
+
+
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """Valid lines, each (file_name, line_no) once, with the calendar date."""
+    return valid_from_reasons(with_reason(raw))
+
+
 def bad_lines(raw: DataFrame) -> DataFrame:
     """Invalid lines, each (file_name, line_no) once, with their reason."""
-    return (with_reason(raw).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "reason").distinct())
+    return bad_from_reasons(with_reason(raw))
 
 
 def complete_lines(raw: DataFrame) -> DataFrame:

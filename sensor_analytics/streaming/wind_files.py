@@ -71,25 +71,39 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
                   regions: DataFrame | None = None) -> None:
     """Apply one micro-batch of raw lines to the durable tables."""
     spark = batch.sparkSession
-    valid = lines_src.valid_lines(batch)
-    stored = _read_or_none(spark, tables.store)
-    if stored is not None:
-        earlier = stored.where(F.col("_batch") < batch_id).select("file_name", "line_no", "day")
-        valid = valid.join(earlier, ["file_name", "line_no", "day"], "left_anti")
-    new = materialize(valid.withColumn("_batch", F.lit(batch_id)))
-
-    _overwrite_partitions(new, tables.store, ["day", "_batch"])
-    bad = lines_src.bad_lines(batch).withColumn("_batch", F.lit(batch_id))
-    _overwrite_partitions(bad, tables.quarantine, ["_batch"])
-
-    deltas = (new.groupBy("day")
-              .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("sum_speed"),
-                   F.max("speed").alias("max_speed"))
-              .withColumn("_batch", F.lit(batch_id)))
-    _overwrite_partitions(deltas, tables.daily_deltas, ["_batch"])
-
-    if regions is not None and tables.region_summary:
-        _merge_region_summary(new, batch_id, regions, tables.region_summary)
+    cores = spark.sparkContext.defaultParallelism
+    if batch.rdd.getNumPartitions() < cores:
+        # a batch of a few small files arrives as one or two splits
+        batch = batch.repartition(cores)
+    # parse and validate the batch once; valid rows and quarantine both read
+    # it. Persisted blocks lost with an executor are recomputed from the
+    # batch's files, so a plain persist is enough here.
+    checked = lines_src.with_reason(batch).persist()
+    try:
+        valid = lines_src.valid_from_reasons(checked)
+        stored = _read_or_none(spark, tables.store)
+        if stored is not None:
+            earlier = stored.where(F.col("_batch") < batch_id).select("file_name", "line_no", "day")
+            valid = valid.join(earlier, ["file_name", "line_no", "day"], "left_anti")
+        # range partitioning on (day, key): each task writes a run of days,
+        # and a hot day is split over several tasks
+        new = (valid.withColumn("_batch", F.lit(batch_id))
+               .repartitionByRange("day", "file_name", "line_no").persist())
+        try:
+            _overwrite_partitions(new, tables.store, ["day", "_batch"])
+            bad = lines_src.bad_from_reasons(checked).withColumn("_batch", F.lit(batch_id))
+            _overwrite_partitions(bad, tables.quarantine, ["_batch"])
+            deltas = (new.groupBy("day")
+                      .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("sum_speed"),
+                           F.max("speed").alias("max_speed"))
+                      .withColumn("_batch", F.lit(batch_id)))
+            _overwrite_partitions(deltas, tables.daily_deltas, ["_batch"])
+            if regions is not None and tables.region_summary:
+                _merge_region_summary(new, batch_id, regions, tables.region_summary)
+        finally:
+            new.unpersist()
+    finally:
+        checked.unpersist()
 
 
 def _merge_region_summary(new: DataFrame, batch_id: int, regions: DataFrame, path: str) -> None:
