@@ -10,7 +10,8 @@ a restart from the checkpoint change nothing in the final tables:
   the line key plus ``day``, so only the batch's day partitions are read),
   then overwrites exactly its own partitions (dynamic partition overwrite).
   Replaying a batch rewrites the same partitions with the same rows.
-* **quarantine** - invalid lines with their reason, by micro-batch id.
+* **quarantine** - invalid lines with their reason, by micro-batch id, each
+  line once however often its file is delivered.
 * **daily deltas** - per micro-batch and day: count, sum and maximum of the
   new rows' speeds. The current statistics are the deltas folded per day,
   so a late file amends only its own day and the partial state is durable.
@@ -91,8 +92,12 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
                .repartitionByRange("day", "file_name", "line_no").persist())
         try:
             _overwrite_partitions(new, tables.store, ["day", "_batch"])
-            bad = lines_src.bad_from_reasons(checked).withColumn("_batch", F.lit(batch_id))
-            _overwrite_partitions(bad, tables.quarantine, ["_batch"])
+            bad = lines_src.bad_from_reasons(checked)
+            quarantined = _read_or_none(spark, tables.quarantine)
+            if quarantined is not None:
+                earlier_bad = quarantined.where(F.col("_batch") < batch_id).select("file_name", "line_no")
+                bad = bad.join(earlier_bad, ["file_name", "line_no"], "left_anti")
+            _overwrite_partitions(bad.withColumn("_batch", F.lit(batch_id)), tables.quarantine, ["_batch"])
             deltas = (new.groupBy("day")
                       .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("sum_speed"),
                            F.max("speed").alias("max_speed"))
