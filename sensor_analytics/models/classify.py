@@ -126,24 +126,47 @@ def random_forest_relation(wide: DataFrame, attrs: list, seed: int = 42, num_tre
     return model.transform(df).select("file_name", F.col("row_no").cast("int"), "label", "predicted")
 
 
+def _held_out_accuracy(model, df: DataFrame) -> float:
+    row = model.transform(df).agg(F.avg((F.col("prediction") == F.col("_label_idx")).cast("double"))).first()
+    return row[0] if row and row[0] is not None else 0.0
+
+
 def entropy_tree_cv(wide: DataFrame, attrs: list, folds: int = 3, seed: int = 42,
-                    min_leaf: int = 2, max_depth: int = 10) -> DataFrame:
+                    min_leaf: int = 2, depths=(0, 2, 4, 8)) -> DataFrame:
     """k-fold cross-validated entropy tree on a relation whose last
     attribute is the class: each row is predicted once, by the model not
-    trained on its fold. Returns (actual, predicted) counts."""
+    trained on its fold. Returns (actual, predicted) counts.
+
+    Trees are pruned by reduced-error depth selection: inside each training
+    fold a third of the rows is held out, the depth (0 is a single leaf
+    predicting the majority class) with the best held-out accuracy is kept,
+    ties to the shallower tree, and the tree is refitted on the whole fold.
+    """
     class_name = attrs[-1][0]
     df, stages = _prepare_relation(wide, attrs, class_name)
     df = df.withColumn("_fold", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed)), F.lit(folds)))
+    df = df.withColumn("_inner", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed + 1)), F.lit(3)))
     df = materialize(df)
     label_indexer = StringIndexer(inputCol="label", outputCol="_label_idx",
                                   stringOrderType="frequencyDesc").fit(df)
-    outs = None
-    for k in range(folds):
+
+    def pipeline(depth):
         tree = DecisionTreeClassifier(labelCol="_label_idx", featuresCol="_raw_features",
                                       impurity="entropy", minInstancesPerNode=min_leaf,
-                                      maxDepth=max_depth, maxBins=64, seed=seed)
+                                      maxDepth=depth, maxBins=64, seed=seed)
         back = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
-        model = Pipeline(stages=[label_indexer, *stages, tree, back]).fit(df.where(F.col("_fold") != k))
+        return Pipeline(stages=[label_indexer, *stages, tree, back])
+
+    outs = None
+    for k in range(folds):
+        train = df.where(F.col("_fold") != k)
+        inner_train, inner_val = train.where(F.col("_inner") != 0), train.where(F.col("_inner") == 0)
+        best_depth, best_acc = depths[0], -1.0
+        for depth in depths:
+            acc = _held_out_accuracy(pipeline(depth).fit(inner_train), inner_val)
+            if acc > best_acc + 1e-12:
+                best_depth, best_acc = depth, acc
+        model = pipeline(best_depth).fit(train)
         scored = model.transform(df.where(F.col("_fold") == k)).select(F.col("label").alias("actual"),
                                                                         "predicted")
         outs = scored if outs is None else outs.unionByName(scored)
