@@ -179,3 +179,17 @@ def compute_once(df, keep: list, exprs: list):
     pushed through, so each parse runs exactly once.
     """
     return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
+def exact_mean(c) -> Column:
+    """Mean of a double column that does not depend on row order or
+    partitioning: each value is summed as the exact decimal of its text
+    form, and the exact sum is divided by the count once. Plain double sums
+    differ in their last digits with the order in which partial sums meet."""
+    d = _col(c).cast("string").try_cast("decimal(38,18)")
+    return F.sum(d).cast("double") / F.count(d)
+
+
+def exact_sum(c) -> Column:
+    """Order-independent sum (see :func:`exact_mean`), as a decimal."""
+    return F.sum(_col(c).cast("string").try_cast("decimal(38,18)"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import exact_mean
 from ..session import broadcast_if_small
 
 
@@ -20,7 +21,7 @@ def daily_stats(rows: DataFrame, day: str = "day", speed: str = "speed") -> Data
     return (rows.where(F.col(day).isNotNull())
             .groupBy(day)
             .agg(F.count(speed).alias("n"),
-                 F.avg(speed).alias("avg_speed"),
+                 exact_mean(speed).alias("avg_speed"),
                  F.max(speed).alias("max_speed")))
 
 
@@ -32,7 +33,7 @@ def daily_stats_text_max(raw: DataFrame, day_col, speed_text: str = "vel_viento"
                     speed_value.alias("_value"))
     return (df.where(F.col("day").isNotNull())
             .groupBy("day")
-            .agg(F.avg("_value").alias("avg_speed"),
+            .agg(exact_mean("_value").alias("avg_speed"),
                  F.max("_text").alias("max_speed_text")))
 
 

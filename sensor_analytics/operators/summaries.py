@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.days import ordinal_to_date
+from ..functions.numbers import exact_mean
 
 
 def region_daily_summary(assigned: DataFrame, order: list[str],
@@ -28,7 +29,7 @@ def region_daily_summary(assigned: DataFrame, order: list[str],
     first_key = F.struct(*[F.col(c) for c in order])
     aggs = [
         F.max("speed").alias("max_speed"),
-        F.avg("speed").alias("avg_speed"),
+        exact_mean("speed").alias("avg_speed"),
         F.count(F.lit(1)).alias("n"),
         F.min_by(F.struct("satellite", "lat", "lon", "direction"), first_key).alias("_first"),
     ]
@@ -49,7 +50,7 @@ def region_daily_summary(assigned: DataFrame, order: list[str],
 def tile_daily_stats(assigned: DataFrame) -> DataFrame:
     """Per (region_id, day): n, mean, maximum and minimum speed."""
     return (assigned.groupBy("region_id", "day")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("speed").alias("avg_speed"),
+            .agg(F.count(F.lit(1)).alias("n"), exact_mean("speed").alias("avg_speed"),
                  F.max("speed").alias("max_speed"), F.min("speed").alias("min_speed")))
 
 

@@ -228,6 +228,50 @@ def forecast_by_region(spark: SparkSession, data_dir: str, conf: str = "random40
     return forecast.fit_and_forecast(region_lag_features(spark, data_dir, conf), "region_id")
 
 
+def _lag_features_sql(summary_sql: str) -> str:
+    return f"""WITH s AS ({summary_sql}),
+b AS (SELECT region_id, min(date) AS f, max(date) AS l FROM s GROUP BY region_id),
+axis AS (SELECT region_id, f, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS date FROM b),
+j AS (SELECT a.region_id, a.date, a.f, s.max_speed AS y
+      FROM axis a LEFT JOIN s ON a.region_id = s.region_id AND a.date = s.date),
+k AS (SELECT *,
+        last_value(CASE WHEN y IS NOT NULL THEN date END IGNORE NULLS) OVER w1 AS pd,
+        last_value(y IGNORE NULLS) OVER w1 AS py,
+        first_value(CASE WHEN y IS NOT NULL THEN date END IGNORE NULLS) OVER w2 AS nd,
+        first_value(y IGNORE NULLS) OVER w2 AS ny
+      FROM j
+      WINDOW w1 AS (PARTITION BY region_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             w2 AS (PARTITION BY region_id ORDER BY date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+v AS (SELECT region_id, date, y IS NULL AS filled, CAST(date - f AS INTEGER) AS t,
+             CASE WHEN y IS NOT NULL THEN y ELSE py + (ny - py) * ((date - pd) / (nd - pd)) END AS max_speed
+      FROM k)
+SELECT region_id, date, filled, t, max_speed,
+       lag(max_speed, 1) OVER (PARTITION BY region_id ORDER BY date) AS lag1,
+       lag(max_speed, 2) OVER (PARTITION BY region_id ORDER BY date) AS lag2
+FROM v"""
+
+
+REGION_LAG_FEATURES_SQL = _lag_features_sql(W.REGION_DAILY_SUMMARY_SQL)
+
+FORECAST_BY_REGION_SQL = f"""WITH lf AS ({REGION_LAG_FEATURES_SQL}),
+fit AS (SELECT * FROM lf WHERE lag1 IS NOT NULL AND lag2 IS NOT NULL),
+m AS (SELECT region_id, count(*) AS n, avg(max_speed) AS my, avg(lag1) AS m1, avg(lag2) AS m2,
+             var_pop(lag1) AS v11, var_pop(lag2) AS v22, covar_pop(lag1, lag2) AS v12,
+             covar_pop(lag1, max_speed) AS v1y, covar_pop(lag2, max_speed) AS v2y
+      FROM fit GROUP BY region_id),
+c AS (SELECT region_id, n, n * v11 + 1e-8 AS s11, n * v22 + 1e-8 AS s22, n * v12 AS s12,
+             n * v1y AS s1y, n * v2y AS s2y, my, m1, m2 FROM m),
+co AS (SELECT region_id, n, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+              (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2, my, m1, m2 FROM c),
+last AS (SELECT region_id, arg_max(max_speed, date) AS ly, arg_max(lag1, date) AS l1, max(date) AS ld
+         FROM lf GROUP BY region_id)
+SELECT last.region_id, CAST(coalesce(n, 0) AS INTEGER) AS n_fit, CAST(ld + 1 AS DATE) AS next_date,
+       CASE WHEN n >= 3 THEN round((my - b1 * m1 - b2 * m2) + b1 * ly + b2 * l1, 4) END AS forecast
+FROM last LEFT JOIN co USING (region_id)"""
+
+FORECAST_REPORT_SINK_SQL = FORECAST_BY_REGION_SQL
+
+
 def region_forecast_accuracy(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
     """Walk-forward accuracy of the two-lag forecast per region: each present
     day is predicted by the model fitted on the region's earlier days only,

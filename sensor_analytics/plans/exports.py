@@ -75,6 +75,15 @@ def enriched_text_export(spark: SparkSession, data_dir: str, single_file: bool =
     return files.read_lines(spark, path)
 
 
+def _text(c: str) -> str:
+    return f"coalesce(CAST({c} AS VARCHAR), 'null')"
+
+
+ENRICHED_TEXT_EXPORT_SQL = (
+    "SELECT concat_ws(',', " + ", ".join(_text(c) for c in ENRICHED_COLUMNS) + ") AS line "
+    f"FROM ({W.DAILY_ENRICH_SQL})")
+
+
 def summary_text_lines(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
     """Each region-day summary as one text line with an unpadded date and a
     two-decimal mean."""
@@ -115,6 +124,11 @@ def summary_csv_export(spark: SparkSession, data_dir: str, conf: str = "random40
     return files.read_csv(spark, path, SUMMARY_SCHEMA)
 
 
+SUMMARY_CSV_EXPORT_SQL = W.REGION_DAILY_SUMMARY_SQL
+
+REGION_EXTRACT_SQL = f"SELECT region_id, day, lat, lon, speed, direction FROM ({W.BOX_DAYS_OPEN_SQL})"
+
+
 def region_extract(spark: SparkSession, data_dir: str, conf: str = "basins") -> DataFrame:
     """Write one CSV folder per region with the documents strictly inside
     its box and open day range; return the written rows read back."""

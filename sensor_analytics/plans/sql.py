@@ -83,3 +83,10 @@ vtyped AS (
     AND speed IS NOT NULL AND direction IS NOT NULL
     AND day % 1000 BETWEEN 1 AND 366 AND lat BETWEEN -90 AND 90 AND lon BETWEEN 0 AND 360
     AND speed >= 0 AND direction BETWEEN 0 AND 360)"""
+
+
+def exact_avg(x: str) -> str:
+    """Order-independent mean: exact decimal sum of the values' text forms,
+    divided once."""
+    d = f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))"
+    return f"(CAST(sum({d}) AS DOUBLE) / count({d}))"

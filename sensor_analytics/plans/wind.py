@@ -114,7 +114,7 @@ def daily_wind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_WIND_STATS_SQL = f"""WITH {S.TYPED_LINES}
-SELECT day, count(speed) AS n, avg(speed) AS avg_speed, max(speed) AS max_speed
+SELECT day, count(speed) AS n, {S.exact_avg('speed')} AS avg_speed, max(speed) AS max_speed
 FROM typed WHERE day IS NOT NULL GROUP BY day"""
 
 
@@ -127,7 +127,7 @@ def daily_wind_stats_text_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_WIND_STATS_TEXT_MAX_SQL = f"""WITH {S.TYPED_LINES}
-SELECT day, avg(speed) AS avg_speed, max(vel_viento COLLATE "binary") AS max_speed_text
+SELECT day, {S.exact_avg('speed')} AS avg_speed, max(vel_viento COLLATE "binary") AS max_speed_text
 FROM typed WHERE day IS NOT NULL GROUP BY day"""
 
 
@@ -140,7 +140,7 @@ def daily_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_ENRICH_SQL = f"""WITH {S.TYPED_LINES},
-st AS (SELECT day, avg(speed) AS avg_speed, max(speed) AS max_speed FROM typed
+st AS (SELECT day, {S.exact_avg('speed')} AS avg_speed, max(speed) AS max_speed FROM typed
        WHERE day IS NOT NULL GROUP BY day)
 SELECT day, file_name, line_no, satellite, lat, lon, speed, direction, avg_speed, max_speed
 FROM typed JOIN st USING (day)"""
@@ -164,6 +164,11 @@ def wind_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array("lat", "lon", "speed", "direction", "avg_speed", "max_speed").alias("features"))
 
 
+WIND_FEATURE_VECTORS_SQL = f"""SELECT file_name, line_no, [lat, lon, speed, direction, avg_speed, max_speed] AS features
+FROM ({DAILY_ENRICH_SQL})
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND speed IS NOT NULL AND direction IS NOT NULL"""
+
+
 # ------------------------------------------------------------ box filters ---
 
 def region_conf_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +377,7 @@ def _summary_sql(conf: str) -> str:
 m AS (SELECT * FROM a WHERE day IS NOT NULL AND speed IS NOT NULL)
 SELECT region_id, day, {S.ordinal_date('day')} AS date,
        arg_min(satellite, doc_id) AS satellite, arg_min(lat, doc_id) AS lat, arg_min(lon, doc_id) AS lon,
-       arg_min(direction, doc_id) AS direction, max(speed) AS max_speed, avg(speed) AS avg_speed,
+       arg_min(direction, doc_id) AS direction, max(speed) AS max_speed, {S.exact_avg('speed')} AS avg_speed,
        count(*) AS n
 FROM m GROUP BY region_id, day"""
 
@@ -410,7 +415,7 @@ SELECT region_id, day,
        arg_min(lat, (file_name COLLATE "binary", line_no)) AS lat,
        arg_min(lon, (file_name COLLATE "binary", line_no)) AS lon,
        arg_min(direction, (-speed, file_name COLLATE "binary", line_no)) AS direction,
-       max(speed) AS max_speed, avg(speed) AS avg_speed, count(*) AS n
+       max(speed) AS max_speed, {S.exact_avg('speed')} AS avg_speed, count(*) AS n
 FROM a GROUP BY region_id, day"""
 
 
@@ -422,7 +427,7 @@ def tile_daily_summary(spark: SparkSession, data_dir: str, conf: str = "tiles5")
 
 
 TILE_DAILY_SUMMARY_SQL = f"""WITH {S.TYPED_LINES}, {S.valid_lines_cte()}, {S.REGIONS}
-SELECT region_id, day, count(*) AS n, avg(speed) AS avg_speed, max(speed) AS max_speed,
+SELECT region_id, day, count(*) AS n, {S.exact_avg('speed')} AS avg_speed, max(speed) AS max_speed,
        min(speed) AS min_speed
 FROM vtyped JOIN regions r ON r.conf_name = 'tiles5' AND r.status = 'ok'
   AND lat >= lat1 AND lat <= lat2 AND lon >= lon1 AND lon <= lon2

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.numbers import exact_sum
 from ..operators import boxes
 from ..session import materialize
 from ..sources import wind_lines as lines_src
@@ -99,7 +100,7 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
                 bad = bad.join(earlier_bad, ["file_name", "line_no"], "left_anti")
             _overwrite_partitions(bad.withColumn("_batch", F.lit(batch_id)), tables.quarantine, ["_batch"])
             deltas = (new.groupBy("day")
-                      .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("sum_speed"),
+                      .agg(F.count(F.lit(1)).alias("n"), exact_sum("speed").alias("sum_speed"),
                            F.max("speed").alias("max_speed"))
                       .withColumn("_batch", F.lit(batch_id)))
             _overwrite_partitions(deltas, tables.daily_deltas, ["_batch"])
@@ -115,7 +116,7 @@ def _merge_region_summary(new: DataFrame, batch_id: int, regions: DataFrame, pat
     spark = new.sparkSession
     assigned = boxes.assign_regions(new.drop("_batch"), regions, bounds="closed")
     partial = (assigned.groupBy("region_id", "day")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("speed").alias("sum_speed"),
+               .agg(F.count(F.lit(1)).alias("n"), exact_sum("speed").alias("sum_speed"),
                     F.max("speed").alias("max_speed"),
                     F.min_by(F.struct("file_name", "line_no", "satellite", "lat", "lon", "direction"),
                              F.struct("file_name", "line_no")).alias("first")))
@@ -167,7 +168,7 @@ def read_daily_stats(spark: SparkSession, tables: WindStreamTables) -> DataFrame
     """Current per-day statistics folded from the durable deltas."""
     d = spark.read.parquet(tables.daily_deltas)
     return (d.groupBy(F.col("day").cast("int").alias("day"))
-            .agg(F.sum("n").alias("n"), (F.sum("sum_speed") / F.sum("n")).alias("avg_speed"),
+            .agg(F.sum("n").alias("n"), (F.sum("sum_speed").cast("double") / F.sum("n")).alias("avg_speed"),
                  F.max("max_speed").alias("max_speed")))
 
 
@@ -177,5 +178,5 @@ def read_region_summary(spark: SparkSession, tables: WindStreamTables) -> DataFr
     return s.select(F.col("region_id").cast("int"), F.col("day").cast("int"),
                     F.col("first.satellite").alias("satellite"), F.col("first.lat").alias("lat"),
                     F.col("first.lon").alias("lon"), F.col("first.direction").alias("direction"),
-                    "max_speed", (F.col("sum_speed") / F.col("n")).alias("avg_speed"),
+                    "max_speed", (F.col("sum_speed").cast("double") / F.col("n")).alias("avg_speed"),
                     F.col("n").cast("bigint"))
