@@ -330,9 +330,16 @@ def _speed_tree(spark, data_dir, conf="pair", seed=42) -> classify.TreeResult:
     return classify.train_tree(docs, "speed", SPEED_TREE_FEATURES, ["doc_id"], seed=seed)
 
 
-def wind_speed_tree(spark: SparkSession, data_dir: str, conf: str = "pair", seed: int = 42) -> DataFrame:
-    """Tree predicting a selected document's speed class; test predictions."""
-    return _speed_tree(spark, data_dir, conf, seed).predictions.select("doc_id", "label", "predicted")
+def wind_speed_tree(spark: SparkSession, data_dir: str, conf: str = "pair", seed: int = 42,
+                    show: bool = True) -> DataFrame:
+    """Tree predicting a selected document's speed class; test predictions.
+    Test rows predicted 0 and 1 and the misclassified rows are shown."""
+    result = _speed_tree(spark, data_dir, conf, seed)
+    if show:
+        for v in (0, 1):
+            _show(f"test rows predicted {v}", classify.rows_predicted_as(result.predictions, v))
+        _show("misclassified test rows", classify.misclassified(result.predictions))
+    return result.predictions.select("doc_id", "label", "predicted")
 
 
 _PRED_COLS = ["doc_id", "predicted", "label", "lat", "lon", "direction", "avg_speed", "max_speed"]
@@ -349,7 +356,7 @@ def misclassified_rows(spark: SparkSession, data_dir: str, conf: str = "pair") -
 
 
 def wind_direction_tree(spark: SparkSession, data_dir: str, conf: str = "pair", seed: int = 42,
-                        show: bool = False) -> DataFrame:
+                        show: bool = True) -> DataFrame:
     """Tree predicting an observation's direction class from position,
     speed and daily statistics (over all typed rows)."""
     raw = read_table(spark, data_dir, "wind_lines")
