@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .numbers import DECIMAL_PATTERN
 
 SAMPLE_SEPARATOR = ", "
 
@@ -26,9 +25,15 @@ def signal_tokens(c) -> Column:
 
 def parse_signal(c) -> Column:
     """Array of samples, or null when the text is null, empty, or holds a
-    token that is not a decimal number (NaN and infinities included)."""
-    tokens = signal_tokens(c)
-    all_numbers = F.forall(tokens, lambda t: F.trim(t).rlike(DECIMAL_PATTERN))
+    token that is not a decimal number (NaN and infinities included).
+
+    One character-class test per reading rejects any letter other than an
+    exponent mark (so NaN, Infinity, hex and type suffixes never pass the
+    cast); each sample is then one cast, null when it is not a number.
+    """
+    text = _col(c)
+    tokens = signal_tokens(text)
     values = F.transform(tokens, lambda t: F.trim(t).try_cast("double"))
-    finite = F.forall(values, lambda v: F.abs(v) != F.lit(float("inf")))
-    return F.when(all_numbers & finite, values)
+    plain_chars = ~text.rlike(r"[^0-9eE+\-., ]")
+    numbers = F.forall(values, lambda v: v.isNotNull() & (F.abs(v) < F.lit(float("inf"))))
+    return F.when(plain_chars & numbers, values)

@@ -266,7 +266,8 @@ def vitals_arff_attributes(spark: SparkSession, data_dir: str, max_nominal: int
         if name in numeric and name in vitals_src.MEASURES:
             cols.append(F.col(name))
         elif name == "ecg":
-            cols.append(F.array_join(F.transform("ecg", lambda x: shortest_decimal(x)), ", ").alias("ecg"))
+            # each sample as Spark's round-trip double text; the list is one quoted value
+            cols.append(F.array_join(F.transform("ecg", lambda x: x.cast("string")), ", ").alias("ecg"))
         else:
             cols.append(F.col(name).cast("string"))
     body = typed.select(*cols)
