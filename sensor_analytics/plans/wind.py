@@ -442,3 +442,42 @@ def distinct_days(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCT_DAYS_SQL = f"""WITH {S.TYPED_DOCS}
 SELECT day, count(*) AS n_docs, count(DISTINCT satellite) AS n_satellites
 FROM docs WHERE day IS NOT NULL GROUP BY day"""
+
+
+# ------------------------------------------------------ repeated imports ---
+
+DOC_CONTENT = ("num", "tiempo", "latitud", "longitud", "wind_speed", "wind_dir")
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents imported again under a new id: every document whose whole
+    content (nulls equal to nulls) also appears under a smaller doc_id, with
+    that original id and the number of copies of the content.
+
+    Content groups are reduced by a partial aggregate and joined back on a
+    null-safe key, so even a very large group of identical documents is
+    never gathered into one task.
+    """
+    docs = read_table(spark, data_dir, "wind_docs").select("doc_id", *DOC_CONTENT)
+    groups = (docs.groupBy(*DOC_CONTENT)
+              .agg(F.min("doc_id").alias("original_doc_id"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1))
+    cond = None
+    for c in DOC_CONTENT:
+        x = docs[c].eqNullSafe(groups[c])
+        cond = x if cond is None else cond & x
+    joined = docs.join(groups, cond, "inner")
+    return joined.where(docs["doc_id"] != groups["original_doc_id"]).select(
+        docs["doc_id"], groups["original_doc_id"], groups["copies"])
+
+
+DUPLICATE_DOCUMENTS_SQL = """WITH g AS (
+  SELECT num, tiempo, latitud, longitud, wind_speed, wind_dir,
+         min(doc_id COLLATE "binary") AS original_doc_id, count(*) AS copies
+  FROM wind_docs GROUP BY ALL HAVING count(*) > 1)
+SELECT d.doc_id, g.original_doc_id, g.copies
+FROM wind_docs d JOIN g
+  ON d.num IS NOT DISTINCT FROM g.num AND d.tiempo IS NOT DISTINCT FROM g.tiempo
+ AND d.latitud IS NOT DISTINCT FROM g.latitud AND d.longitud IS NOT DISTINCT FROM g.longitud
+ AND d.wind_speed IS NOT DISTINCT FROM g.wind_speed AND d.wind_dir IS NOT DISTINCT FROM g.wind_dir
+WHERE d.doc_id <> g.original_doc_id"""

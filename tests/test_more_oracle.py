@@ -11,6 +11,7 @@ from sensor_analytics.plans import wind as W
 
 CASES = [
     (W.wind_feature_vectors, W.WIND_FEATURE_VECTORS_SQL),
+    (W.duplicate_documents, W.DUPLICATE_DOCUMENTS_SQL),
     (X.enriched_text_export, X.ENRICHED_TEXT_EXPORT_SQL),
     (X.summary_csv_export, X.SUMMARY_CSV_EXPORT_SQL),
     (X.region_extract, X.REGION_EXTRACT_SQL),
