@@ -134,7 +134,7 @@ def kprototypes(df: DataFrame, keys: list[str], numeric: list[str], nominal: lis
     return Clustering(assigned, centres, bounds, numeric, nominal, rounds)
 
 
-def centre_report(result: Clustering, extra_means: DataFrame | None = None) -> DataFrame:
+def centre_report(result: Clustering) -> DataFrame:
     """Per non-empty cluster: size, share and the centre in original units
     (members' means unscaled, nominal modes)."""
     a = result.assigned

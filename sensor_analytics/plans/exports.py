@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import round_half_up_text, shortest_decimal, with_shortest_texts
+from ..functions.numbers import round_half_up_text, with_shortest_texts
 from ..sinks import files
 from ..sources import arff as arff_src
 from ..sources import regions as regions_src
