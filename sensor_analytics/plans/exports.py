@@ -25,6 +25,7 @@ from ..sources import wind_docs as docs_src
 from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
 from ..session import output_path
+from . import sql as S
 from . import wind as W
 
 
@@ -102,6 +103,18 @@ def summary_text_lines(spark: SparkSession, data_dir: str, conf: str = "random40
     return s.select("region_id", "day", line.alias("line"))
 
 
+def _half_up_2(x: str) -> str:
+    # the double's exact binary value, rounded half away from zero at 2 decimals
+    return f"CAST(round(CAST({x} AS DECIMAL(38,18)), 2) AS VARCHAR)"
+
+
+SUMMARY_TEXT_LINES_SQL = f"""SELECT region_id, day, concat_ws(',',
+  coalesce(CAST(satellite AS VARCHAR), 'null'), coalesce(strftime(date, '%Y-%-m-%-d'), 'null'),
+  CAST(day AS VARCHAR), {_text('lat')}, {_text('lon')}, {_text('direction')}, {_text('max_speed')},
+  coalesce({_half_up_2('avg_speed')}, 'null')) AS line
+FROM ({W.REGION_DAILY_SUMMARY_SQL})"""
+
+
 # ------------------------------------------------------------------- CSV ---
 
 SUMMARY_SCHEMA = T.StructType([
@@ -153,6 +166,19 @@ def enriched_arff_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
+def _arff_value(c: str) -> str:
+    return f"coalesce(CAST({c} AS VARCHAR), '?')"
+
+
+ENRICHED_ARFF_EXPORT_SQL = (
+    "SELECT 'header' AS section, CAST(seq AS INTEGER) AS seq, line FROM (VALUES "
+    + ", ".join(f"({i + 1}, '{line}')" for i, line in enumerate(
+        ["@RELATION wind"] + [f"@ATTRIBUTE {c} NUMERIC" for c in ENRICHED_COLUMNS] + ["@DATA"]))
+    + ") AS h(seq, line) UNION ALL "
+    "SELECT 'data', CAST(NULL AS INTEGER), concat_ws(',', " + ", ".join(_arff_value(c) for c in ENRICHED_COLUMNS)
+    + f") FROM ({W.DAILY_ENRICH_SQL})")
+
+
 REGION_ATTRIBUTES = [("satellite", "NUMERIC"), ("date", 'DATE "yyyy-MM-dd"'), ("day", "NUMERIC"),
                      ("lat", "NUMERIC"), ("lon", "NUMERIC"), ("direction", "NUMERIC"),
                      ("max_speed", "NUMERIC"), ("avg_speed", "NUMERIC")]
@@ -226,6 +252,12 @@ def wind_docs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "satellite", F.col("day").cast("int"), "date", "lat", "lon", "speed", "direction")
 
 
+WIND_DOCS_INGEST_SQL = f"""WITH {S.TYPED_DOCS}
+SELECT doc_id, satellite, day, {S.ordinal_date('day')} AS date, lat, lon, speed, direction FROM docs
+WHERE day IS NOT NULL AND day % 1000 BETWEEN 1 AND 366 AND satellite IS NOT NULL
+  AND lat BETWEEN -90 AND 90 AND lon BETWEEN 0 AND 360 AND speed >= 0 AND direction BETWEEN 0 AND 360"""
+
+
 def vitals_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid readings and quarantine invalid ones with a reason; a
     rerun adds nothing. Returns the stored readings."""
@@ -244,6 +276,29 @@ def arff_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return arff_src.parse_values(read_table(spark, data_dir, "arff_lines"))
 
 
+def _attributes_sql(columns: list[str], max_nominal: int = 1000) -> str:
+    unpivot = " UNION ALL ".join(
+        f"SELECT {i + 1} AS attr_no, '{c}' AS name, CAST({c} AS VARCHAR) AS value FROM r"
+        for i, c in enumerate(columns))
+    return f"""WITH r AS (SELECT DISTINCT * FROM vital_rows),
+p AS ({unpivot}),
+v AS (SELECT DISTINCT attr_no, name, value FROM p WHERE value IS NOT NULL AND value <> ''),
+st AS (SELECT attr_no, name, count(*) AS n_values,
+              bool_and(regexp_matches(trim(value), '{S.DECIMAL_RE}')) AS all_numeric,
+              list(value ORDER BY value COLLATE "binary") AS vals
+       FROM v GROUP BY attr_no, name),
+names AS (SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{c}')" for i, c in enumerate(columns))}) AS t(attr_no, name))
+SELECT CAST(names.attr_no AS INTEGER) AS attr_no, names.name,
+       CASE WHEN coalesce(all_numeric, true) THEN 'numeric'
+            WHEN n_values <= {max_nominal} THEN 'nominal' ELSE 'string' END AS arff_type,
+       CAST(coalesce(n_values, 0) AS BIGINT) AS n_values,
+       CASE WHEN NOT coalesce(all_numeric, true) AND n_values <= {max_nominal} THEN vals END AS domain
+FROM names LEFT JOIN st USING (attr_no)"""
+
+
+VITALS_ARFF_ATTRIBUTES_SQL = _attributes_sql(list(vitals_src.LINE_FIELDS))
+
+
 def vitals_arff_attributes(spark: SparkSession, data_dir: str, max_nominal: int = 1000) -> DataFrame:
     """Attribute list inferred from the raw vitals columns; also writes the
     typed readings as an ARFF file with this header."""

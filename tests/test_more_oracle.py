@@ -13,6 +13,10 @@ CASES = [
     (W.wind_feature_vectors, W.WIND_FEATURE_VECTORS_SQL),
     (W.duplicate_documents, W.DUPLICATE_DOCUMENTS_SQL),
     (X.enriched_text_export, X.ENRICHED_TEXT_EXPORT_SQL),
+    (X.wind_docs_ingest, X.WIND_DOCS_INGEST_SQL),
+    (X.enriched_arff_export, X.ENRICHED_ARFF_EXPORT_SQL),
+    (X.summary_text_lines, X.SUMMARY_TEXT_LINES_SQL),
+    (X.vitals_arff_attributes, X.VITALS_ARFF_ATTRIBUTES_SQL),
     (X.summary_csv_export, X.SUMMARY_CSV_EXPORT_SQL),
     (X.region_extract, X.REGION_EXTRACT_SQL),
     (A.region_lag_features, A.REGION_LAG_FEATURES_SQL),
