@@ -213,6 +213,30 @@ def region_arff_lines(summary: DataFrame, regions: DataFrame) -> DataFrame:
     return head.unionByName(data)
 
 
+def _region_arff_sql(conf: str) -> str:
+    head = ["@ATTRIBUTE " + n + " " + t.replace("'", "''") for n, t in REGION_ATTRIBUTES] + ["@DATA"]
+    head_rows = ", ".join(f"({i + 2}, '{h}')" for i, h in enumerate(head))
+
+    def v(c):
+        return f"coalesce(CAST({c} AS VARCHAR), '?')"
+
+    return f"""WITH {S.REGIONS},
+r AS (SELECT region_id FROM regions WHERE conf_name = '{conf}' AND status = 'ok'),
+s AS ({W._summary_sql(conf)})
+SELECT region_id, 1 AS line_no, concat('@RELATION region_', CAST(region_id AS VARCHAR)) AS line FROM r
+UNION ALL
+SELECT region_id, CAST(h.line_no AS INTEGER), h.line FROM r, (VALUES {head_rows}) AS h(line_no, line)
+UNION ALL
+SELECT region_id, CAST({len(head) + 1} + row_number() OVER (PARTITION BY region_id ORDER BY day) AS INTEGER),
+       concat_ws(',', {v('satellite')}, coalesce(strftime(date, '%Y-%m-%d'), '?'), CAST(day AS VARCHAR),
+                 {v('lat')}, {v('lon')}, {v('direction')}, {v('max_speed')},
+                 coalesce({_half_up_2('avg_speed')}, '?'))
+FROM s"""
+
+
+REGION_ARFF_EXPORT_SQL = _region_arff_sql("random40")
+
+
 def region_arff_export(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
     """Write one ARFF file per region of its daily summaries in day order;
     an empty region gets a header-only file."""

@@ -17,6 +17,7 @@ CASES = [
     (X.enriched_arff_export, X.ENRICHED_ARFF_EXPORT_SQL),
     (X.summary_text_lines, X.SUMMARY_TEXT_LINES_SQL),
     (X.vitals_arff_attributes, X.VITALS_ARFF_ATTRIBUTES_SQL),
+    (X.region_arff_export, X.REGION_ARFF_EXPORT_SQL),
     (X.summary_csv_export, X.SUMMARY_CSV_EXPORT_SQL),
     (X.region_extract, X.REGION_EXTRACT_SQL),
     (A.region_lag_features, A.REGION_LAG_FEATURES_SQL),
