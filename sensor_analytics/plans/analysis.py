@@ -22,6 +22,7 @@ from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
 from . import exports as X
 from . import vitals as V
+from . import sql as S
 from . import wind as W
 
 WIND_TREE_FEATURES = ["lat", "lon", "speed", "avg_speed", "max_speed"]
@@ -499,3 +500,50 @@ def regional_peak_forecast(spark: SparkSession, data_dir: str, conf: str = "max_
         summary = materialize(summary)
         _write_region_outputs(spark, data_dir, "regional_peak_forecast", summary, regs, conf)
     return summary
+
+
+# ------------------------------------------------- reference SQL (workflows) ---
+
+REGIONAL_FORECAST_SQL = f"""WITH {S.TYPED_LINES}, {S.REGIONS},
+c AS (SELECT * FROM typed WHERE satellite IS NOT NULL AND day IS NOT NULL AND lat IS NOT NULL
+      AND lon IS NOT NULL AND speed IS NOT NULL AND direction IS NOT NULL),
+a AS (SELECT region_id, c.* FROM c JOIN regions r ON r.conf_name = 'basins' AND r.status = 'ok'
+      AND lat >= lat1 AND lat <= lat2 AND lon >= lon1 AND lon <= lon2)
+SELECT region_id, day, {S.ordinal_date('day')} AS date,
+       arg_min(satellite, (file_name COLLATE "binary", line_no)) AS satellite,
+       arg_min(lat, (file_name COLLATE "binary", line_no)) AS lat,
+       arg_min(lon, (file_name COLLATE "binary", line_no)) AS lon,
+       arg_min(direction, (file_name COLLATE "binary", line_no)) AS direction,
+       max(speed) AS max_speed, {S.exact_avg('speed')} AS avg_speed, count(*) AS n
+FROM a GROUP BY region_id, day"""
+
+REGIONAL_PEAK_FORECAST_SQL = f"""WITH {S.TYPED_DOCS}, {S.REGIONS},
+c AS (SELECT * FROM docs WHERE satellite IN (0, 1) AND lat IS NOT NULL AND lon IS NOT NULL
+      AND speed IS NOT NULL AND day IS NOT NULL),
+a AS (SELECT region_id, c.* FROM c JOIN regions r ON r.conf_name = 'max_first' AND r.status = 'ok'
+      AND lat >= lat2 AND lat <= lat1 AND lon >= lon2 AND lon <= lon1)
+SELECT region_id, day, {S.ordinal_date('day')} AS date,
+       arg_min(satellite, doc_id COLLATE "binary") AS satellite, arg_min(lat, doc_id COLLATE "binary") AS lat,
+       arg_min(lon, doc_id COLLATE "binary") AS lon,
+       arg_min(direction, (-speed, doc_id COLLATE "binary")) AS direction,
+       max(speed) AS max_speed, {S.exact_avg('speed')} AS avg_speed, count(*) AS n
+FROM a GROUP BY region_id, day"""
+
+WIND_CSV_ANALYSIS_SQL = W._multi_sql(
+    "pair",
+    f"SELECT day, satellite, lat, lon, speed, direction, avg_speed, max_speed FROM ({W.DAILY_ENRICH_SQL})",
+    "day, satellite, lat, lon, speed, direction, avg_speed, max_speed")
+
+_DOCS_ENRICHED_SQL = f"""WITH {S.TYPED_DOCS},
+st AS (SELECT day, {S.exact_avg('speed')} AS avg_speed, max(speed) AS max_speed FROM docs
+       WHERE day IS NOT NULL GROUP BY day)
+SELECT day, satellite, doc_id, lat, lon, speed, direction, avg_speed, max_speed FROM docs JOIN st USING (day)"""
+
+WIND_DOCUMENT_ANALYSIS_SQL = W._multi_sql(
+    "pair", _DOCS_ENRICHED_SQL,
+    "day, satellite, doc_id, lat, lon, speed, direction, avg_speed, max_speed")
+
+WIND_EXTRACT_ANALYSIS_SQL = f"""WITH pooled AS (SELECT day, lat, lon, speed, direction FROM ({W.BOX_DAYS_OPEN_SQL})),
+st AS (SELECT day, {S.exact_avg('speed')} AS avg_speed, max(speed) AS max_speed FROM pooled
+       WHERE day IS NOT NULL GROUP BY day)
+SELECT day, lat, lon, speed, direction, avg_speed, max_speed FROM pooled JOIN st USING (day)"""

@@ -44,3 +44,18 @@ def test_forecasts_match_reference_sql_within_rounding(spark, data_dir, con):
             assert (g[3] is None) == (w[3] is None)
             if g[3] is not None:
                 assert abs(g[3] - w[3]) <= 1.01e-4
+
+
+WORKFLOWS = [
+    (A.regional_forecast, A.REGIONAL_FORECAST_SQL),
+    (A.regional_peak_forecast, A.REGIONAL_PEAK_FORECAST_SQL),
+    (A.wind_csv_analysis, A.WIND_CSV_ANALYSIS_SQL),
+    (A.wind_document_analysis, A.WIND_DOCUMENT_ANALYSIS_SQL),
+    (A.wind_extract_analysis, A.WIND_EXTRACT_ANALYSIS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", WORKFLOWS, ids=[c[0].__name__ for c in WORKFLOWS])
+def test_workflow_rows_match_reference_sql(spark, data_dir, con, job, sql):
+    problems = compare(job(spark, data_dir, steps=False), con, sql)
+    assert not problems, problems
