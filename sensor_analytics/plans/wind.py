@@ -481,3 +481,29 @@ FROM wind_docs d JOIN g
  AND d.latitud IS NOT DISTINCT FROM g.latitud AND d.longitud IS NOT DISTINCT FROM g.longitud
  AND d.wind_speed IS NOT DISTINCT FROM g.wind_speed AND d.wind_dir IS NOT DISTINCT FROM g.wind_dir
 WHERE d.doc_id <> g.original_doc_id"""
+
+
+# ------------------------------------------------------------- coverage ---
+
+def satellite_day_coverage(spark: SparkSession, data_dir: str, conf: str = "tiles5") -> DataFrame:
+    """Per satellite and day: valid observations and the number of tiles of
+    a tiling configuration they touch, to spot passes that delivered too
+    little data. Observations on a shared tile edge touch every tile there."""
+    obs = wind_lines_valid(spark, data_dir).select("file_name", "line_no", "satellite", "day", "lat", "lon")
+    regs = regions_src.usable_regions(read_table(spark, data_dir, "region_conf"), conf)
+    counts = obs.groupBy("satellite", "day").agg(F.count(F.lit(1)).alias("n_obs"))
+    tiles = (boxes.assign_regions(obs, regs, bounds="closed")
+             .select("satellite", "day", "region_id").distinct()
+             .groupBy("satellite", "day").agg(F.count(F.lit(1)).alias("n_tiles")))
+    return (counts.join(tiles, ["satellite", "day"], "left")
+            .select("satellite", "day", "n_obs", F.coalesce("n_tiles", F.lit(0)).cast("bigint").alias("n_tiles")))
+
+
+SATELLITE_DAY_COVERAGE_SQL = f"""WITH {S.TYPED_LINES}, {S.valid_lines_cte()}, {S.REGIONS},
+c AS (SELECT satellite, day, count(*) AS n_obs FROM vtyped GROUP BY satellite, day),
+t AS (SELECT satellite, day, count(DISTINCT region_id) AS n_tiles
+      FROM vtyped JOIN regions r ON r.conf_name = 'tiles5' AND r.status = 'ok'
+       AND lat >= lat1 AND lat <= lat2 AND lon >= lon1 AND lon <= lon2
+      GROUP BY satellite, day)
+SELECT satellite, day, n_obs, CAST(coalesce(n_tiles, 0) AS BIGINT) AS n_tiles
+FROM c LEFT JOIN t USING (satellite, day)"""
