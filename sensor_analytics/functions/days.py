@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .numbers import strip
+
 SEVEN_DIGITS = r"^[0-9]{7}$"
 
 
@@ -15,7 +17,7 @@ def _col(c) -> Column:
 def day_from_text(c) -> Column:
     """An ordinal day written as text: the trimmed text when it is exactly
     seven digits, as an integer; otherwise null."""
-    t = F.trim(_col(c))
+    t = strip(_col(c))
     return F.when(t.rlike(SEVEN_DIGITS), t.cast("int"))
 
 

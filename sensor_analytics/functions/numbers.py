@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 # A decimal number as sensor files write it: optional sign, digits with an
 # optional point (or a leading point), optional exponent; letter case is free.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 # A plain integer with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
+def strip(c) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def _col(c) -> Column:
@@ -24,7 +32,7 @@ def _col(c) -> Column:
 def parse_decimal(c) -> Column:
     """Trimmed text as a double; null for null, empty, non-numeric text,
     NaN and infinities (including overflow such as ``1e999``)."""
-    t = F.trim(_col(c))
+    t = strip(c)
     v = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
 
@@ -37,15 +45,9 @@ def parse_whole(c, to: str = "int") -> Column:
     return F.when(w.cast("double") == v, w)
 
 
-def parse_integer_text(c, to: str = "int") -> Column:
-    """Trimmed text that is written as an integer (no point, no exponent)."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(to))
-
-
 def is_decimal_text(c) -> Column:
     """True when the trimmed text is a decimal number (see DECIMAL_PATTERN)."""
-    return F.trim(_col(c)).rlike(DECIMAL_PATTERN)
+    return strip(c).rlike(DECIMAL_PATTERN)
 
 
 def _roundtrip_digits(x: Column) -> Column:
@@ -181,15 +183,34 @@ def compute_once(df, keep: list, exprs: list):
     return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
 
 
-def exact_mean(c) -> Column:
-    """Mean of a double column that does not depend on row order or
-    partitioning: each value is summed as the exact decimal of its text
-    form, and the exact sum is divided by the count once. Plain double sums
-    differ in their last digits with the order in which partial sums meet."""
-    d = _col(c).cast("string").try_cast("decimal(38,18)")
-    return F.sum(d).cast("double") / F.count(d)
+def exact_sum(c) -> Column:
+    """Sum of a double column as ``(exact, plain)``.
 
+    ``exact`` adds the values as decimals, so it does not depend on row order
+    or partitioning; it is null when a value is too large or too fine for a
+    decimal. ``plain`` is the usual sum of doubles, which always exists.
+    """
+    x = _col(c).cast("double")
+    d = x.cast("string").try_cast("decimal(38,18)")
+    return _sums(F.when(d.cast("double") == x, d), x)
 
-def exact_sum(c) -> Column:
-    """Order-independent sum (see :func:`exact_mean`), as a decimal."""
-    return F.sum(_col(c).cast("string").try_cast("decimal(38,18)"))
+
+def merged_sum(c) -> Column:
+    """The sum of several :func:`exact_sum` results."""
+    return _sums(_col(c)["exact"], _col(c)["plain"])
+
+
+def _sums(exact: Column, plain: Column) -> Column:
+    return F.struct(F.when(F.count(exact) == F.count(plain), F.try_sum(exact)).alias("exact"),
+                    F.sum(plain).alias("plain"))
+
+
+def mean_of_sum(total, n) -> Column:
+    """The mean from an :func:`exact_sum` result and the number of values."""
+    return F.try_divide(F.coalesce(_col(total)["exact"].cast("double"), _col(total)["plain"]), _col(n))
+
+
+def exact_mean(c) -> Column:
+    """Mean of a double column over all its values, the same for any order and
+    partitioning wherever an exact sum exists (see :func:`exact_sum`)."""
+    return mean_of_sum(exact_sum(c), F.count(_col(c)))

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import shortest_decimal
 from ..session import materialize
-from .features import split_side
 
 
 @dataclass
 class TreeResult:
-    model: PipelineModel
+    model: PipelineModel | None  # None without any complete row
     predictions: DataFrame  # key columns, label, predicted, features used
 
 
@@ -34,6 +33,22 @@ def _label_text(df: DataFrame, label: str):
     return F.col(label).cast("string")
 
 
+def repeat_rows(train: DataFrame, at_least: int) -> DataFrame:
+    """Every row equally often, so that there are ``at_least`` rows. MLlib
+    allows no more bins than rows; equal repeats change no split."""
+    n = train.count()
+    times = -(-at_least // n) if n else 1
+    return train if times == 1 else train.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(times))))
+
+
+def _bins(df: DataFrame, least: int = 64) -> int:
+    """Bins for the nominal columns of :func:`_prepare_relation`: one for each
+    value and one for missing values."""
+    nominal = [c for c in df.columns if c.startswith("c_")]
+    counts = df.agg(*[F.count_distinct(c) for c in nominal]).first() if nominal else []
+    return max([least, *(n + 2 for n in counts)])
+
+
 def train_tree(df: DataFrame, label: str, features: list[str], keys: list[str],
                seed: int = 42, weights=(0.7, 0.3), impurity: str = "gini", max_depth: int = 5,
                max_bins: int = 32, max_categories: int = 20, extra: list[str] | None = None) -> TreeResult:
@@ -49,15 +64,18 @@ def train_tree(df: DataFrame, label: str, features: list[str], keys: list[str],
     df = df.where(complete)
     data = df.select(*keys, *features, *(extra or []), F.col(label).alias("label"),
                      _label_text(df, label).alias("_label_text"),
-                     split_side(keys, seed, weights).alias("_side"))
+                     F.shiftright(F.xxhash64(*keys, F.lit(seed)), 12).alias("_place"))
     data = materialize(data)
+    # the share of the training side holds for few rows as well
+    n = data.count()
+    rank = round(n * weights[0] / sum(weights)) - 0.5
+    border = data.agg(F.percentile_approx("_place", rank / n, 1_000_000)).first()[0] if n else None
+    if border is None:
+        return TreeResult(None, data.select(*keys, "label", F.col("label").alias("predicted"), *features,
+                                            *(extra or [])))
+    train, test = data.where(F.col("_place") <= border), data.where(F.col("_place") > border)
     indexer = StringIndexer(inputCol="_label_text", outputCol="_label_idx",
                             stringOrderType="frequencyDesc").fit(data)
-    n_train = data.where(F.col("_side") == "train").count()
-    if n_train < max_bins:
-        # MLlib caps the bins at the number of training rows; a categorical
-        # feature may then have no more values than that
-        max_categories = max(2, min(max_categories, n_train - 1))
     assembler = VectorAssembler(inputCols=features, outputCol="_raw_features")
     feature_indexer = VectorIndexer(inputCol="_raw_features", outputCol="_features",
                                     maxCategories=max_categories).fit(assembler.transform(data))
@@ -65,8 +83,8 @@ def train_tree(df: DataFrame, label: str, features: list[str], keys: list[str],
                                   maxDepth=max_depth, maxBins=max_bins, seed=seed)
     back = IndexToString(inputCol="prediction", outputCol="_predicted_text", labels=indexer.labels)
     pipeline = Pipeline(stages=[indexer, assembler, feature_indexer, tree, back])
-    model = pipeline.fit(data.where(F.col("_side") == "train"))
-    scored = model.transform(data.where(F.col("_side") == "test"))
+    model = pipeline.fit(repeat_rows(train, max_bins))
+    scored = model.transform(test)
     preds = scored.select(*keys, "label", F.col("_predicted_text").cast(label_type).alias("predicted"),
                           *features, *(extra or []))
     return TreeResult(model, preds)
@@ -87,11 +105,14 @@ def accuracy(preds: DataFrame) -> float:
     return row[0] if row and row[0] is not None else 0.0
 
 
-def _prepare_relation(wide: DataFrame, attrs: list, class_name: str):
+def _prepare_relation(wide: DataFrame, attrs: list):
     """Numeric attributes imputed by their mean, nominal ones indexed (a
     missing value gets its own index); string attributes are left out."""
     from pyspark.ml.feature import Imputer
 
+    if not attrs:  # no file has the relation
+        return wide.select("file_name", "row_no", F.lit(None).cast("string").alias("label")).limit(0), []
+    class_name = attrs[-1][0]
     numeric = [a[0] for a in attrs if a[1] == "numeric" and a[0] != class_name]
     nominal = [a[0] for a in attrs if a[1] in ("nominal", "date") and a[0] != class_name]
     df = wide.select("file_name", "row_no", F.col(class_name).alias("label"),
@@ -114,15 +135,17 @@ def _prepare_relation(wide: DataFrame, attrs: list, class_name: str):
 def random_forest_relation(wide: DataFrame, attrs: list, seed: int = 42, num_trees: int = 20) -> DataFrame:
     """Random forest on a relation whose last attribute is the class; every
     kept row is predicted by the forest trained on all rows."""
-    class_name = attrs[-1][0]
-    df, stages = _prepare_relation(wide, attrs, class_name)
+    df, stages = _prepare_relation(wide, attrs)
     df = materialize(df)
+    if df.isEmpty():
+        return df.select("file_name", F.col("row_no").cast("int"), "label", F.col("label").alias("predicted"))
+    bins = _bins(df)
     label_indexer = StringIndexer(inputCol="label", outputCol="_label_idx",
                                   stringOrderType="frequencyDesc").fit(df)
     forest = RandomForestClassifier(labelCol="_label_idx", featuresCol="_raw_features",
-                                    numTrees=num_trees, seed=seed, maxBins=64)
+                                    numTrees=num_trees, seed=seed, maxBins=bins)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
-    model = Pipeline(stages=[label_indexer, *stages, forest, back]).fit(df)
+    model = Pipeline(stages=[label_indexer, *stages, forest, back]).fit(repeat_rows(df, bins))
     return model.transform(df).select("file_name", F.col("row_no").cast("int"), "label", "predicted")
 
 
@@ -142,18 +165,20 @@ def entropy_tree_cv(wide: DataFrame, attrs: list, folds: int = 3, seed: int = 42
     predicting the majority class) with the best held-out accuracy is kept,
     ties to the shallower tree, and the tree is refitted on the whole fold.
     """
-    class_name = attrs[-1][0]
-    df, stages = _prepare_relation(wide, attrs, class_name)
+    df, stages = _prepare_relation(wide, attrs)
     df = df.withColumn("_fold", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed)), F.lit(folds)))
     df = df.withColumn("_inner", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed + 1)), F.lit(3)))
     df = materialize(df)
+    if df.isEmpty():
+        return df.select(F.col("label").alias("actual"), F.col("label").alias("predicted"), F.lit(0).cast("long").alias("n"))
+    bins = _bins(df)
     label_indexer = StringIndexer(inputCol="label", outputCol="_label_idx",
                                   stringOrderType="frequencyDesc").fit(df)
 
     def pipeline(depth):
         tree = DecisionTreeClassifier(labelCol="_label_idx", featuresCol="_raw_features",
                                       impurity="entropy", minInstancesPerNode=min_leaf,
-                                      maxDepth=depth, maxBins=64, seed=seed)
+                                      maxDepth=depth, maxBins=bins, seed=seed)
         back = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
         return Pipeline(stages=[label_indexer, *stages, tree, back])
 
@@ -163,10 +188,10 @@ def entropy_tree_cv(wide: DataFrame, attrs: list, folds: int = 3, seed: int = 42
         inner_train, inner_val = train.where(F.col("_inner") != 0), train.where(F.col("_inner") == 0)
         best_depth, best_acc = depths[0], -1.0
         for depth in depths:
-            acc = _held_out_accuracy(pipeline(depth).fit(inner_train), inner_val)
+            acc = _held_out_accuracy(pipeline(depth).fit(repeat_rows(inner_train, bins)), inner_val)
             if acc > best_acc + 1e-12:
                 best_depth, best_acc = depth, acc
-        model = pipeline(best_depth).fit(train)
+        model = pipeline(best_depth).fit(repeat_rows(train, bins))
         scored = model.transform(df.where(F.col("_fold") == k)).select(F.col("label").alias("actual"),
                                                                         "predicted")
         outs = scored if outs is None else outs.unionByName(scored)

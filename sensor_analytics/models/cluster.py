@@ -119,8 +119,9 @@ def _same(a: list, b: list, tol: float = 1e-12) -> bool:
 
 
 def kprototypes(df: DataFrame, keys: list[str], numeric: list[str], nominal: list[str], k: int,
-                seed: int = 1, max_rounds: int = 100) -> Clustering:
-    """Lloyd rounds until the centres are a fixed point (or ``max_rounds``)."""
+                seed: int = 1, max_rounds: int = 1000) -> Clustering:
+    """Lloyd rounds until the centres are a fixed point; an error after
+    ``max_rounds`` without one."""
     prepared, bounds = prepare(df, keys, numeric, nominal)
     centres = _initial_centres(prepared, numeric, nominal, k, seed)
     rounds = 0
@@ -130,6 +131,8 @@ def kprototypes(df: DataFrame, keys: list[str], numeric: list[str], nominal: lis
         centres = new
         if done:
             break
+    else:
+        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
     assigned = prepared.withColumn("cluster", _assign(prepared, numeric, nominal, centres).cast("int"))
     return Clustering(assigned, centres, bounds, numeric, nominal, rounds)
 

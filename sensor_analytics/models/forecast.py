@@ -84,13 +84,16 @@ def walk_forward_errors(lags: DataFrame, key: str, date: str = "date", target: s
                         ridge: float = RIDGE, min_fit: int = 3) -> DataFrame:
     """Out-of-sample errors of the two-lag model, per key.
 
-    For every present date with both lags, the model is fitted on the
+    Only dates whose value and both lags were observed take part; filled
+    gaps are interpolated from later values. The model is fitted on the
     key's earlier dates only (running sums over a window ending the row
     before) and predicts that date. Returns key, n_eval (dates predicted),
     mae and rmse. Each window spans one key's calendar series.
     """
-    fit = lags.where(F.col("lag1").isNotNull() & F.col("lag2").isNotNull())
-    w = Window.partitionBy(key).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy(key).orderBy(date)
+    observed = ~F.col("filled") & ~F.lag("filled", 1, True).over(days) & ~F.lag("filled", 2, True).over(days)
+    fit = lags.withColumn("_observed", observed).where("_observed")
+    w = days.rowsBetween(Window.unboundedPreceding, -1)
     y, a, b = F.col(target), F.col("lag1"), F.col("lag2")
     sums = {"n": F.lit(1.0), "sa": a, "sb": b, "sy": y, "saa": a * a, "sbb": b * b, "sab": a * b,
             "say": a * y, "sby": b * y}
@@ -107,7 +110,7 @@ def walk_forward_errors(lags: DataFrame, key: str, date: str = "date", target: s
     b2 = (s11 * s2y - s12 * s1y) / det
     b0 = (F.col("sy") - b1 * F.col("sa") - b2 * F.col("sb")) / n
     pred = b0 + b1 * a + b2 * b
-    err = run.where((n >= min_fit) & ~F.col("filled")).select(key, (y - pred).alias("e"))
+    err = run.where(n >= min_fit).select(key, (y - pred).alias("e"))
     return err.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_eval"),
                                 F.avg(F.abs("e")).alias("mae"),
                                 F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))

@@ -26,6 +26,8 @@ from ..session import broadcast_if_small, materialize
 # Largest number of (box, cell) pairs the grid may produce before the cell
 # size is doubled.
 MAX_GRID_CELLS = 1_000_000
+# Longitudes run to 360 degrees.
+WORLD_DEGREES = 360.0
 
 
 def _bounds(box, corners: str):
@@ -80,7 +82,10 @@ def filter_satellites(df: DataFrame, ids=(0, 1), col: str = "satellite") -> Data
 
 
 def _cell(x: Column, size: float) -> Column:
-    return F.floor(x / F.lit(size)).cast("long")
+    """Grid cell of a coordinate. What lies beyond the world's range shares its
+    outermost cells, so that a box of any size touches a bounded number."""
+    inside = F.greatest(F.least(x, F.lit(WORLD_DEGREES)), F.lit(-WORLD_DEGREES))
+    return F.floor(inside / F.lit(size)).cast("long")
 
 
 def box_cells(regions: DataFrame, corners: str = "min_first",
@@ -111,7 +116,7 @@ def box_cells(regions: DataFrame, corners: str = "min_first",
             (_cell(F.col("lat_hi"), size) - _cell(F.col("lat_lo"), size) + 1)
             * (_cell(F.col("lon_hi"), size) - _cell(F.col("lon_lo"), size) + 1)
         )).first()[0] or 0
-        if n_cells <= max_cells or size >= 360.0:
+        if n_cells <= max_cells or size >= 2 * WORLD_DEGREES:
             break
         size *= 2
     cells = (boxes

@@ -204,8 +204,9 @@ def speed_label_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
     docs = read_table(spark, data_dir, "wind_docs").select(F.col("wind_speed").alias("speed")) \
         .where(F.col("speed").isNotNull())
     probs = [i / bins for i in range(1, bins)]
-    cuts = docs.agg(F.percentile_approx("speed", probs, 100000).alias("q")).first()["q"] or []
-    edges = sorted(set(float(c) for c in cuts))
+    found = docs.agg(F.percentile_approx("speed", probs, 100000).alias("q"), F.min("speed").alias("least")).first()
+    # a cut at the smallest speed would leave the first bin empty
+    edges = sorted({float(c) for c in found["q"] or [] if c > found["least"]})
     b = F.lit(0)
     for e in edges:
         b = b + (F.col("speed") >= F.lit(e)).cast("int")
@@ -282,13 +283,13 @@ def region_forecast_accuracy(spark: SparkSession, data_dir: str, conf: str = "ra
 
 
 def forecast_report_sink(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
-    """Write each region's forecast partitioned by region (a rerun replaces
-    a region's report) and return the table read back."""
+    """Write each region's forecast partitioned by region, replacing all
+    earlier reports of the configuration, and return the table read back."""
     f = forecast_by_region(spark, data_dir, conf)
     path = X.job_path(spark, data_dir, "forecast_reports", f"conf={conf}")
-    (f.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (f.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("region_id").parquet(path))
-    back = spark.read.parquet(path)
+    back = spark.read.schema(f.schema).parquet(path)
     return back.select(F.col("region_id").cast("int"), "n_fit", "next_date", "forecast")
 
 
@@ -297,8 +298,9 @@ def _series_forecast(daily_max: DataFrame) -> DataFrame:
     s = daily_max.withColumn("_k", F.lit(0))
     lags = forecast.lag_features(s, "_k")
     f = forecast.fit_and_forecast(lags, "_k")
-    n_days = s.groupBy("_k").agg(F.count(F.lit(1)).cast("int").alias("n_days"))
-    return f.join(n_days, "_k").select("n_days", "n_fit", "next_date", "forecast")
+    n_days = s.agg(F.count(F.lit(1)).cast("int").alias("n_days"))
+    return n_days.join(f, F.col("n_days") > 0, "left").select(
+        "n_days", F.coalesce("n_fit", F.lit(0)).alias("n_fit"), "next_date", "forecast")
 
 
 def _document_selection(spark, data_dir, conf: str) -> DataFrame:

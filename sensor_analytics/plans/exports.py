@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from ..sources import vitals as vitals_src
 from ..sources import wind_docs as docs_src
 from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
-from ..session import output_path
+from ..session import output_path, read_or_none
 from . import sql as S
 from . import wind as W
 
@@ -38,13 +37,6 @@ def job_path(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str:
     return output_path(spark, job, _digest(data_dir), *parts)
 
 
-def _read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: str | None = None) -> None:
     """Append the rows of ``df`` whose key is not yet stored at ``path``, so
     a rerun adds nothing. Rows are range-partitioned on the partition column
@@ -52,7 +44,11 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: str | Non
     of the rows) is split over several tasks, and each task writes few
     folders."""
     spark = df.sparkSession
-    stored = _read_parquet_or_none(spark, path)
+    stored = read_or_none(spark, path)
+    if stored is not None and partition_by:
+        # a key never changes its partition, so only the input's are read
+        values = [row[0] for row in df.select(partition_by).distinct().collect()]
+        stored = stored.where(F.col(partition_by).isin(values))
     new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
     if partition_by:
         new = new.repartitionByRange(partition_by, *key)
@@ -149,8 +145,10 @@ def region_extract(spark: SparkSession, data_dir: str, conf: str = "basins") ->
                                                          "direction")
     path = job_path(spark, data_dir, "region_extract", f"conf={conf}")
     out = with_shortest_texts(rows, {c: F.col(c) for c in ("lat", "lon", "speed", "direction")})
-    out.write.mode("overwrite").option("header", True).partitionBy("region_id").csv(path)
-    back = spark.read.option("header", True).csv(path)
+    (out.select("region_id", "day", "lat", "lon", "speed", "direction").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").option("header", True).partitionBy("region_id").csv(path))
+    back = spark.read.option("header", True).schema(
+        "day string, lat string, lon string, speed string, direction string, region_id int").csv(path)
     return back.select(F.col("region_id").cast("int"), F.col("day").cast("int"),
                        *[F.col(c).cast("double").alias(c) for c in ("lat", "lon", "speed", "direction")])
 

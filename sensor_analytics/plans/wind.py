@@ -133,8 +133,11 @@ FROM typed WHERE day IS NOT NULL GROUP BY day"""
 
 def daily_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed row with a day, plus that day's mean and maximum speed."""
-    t = wind_lines_typed(spark, data_dir).drop("received_at")
-    e = daily.enrich_daily(t)
+    return _with_day_statistics(wind_lines_typed(spark, data_dir))
+
+
+def _with_day_statistics(typed: DataFrame) -> DataFrame:
+    e = daily.enrich_daily(typed.drop("received_at"))
     return e.select("day", "file_name", "line_no", "satellite", "lat", "lon", "speed",
                     "direction", "avg_speed", "max_speed")
 
@@ -148,7 +151,7 @@ FROM typed JOIN st USING (day)"""
 
 def enriched_day_slice(spark: SparkSession, data_dir: str, day: int = 2024015) -> DataFrame:
     """The enriched rows of one day, with whole-day statistics."""
-    return daily_enrich(spark, data_dir).where(F.col("day") == day)
+    return _with_day_statistics(wind_lines_typed(spark, data_dir).where(F.col("day") == day))
 
 
 ENRICHED_DAY_SLICE_SQL = f"""SELECT * FROM ({DAILY_ENRICH_SQL}) WHERE day = 2024015"""

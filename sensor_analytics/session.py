@@ -8,9 +8,9 @@ from the session (``spark.checkpoint.dir``) and never invented on a cluster.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +46,8 @@ def build_session(master: str | None = None, app_name: str = "sensor_analytics",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A single-machine (``local``) session without one gets a fresh temporary
-    folder. On a cluster it raises instead: a machine-local folder would not
-    survive the loss of an executor.
+    A session without one gets a folder in the warehouse, which all executors
+    share as well.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -56,15 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # a single-machine session: every executor shares this machine's disk
-        root = tempfile.mkdtemp(prefix="sensor-analytics-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running jobs that store results")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -87,6 +81,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/scratch/{name}-{uuid.uuid4().hex}"
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint in the shared folder.
 

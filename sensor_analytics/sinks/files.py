@@ -139,4 +139,5 @@ def write_arff_per_shard(lines: DataFrame, path: str, shard: str, order: list[st
     """One ARFF file per shard value: rows are hash-partitioned by shard and
     sorted by ``order`` (header first) inside the task writing the shard."""
     (lines.repartition(shard).sortWithinPartitions(shard, *order)
-     .select(shard, "line").write.mode("overwrite").partitionBy(shard).text(path))
+     .select(shard, "line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(shard).text(path))

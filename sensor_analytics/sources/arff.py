@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..functions.numbers import parse_decimal
+from ..functions.numbers import parse_decimal, strip
 from ..operators.positions import rank_within
 from ..session import broadcast_if_small
 
-# A comma that is not inside a single-quoted value (a backslash escapes the
-# next character, so an escaped quote does not end the value).
-_CHAR = r"(?:[^'\\]|\\.)"
-VALUE_SEPARATOR = ",(?=(?:" + _CHAR + "*'" + _CHAR + "*')*" + _CHAR + "*$)"
+# A value with the comma before it. Commas inside single quotes belong to the
+# value, and a backslash escapes the next character. No part is tried twice,
+# so the time is linear in the line's length.
+VALUE = r"(?:^|,)((?:'(?:[^'\\]++|\\.)*+'|[^,'\\]++|\\.|['\\])*+)"
 ATTRIBUTE_LINE = r"(?i)^@attribute\s+('[^']*'|\"[^\"]*\"|\S+)\s+(.+)$"
 RELATION_LINE = r"(?i)^@relation\s+(.+)$"
 
@@ -30,7 +30,7 @@ def _unquote(c):
 
 
 def _classified(lines: DataFrame) -> DataFrame:
-    t = F.trim(F.col("line"))
+    t = strip("line")
     low = F.lower(t)
     kind = (F.when(low.startswith("@relation"), F.lit("relation"))
             .when(low.startswith("@attribute"), F.lit("attribute"))
@@ -41,7 +41,7 @@ def _classified(lines: DataFrame) -> DataFrame:
 
 
 def _attr_type(raw_type):
-    t = F.lower(F.trim(raw_type))
+    t = F.lower(strip(raw_type))
     return (F.when(t.isin("numeric", "real", "integer"), F.lit("numeric"))
             .when(t.startswith("{"), F.lit("nominal"))
             .when(t == "string", F.lit("string"))
@@ -61,7 +61,7 @@ def header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min("line_no").alias("data_start"))
     rel = (c.where(F.col("kind") == "relation")
            .groupBy("file_name").agg(F.min_by("text", "line_no").alias("text"))
-           .select("file_name", F.trim(_unquote(F.trim(F.regexp_extract("text", RELATION_LINE, 1))))
+           .select("file_name", strip(_unquote(strip(F.regexp_extract("text", RELATION_LINE, 1))))
                    .alias("relation")))
     relations = rel.join(starts, "file_name", "full")
     attrs = (c.where(F.col("kind") == "attribute").join(starts, "file_name", "left")
@@ -74,9 +74,9 @@ def header(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.row_number().over(w).cast("int").alias("attr_no"),
         _unquote(F.regexp_extract("text", ATTRIBUTE_LINE, 1)).alias("attr_name"),
         _attr_type(raw_type).alias("attr_type"),
-        F.when(F.trim(raw_type).startswith("{"),
-               F.transform(F.split(F.regexp_replace(F.trim(raw_type), r"^\{|\}$", ""), ","),
-                           lambda v: _unquote(F.trim(v)))).alias("domain"))
+        F.when(strip(raw_type).startswith("{"),
+               F.transform(F.split(F.regexp_replace(strip(raw_type), r"^\{|\}$", ""), ","),
+                           lambda v: _unquote(strip(v)))).alias("domain"))
     return relations, attributes
 
 
@@ -97,11 +97,11 @@ def parse_values(lines: DataFrame) -> DataFrame:
     _, attributes = header(lines)
     rows = data_rows(lines)
     vals = rows.select("file_name", "row_no",
-                       F.posexplode(F.split("text", VALUE_SEPARATOR, -1)).alias("pos", "raw"))
-    raw = F.trim(F.col("raw"))
+                       F.posexplode(F.regexp_extract_all("text", F.lit(VALUE), F.lit(1))).alias("pos", "raw"))
+    raw = strip("raw")
     quoted = raw.rlike(r"^'.*'$") & (F.length(raw) >= 2)
     unquoted = F.regexp_replace(F.regexp_replace(raw, r"^'(.*)'$", "$1"), r"\\(.)", "$1")
-    value = (F.when(quoted, F.trim(unquoted))
+    value = (F.when(quoted, strip(unquoted))
              .when(raw == "?", F.lit(None).cast("string"))
              .otherwise(raw))
     vals = vals.select("file_name", "row_no", (F.col("pos") + 1).cast("int").alias("attr_no"),
@@ -116,16 +116,21 @@ def parse_values(lines: DataFrame) -> DataFrame:
 def relation_table(lines: DataFrame, relation: str) -> tuple[DataFrame, list]:
     """The data of every file whose relation is ``relation`` as a wide table
     (file_name, row_no, one string column per attribute) plus the attribute
-    list [(name, type, domain)] of the first such file, in order."""
+    list [(name, type, domain)] over all such files, by position; the domain
+    of a nominal attribute joins those of the files."""
     relations, attributes = header(lines)
     files = relations.where(F.col("relation") == relation).select("file_name")
     attrs = attributes.join(files, "file_name", "inner")
-    first_file = files.orderBy("file_name").limit(1)
-    # the attribute list of one file: a handful of header lines
-    attr_list = [(r.attr_name, r.attr_type, r.domain) for r in
-                 attrs.join(first_file, "file_name").orderBy("attr_no").collect()]
+    merged = attrs.groupBy("attr_name").agg(
+        F.max("attr_no").alias("attr_no"), F.min_by("attr_type", F.struct("file_name", "attr_no")).alias("attr_type"),
+        F.array_distinct(F.flatten(F.collect_list("domain"))).alias("domain"))
+    # a handful of header lines, however many files have them
+    attr_list = [(r.attr_name, r.attr_type, r.domain or None)
+                 for r in merged.orderBy("attr_no", "attr_name").collect()]
     vals = parse_values(lines.join(files, "file_name", "left_semi"))
     names = [a[0] for a in attr_list]
+    if not names:
+        return vals.select("file_name", "row_no").distinct(), []
     wide = (vals.groupBy("file_name", "row_no")
             .pivot("attr_name", names)
             .agg(F.first("value")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_decimal
+from ..functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, parse_decimal, strip
 
 REGION_COLUMNS = ("conf_name", "region_id", "lat1", "lon1", "lat2", "lon2", "day1", "day2", "status")
 
@@ -19,7 +19,7 @@ def parse_regions(conf: DataFrame) -> DataFrame:
     """One row per configuration line with typed corners, optional day
     bounds and a status: 'bad_fields', 'bad_number', 'zero_day' or 'ok'.
     Numeric columns are null unless the status is 'ok'."""
-    fields = F.transform(F.split(F.col("line"), ",", -1), lambda x: F.trim(x))
+    fields = F.transform(F.split(F.col("line"), ",", -1), lambda x: strip(x))
     df = conf.select("conf_name", F.col("line_idx").alias("region_id"), fields.alias("f"))
     n = F.size("f")
     corner_ok = F.forall(F.slice("f", 1, 4), lambda x: x.rlike(DECIMAL_PATTERN))

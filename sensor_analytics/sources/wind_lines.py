@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.days import ordinal_to_date, valid_day_of_year
-from ..functions.numbers import compute_once, parse_decimal, parse_whole
+from ..functions.numbers import compute_once, parse_decimal, parse_whole, strip
 
 # Raw text columns of a wind line, in file order, with their typed names.
 RAW_FIELDS = (("satelite", "satellite"), ("fecha", "day"), ("lat", "lat"),
@@ -48,7 +48,7 @@ def with_reason(raw: DataFrame) -> DataFrame:
     failing check: 'missing', 'not_number' or 'out_of_range'."""
     missing = None
     for raw_name, _ in RAW_FIELDS:
-        c = F.col(raw_name).isNull() | (F.trim(F.col(raw_name)) == "")
+        c = F.col(raw_name).isNull() | (strip(F.col(raw_name)) == "")
         missing = c if missing is None else (missing | c)
     df = compute_once(raw, ["file_name", "line_no", "received_at"],
                       [*_parsed_fields(), missing.alias("_missing")])

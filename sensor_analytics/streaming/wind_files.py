@@ -25,15 +25,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.numbers import exact_sum
+from ..functions.numbers import exact_sum, mean_of_sum, merged_sum
 from ..operators import boxes
-from ..session import materialize
+from ..session import materialize, read_or_none
 from ..sources import wind_lines as lines_src
 
 RAW_SCHEMA = T.StructType([
@@ -57,13 +56,6 @@ class WindStreamTables:
     region_summary: str | None = None
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
@@ -83,9 +75,11 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
     checked = lines_src.with_reason(batch).persist()
     try:
         valid = lines_src.valid_from_reasons(checked)
-        stored = _read_or_none(spark, tables.store)
+        stored = read_or_none(spark, tables.store)
         if stored is not None:
-            earlier = stored.where(F.col("_batch") < batch_id).select("file_name", "line_no", "day")
+            # only the partitions of the batch's own days are read
+            days = [row[0] for row in valid.select("day").distinct().collect()]
+            earlier = stored.where(F.col("day").isin(days) & (F.col("_batch") < batch_id)).select("file_name", "line_no", "day")
             valid = valid.join(earlier, ["file_name", "line_no", "day"], "left_anti")
         # range partitioning on (day, key): each task writes a run of days,
         # and a hot day is split over several tasks
@@ -94,7 +88,7 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
         try:
             _overwrite_partitions(new, tables.store, ["day", "_batch"])
             bad = lines_src.bad_from_reasons(checked)
-            quarantined = _read_or_none(spark, tables.quarantine)
+            quarantined = read_or_none(spark, tables.quarantine)
             if quarantined is not None:
                 earlier_bad = quarantined.where(F.col("_batch") < batch_id).select("file_name", "line_no")
                 bad = bad.join(earlier_bad, ["file_name", "line_no"], "left_anti")
@@ -120,7 +114,7 @@ def _merge_region_summary(new: DataFrame, batch_id: int, regions: DataFrame, pat
                     F.max("speed").alias("max_speed"),
                     F.min_by(F.struct("file_name", "line_no", "satellite", "lat", "lon", "direction"),
                              F.struct("file_name", "line_no")).alias("first")))
-    current = _read_or_none(spark, path)
+    current = read_or_none(spark, path)
     if current is None:
         merged = partial.withColumn("_last_batch", F.lit(batch_id))
     else:
@@ -132,7 +126,7 @@ def _merge_region_summary(new: DataFrame, batch_id: int, regions: DataFrame, pat
         fresh = partial.join(done.select("region_id", "day"), ["region_id", "day"], "left_anti")
         both = todo.drop("_last_batch").unionByName(fresh)
         merged = (both.groupBy("region_id", "day")
-                  .agg(F.sum("n").alias("n"), F.sum("sum_speed").alias("sum_speed"),
+                  .agg(F.sum("n").alias("n"), merged_sum("sum_speed").alias("sum_speed"),
                        F.max("max_speed").alias("max_speed"),
                        F.min_by("first", F.struct(F.col("first.file_name"), F.col("first.line_no")))
                        .alias("first"))
@@ -168,7 +162,7 @@ def read_daily_stats(spark: SparkSession, tables: WindStreamTables) -> DataFrame
     """Current per-day statistics folded from the durable deltas."""
     d = spark.read.parquet(tables.daily_deltas)
     return (d.groupBy(F.col("day").cast("int").alias("day"))
-            .agg(F.sum("n").alias("n"), (F.sum("sum_speed").cast("double") / F.sum("n")).alias("avg_speed"),
+            .agg(F.sum("n").alias("n"), mean_of_sum(merged_sum("sum_speed"), F.sum("n")).alias("avg_speed"),
                  F.max("max_speed").alias("max_speed")))
 
 
@@ -178,5 +172,5 @@ def read_region_summary(spark: SparkSession, tables: WindStreamTables) -> DataFr
     return s.select(F.col("region_id").cast("int"), F.col("day").cast("int"),
                     F.col("first.satellite").alias("satellite"), F.col("first.lat").alias("lat"),
                     F.col("first.lon").alias("lon"), F.col("first.direction").alias("direction"),
-                    "max_speed", (F.col("sum_speed").cast("double") / F.col("n")).alias("avg_speed"),
+                    "max_speed", mean_of_sum("sum_speed", "n").alias("avg_speed"),
                     F.col("n").cast("bigint"))
