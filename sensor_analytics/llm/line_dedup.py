@@ -1,16 +1,17 @@
 """Delete passages of whole lines that an earlier document already has.
 
 From every line that has words, a window of consecutive lines runs until it
-holds a minimum number of words. The smallest line hash of a window is its
-fingerprint: every shared passage of that many words contains a whole window,
-hence a shared fingerprint. Windows are joined with the first position of
-their fingerprint and extended both ways by comparing the lines on either side
-of it; windows that follow each other join up to the full repeated run.
+holds a minimum number of words, ahead and likewise back. The smallest line
+hash of a window is its fingerprint: every shared passage of that many words
+contains a whole window, hence a shared fingerprint. Windows are joined with
+the first position of their fingerprint and extended both ways by comparing the
+lines on either side of it; windows that overlap join up to the full repeated
+run, its first and last lines included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensor_analytics.llm.common import SPACED_WORDS, let, row_key, with_results
@@ -28,11 +29,19 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     # rows that repeat a document count once; one shuffle serves all steps
     lines = lines.repartition("key").dropDuplicates(["key", "line_no"])
     order = Window.partitionBy("key").orderBy("line_no")
-    lines = lines.withColumn("before", F.sum("words").over(order) - F.col("words"))
+    lines = lines.withColumn("after", F.sum("words").over(order)).withColumn("before", F.col("after") - F.col("words"))
     ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
-    windows = lines.select("key", "line_no", F.sum("words").over(ahead).alias("total"),
-                           F.max("line_no").over(ahead).alias("last_line"),
-                           F.collect_list("hash").over(ahead).alias("hashes")).where(F.col("total") >= min_words)
+    back = Window.partitionBy("key").orderBy("after").rangeBetween(1 - min_words, 0)
+
+    def window(over: WindowSpec) -> Column:
+        return F.struct(F.min("line_no").over(over).alias("line_no"), F.max("line_no").over(over).alias("last_line"),
+                        F.sum("words").over(over).alias("total"), F.collect_list("hash").over(over).alias("hashes"))
+
+    both = lines.select("key", "words", window(ahead).alias("ahead"), window(back).alias("back"))
+    # a window back that needs its last line is some line's window ahead too
+    more = F.when(F.col("back.total") - F.col("words") >= min_words, F.col("back"))
+    windows = both.select("key", F.explode(F.array("ahead", more)).alias("w")).select("key", "w.*").where(
+        F.col("total") >= min_words)
     mark = F.array_min("hashes")
     at = F.array_position("hashes", mark).cast("int")
     return windows.select("key", "line_no", "last_line", mark.alias("mark"),
@@ -46,15 +55,19 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     A run of whole lines with at least ``min_words`` words stays where it
     occurs first, by doc_id and then by place in the text (null ids first),
-    and goes everywhere else, inside the same document too. Lines without
-    words neither make nor break a run. Every row stays, if need be with an
+    and goes everywhere else, inside the same document too. A run that overlaps
+    its own repeat keeps its first lines whole. Lines without words neither make
+    nor break a run. Every row stays, if need be with an
     empty text; a null text stays null; repeated rows get equal results.
     """
     windows = line_windows(docs, min_words)
-    place = F.struct("key", "line_no")
+    place = F.struct("key", "line_no", "last_line")
     first = windows.groupBy("mark", "left", "right").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     later = windows.join(first.where("n > 1"), ["mark", "left", "right"]).where(place > F.col("first"))
-    runs = later.groupBy("key").agg(F.collect_list(F.struct("line_no", "last_line")).alias("_runs"))
+    start = F.when(F.col("key") == F.col("first.key"), F.greatest("line_no", F.col("first.last_line") + 1)).otherwise(
+        F.col("line_no"))
+    later = later.select("key", start.alias("line_no"), "last_line").where("line_no <= last_line")
+    runs = later.groupBy("key").agg(F.collect_set(F.struct("line_no", "last_line")).alias("_runs"))
     joined = docs.withColumn("_row_key", row_key()).join(
         runs.withColumnRenamed("key", "_row_key"), "_row_key", "left")
     removed = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["line_no"], r["last_line"]))))

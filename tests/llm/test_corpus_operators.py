@@ -102,6 +102,34 @@ def test_later_passages_go_and_first_ones_stay(docs):
     assert found[5] == ("", 1) and found[4] == (TEXTS[4], 0) and found[0] == (None, 0) and found[2] == (TEXTS[2], 0)
 
 
+def test_repeated_runs_go_from_their_first_to_their_last_line(spark):
+    rng = random.Random(5)
+    pool = [prose(100 + i, rng.choice([1, 2, 3, 9, 14])) for i in range(30)]
+    texts = []
+    for _ in range(40):
+        at = rng.randrange(20)
+        texts.append(pool[at:at + rng.randint(1, 9)] + [""] + rng.sample(pool[:at], min(at, 3)))
+    runs = {}
+    for d, lines in enumerate(texts):
+        places = [i for i, line in enumerate(lines) if line]
+        for a in range(len(places)):
+            for b in range(a, len(places)):
+                run = tuple(lines[i] for i in places[a:b + 1])
+                if sum(len(line.split()) for line in run) >= 12:
+                    runs.setdefault(run, []).append((d, places[a:b + 1]))
+    gone = {(d, i) for found in runs.values() for d, lines in found[1:] for i in lines}
+    docs = spark.createDataFrame([(d, "\n".join(lines)) for d, lines in enumerate(texts)], "doc_id long, text string")
+    cleaned = {r.doc_id: r.text.split("\n") for r in line_dedup.drop_repeated_lines(docs, 12).collect()}
+    assert gone and {d: [line for line in lines if line] for d, lines in cleaned.items()} == {
+        d: [line for i, line in enumerate(lines) if line and (d, i) not in gone] for d, lines in enumerate(texts)}
+
+
+def test_a_repeated_line_keeps_one_whole_passage(spark):
+    docs = spark.createDataFrame([(1, "\n".join(["same two"] * 100))], "doc_id long, text string")
+    row = line_dedup.drop_repeated_lines(docs).first()
+    assert row.text == "\n".join(["same two"] * 25) and row.n_removed_lines == 75
+
+
 def test_quality_trees_learn_junk(spark):
     texts = [prose(i, 80) if i % 2 else "# $ " * 60 for i in range(300)] + [None, ""]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
