@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sensor_analytics.session import scratch_path
 
-# Runs of ASCII digits, ASCII lower-case letters and everything beyond ASCII.
-LETTER_WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Runs of anything but ASCII white space.
-SPACED_WORDS = r"[^\x20\x09-\x0D]+"
+# What stands between words of ASCII digits, ASCII lower-case letters and
+# everything beyond ASCII.
+BETWEEN_LETTER_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII white space, which stands between words of anything else.
+BETWEEN_SPACED_WORDS = r"[\x20\x09-\x0D]+"
 
 
 def lower_ascii(c: Column | str) -> Column:
@@ -22,9 +23,15 @@ def lower_ascii(c: Column | str) -> Column:
     return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def split_words(c: Column | str, between: str) -> Column:
+    """The words of a text, in order; none for null. Splitting takes linear
+    time, while each match of ``regexp_extract_all`` copies the whole text."""
+    return F.array_remove(F.split(F.coalesce(c, F.lit("")), between), "")
+
+
 def letter_words(c: Column | str) -> Column:
     """The lower-cased letter words of a text, in order; none for null."""
-    return F.regexp_extract_all(F.coalesce(lower_ascii(c), F.lit("")), F.lit(LETTER_WORDS), F.lit(0))
+    return split_words(lower_ascii(c), BETWEEN_LETTER_WORDS)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import SPACED_WORDS, let, row_key, with_results
+from sensor_analytics.llm.common import BETWEEN_SPACED_WORDS, let, row_key, split_words, with_results
 from sensor_analytics.sources.tables import table_path
 
 MIN_WORDS = 50
@@ -25,7 +25,7 @@ def line_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     line hash (``mark``), and hashes of the lines up to it and after it."""
     lines = docs.select(row_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.select("key", "line_no", F.xxhash64("line").alias("hash"),
-                         F.regexp_count("line", F.lit(SPACED_WORDS)).cast("long").alias("words")).where("words > 0")
+                         F.size(split_words("line", BETWEEN_SPACED_WORDS)).cast("long").alias("words")).where("words > 0")
     # rows that repeat a document count once; one shuffle serves all steps
     lines = lines.repartition("key").dropDuplicates(["key", "line_no"])
     order = Window.partitionBy("key").orderBy("line_no")
