@@ -117,7 +117,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     chosen = labels.where(~held_out()).select("doc_id", F.col("quality").cast("double")).dropna()
     chosen = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     measure = F.pandas_udf(lambda texts: pd.Series(list(text_statistics(texts))), "array<double>")
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select(
+    # the sample has a fixed bound, so it can go to all executors
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", measure("text").alias("x")).toPandas().sort_values("doc_id")
     if sample.empty:
         return BoostedTrees(0.0, np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)))

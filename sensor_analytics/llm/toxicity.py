@@ -100,7 +100,9 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     driver gets the strongest ones and the sample's feature rows."""
     chosen = labels.select("doc_id", *[F.col(c).cast("double") for c in categories]).dropna()
     chosen = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["doc_id"]), "labelled")
+    # the sample has a fixed bound, so it can go to all executors
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = stored(sample.dropDuplicates(["doc_id"]), "labelled")
     chain = ToxicityChain(categories)
 
     means = sample.agg(F.count("*"), *[F.avg(c) for c in categories]).first()
