@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.days import ordinal_to_date
+from ..functions.numbers import exact_mean
 from ..operators import boxes, daily, summaries
 from ..sources import regions as regions_src
 from ..sources import wind_docs as docs_src
@@ -510,3 +511,32 @@ t AS (SELECT satellite, day, count(DISTINCT region_id) AS n_tiles
       GROUP BY satellite, day)
 SELECT satellite, day, n_obs, CAST(coalesce(n_tiles, 0) AS BIGINT) AS n_tiles
 FROM c LEFT JOIN t USING (satellite, day)"""
+
+
+# ------------------------------------------------------------ wind roses ---
+
+# Compass sectors clockwise, each 22.5 degrees wide and centred on its name.
+SECTORS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
+
+
+def region_wind_rose(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
+    """How often and how strongly the wind blows from each compass sector of
+    a region. Readings without wind are 'calm', whatever their direction;
+    readings without speed or direction do not count."""
+    assigned = region_assign(spark, data_dir, conf).where("speed IS NOT NULL AND direction IS NOT NULL")
+    width = 360 / len(SECTORS)
+    place = F.floor((F.pmod("direction", F.lit(360.0)) + width / 2) / width) % len(SECTORS)
+    sector = F.when(F.col("speed") == 0, "calm").otherwise(F.get(F.lit(list(SECTORS)), place.cast("int")))
+    rose = assigned.groupBy("region_id", sector.alias("sector")).agg(
+        F.count(F.lit(1)).alias("n"), exact_mean("speed").alias("avg_speed"), F.max("speed").alias("max_speed"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("region_id"))
+    return rose.select("region_id", "sector", "n", share.alias("share"), "avg_speed", "max_speed")
+
+
+REGION_WIND_ROSE_SQL = f"""WITH a AS ({_assign_sql('random40')}),
+s AS (SELECT region_id, speed, CASE WHEN speed = 0 THEN 'calm' ELSE
+        ({list(SECTORS)})[1 + CAST(floor((((direction % 360) + 360) % 360 + 11.25) / 22.5) AS INTEGER) % 16] END AS sector
+      FROM a WHERE speed IS NOT NULL AND direction IS NOT NULL)
+SELECT region_id, sector, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY region_id) AS share,
+       {S.exact_avg('speed')} AS avg_speed, max(speed) AS max_speed
+FROM s GROUP BY region_id, sector"""

@@ -13,6 +13,7 @@ CASES = [
     (W.wind_feature_vectors, W.WIND_FEATURE_VECTORS_SQL),
     (W.duplicate_documents, W.DUPLICATE_DOCUMENTS_SQL),
     (W.satellite_day_coverage, W.SATELLITE_DAY_COVERAGE_SQL),
+    (W.region_wind_rose, W.REGION_WIND_ROSE_SQL),
     (X.enriched_text_export, X.ENRICHED_TEXT_EXPORT_SQL),
     (X.wind_docs_ingest, X.WIND_DOCS_INGEST_SQL),
     (X.enriched_arff_export, X.ENRICHED_ARFF_EXPORT_SQL),
