@@ -1,7 +1,7 @@
 """Toxicity scores from classifier chains over word stems.
 
 Categories are predicted one after the other by linear models. Each model sees
-a document's known stems and the probabilities of the categories before it; in
+how often a document has known stems, and the probabilities of the categories before it; in
 training these probabilities come from models that did not see the document
 (out-of-fold), so that later models learn how far to trust them.
 """
@@ -9,6 +9,7 @@ training these probabilities come from models that did not see the document
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -65,15 +66,17 @@ class ToxicityChain:
     weights: list[np.ndarray] = field(default_factory=list)
 
     def matrix(self, texts: pd.Series) -> np.ndarray:
+        """Logarithms of how often each stem occurs: a few stray hits weigh
+        less than abuse throughout a text."""
         x = np.zeros((len(texts), len(self.columns)))
         beginnings = {stem[:STEM_LENGTHS[0]] for stem in self.columns}
         for row, text in enumerate(texts):
-            for word in set(WORD.findall(text.lower())) if text else ():
+            for word, count in Counter(WORD.findall(text.lower())).items() if text else ():
                 if word[:STEM_LENGTHS[0]] in beginnings or word + " " in self.columns:
                     for stem in (word + " ", *(word[:n] for n in STEM_LENGTHS if len(word) > n)):
                         if stem in self.columns:
-                            x[row, self.columns[stem]] = 1
-        return x
+                            x[row, self.columns[stem]] += count
+        return np.log1p(x)
 
     def fit(self, x: np.ndarray, labels: np.ndarray) -> None:
         fold = np.arange(len(x)) % FOLDS
@@ -117,11 +120,9 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
     best = counted.orderBy(strength.desc(), "stem").limit(features).select("stem").collect()
     chain.columns = {row["stem"]: i for i, row in enumerate(best)}
 
-    present = F.pandas_udf(lambda texts: pd.Series([np.flatnonzero(x) for x in chain.matrix(texts)]), "array<int>")
-    rows = sample.select("doc_id", *categories, present("text").alias("present")).toPandas().sort_values("doc_id")
-    x = np.zeros((len(rows), len(best)))
-    for row, columns in enumerate(rows["present"]):
-        x[row, np.asarray(columns, int)] = 1
+    measure = F.pandas_udf(lambda texts: pd.Series(list(chain.matrix(texts))), "array<double>")
+    rows = sample.select("doc_id", *categories, measure("text").alias("x")).toPandas().sort_values("doc_id")
+    x = np.stack(rows["x"].map(np.asarray))
     chain.fit(x, rows[categories].to_numpy(float))
     return chain
 

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -92,6 +93,12 @@ def test_toxicity_chain_finds_held_out_abuse(spark):
     assert toxicity.score_toxicity(docs, untrained).where("toxic > 0.01").count() == 0
 
 
+def test_abuse_throughout_a_text_weighs_more_than_one_hit(spark):
+    chain = toxicity.ToxicityChain(["toxic"], {"gromble ": 0}, [np.array([2.0, -2.0])])
+    once, often = chain.score(pd.Series(["a gromble here", "Gromble " * 20]))[:, 0]
+    assert once < 0.5 < often
+
+
 def test_later_passages_go_and_first_ones_stay(docs):
     rows = [(r.doc_id, r.text, r.n_removed_lines) for r in line_dedup.drop_repeated_lines(docs).collect()]
     found = {i: (text, n) for i, text, n in rows if i is not None}
@@ -206,7 +213,8 @@ def test_archive_round_trip(spark):
     assert every[0].refers_to == 1298 and every[1].payload_bytes == 0
 
 
-def test_repeated_bytes_match_brute_force(docs):
+@pytest.mark.parametrize("common", [repeated_bytes.COMMON, 1])
+def test_repeated_bytes_match_brute_force(docs, common):
     few = docs.where("doc_id != 12 or doc_id is null")
     rows = few.collect()
     texts = [(r.text or "").encode() for r in rows]
@@ -219,7 +227,7 @@ def test_repeated_bytes_match_brute_force(docs):
                 gone[i:i + 400] = True
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         expected.append((str(row.doc_id), len(text), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
-    found = repeated_bytes.remove_repeated_bytes(few).select(
+    found = repeated_bytes.remove_repeated_bytes(few, common=common).select(
         F.coalesce(F.col("doc_id").cast("string"), F.lit("None")), "n_bytes", "n_removed", F.sha2("kept", 256))
     assert sorted(all_rows(found)) == sorted(expected)
 
