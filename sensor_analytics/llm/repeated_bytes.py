@@ -10,6 +10,9 @@ at a time: each batch of stretches gets a suffix array, is merge-scanned
 against the arrays already there, and arrays of equal size are merged, so that
 a suffix is rewritten a logarithmic number of times only. Suffixes are ordered
 by a 64-bit hash of their first ``length`` bytes, which is all that matters.
+
+An anchor with very many different surroundings would not fit in one task. Its
+suffix hashes are counted by a distributed aggregate instead.
 """
 
 from __future__ import annotations
@@ -19,16 +22,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensor_analytics.llm.common import stored
 from sensor_analytics.sources.tables import table_path
 
 LENGTH = 400
-# Stretches per suffix array, and per group compared in one task.
+# Stretches per suffix array, per group compared in one task, and most of one
+# anchor in such a group.
 BATCH = 500
 GROUP = 5000
+COMMON = 20_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(20)
 
@@ -114,13 +119,39 @@ def compare_stretches(group: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["anchor", "content", "first", "last"])
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def count_suffixes(texts: DataFrame, length: int) -> DataFrame:
+    """What :func:`compare_stretches` finds, for anchors of any size: suffix
+    hashes are counted over all tasks, and neighbouring repeats are joined."""
+
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BATCH):
+                part = batch.iloc[at:at + BATCH]
+                hashes = [window_hashes(np.frombuffer(text, np.uint8), length) for text in part["bytes"]]
+                sizes = [len(h) for h in hashes]
+                yield pd.DataFrame({"anchor": np.repeat(part["anchor"].to_numpy(), sizes),
+                                    "content": np.repeat(part["content"].to_numpy(), sizes),
+                                    "at": np.concatenate([np.arange(n) for n in sizes]),
+                                    "suffix": np.concatenate(hashes).view(np.int64)})
+
+    suffixes = texts.select("anchor", "content", "bytes").mapInPandas(
+        explode, "anchor long, content long, at int, suffix long")
+    twice = suffixes.groupBy("anchor", "suffix").count().where("count > 1")
+    repeated = suffixes.join(twice, ["anchor", "suffix"], "left_semi")
+    run = F.col("at") - F.row_number().over(Window.partitionBy("anchor", "content").orderBy("at"))
+    return repeated.withColumn("run", run).groupBy("anchor", "content", "run").agg(
+        F.min("at").alias("first"), F.max("at").alias("last")).drop("run")
+
+
+def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, common: int = COMMON) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes.
 
     A byte goes if any string of ``length`` bytes over it starts anywhere else
     in the table, in the same document too; all copies go. Texts are UTF-8
-    bytes; null is empty; a repeated row is another place of its text.
+    bytes; null is empty; a repeated row is another place of its text. Anchors
+    with more than ``common`` surroundings are counted instead of compared in
+    one task, with equal results.
     """
     keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2 ** 63))).alias("id"),
                         F.xxhash64("text").alias("hash"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
@@ -148,18 +179,21 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     # a stretch that occurs twice is repeated from end to end
     whole = contents.where("n > 1").select("anchor", "content", F.lit(0).alias("first"),
                                            (F.col("place.last") - F.col("place.first")).alias("last"))
-    open_places = contents.where("contents > 1").select("anchor", "content", "place.*")
+    open_places = contents.where("contents > 1").select(
+        "anchor", "content", "place.*", (F.col("contents") > common).alias("common"))
     groups = max(1, open_places.count() // GROUP)
     texts = keyed.select("id", "hash", "bytes").join(
         open_places.groupBy("id", "hash").agg(F.collect_list(
-            F.struct("anchor", "content", "first", "last")).alias("found")), ["id", "hash"])
+            F.struct("anchor", "content", "first", "last", "common")).alias("found")), ["id", "hash"])
     texts = texts.select("bytes", F.explode("found").alias("f")).select(
-        "f.anchor", "f.content", F.expr("substring(bytes, f.first + 1, f.last - f.first + " + str(length) + ")")
+        "f.anchor", "f.content", "f.common", F.expr("substring(bytes, f.first + 1, f.last - f.first + " + str(length) + ")")
         .alias("bytes"), F.pmod("f.anchor", F.lit(groups)).alias("group"))
     # rows that repeat a document bring its stretches twice
-    texts = texts.groupBy("group", "anchor", "content").agg(F.first("bytes").alias("bytes"))
-    partly = texts.groupBy("group").applyInPandas(
+    texts = texts.groupBy("common", "group", "anchor", "content").agg(F.first("bytes").alias("bytes"))
+    partly = texts.where("not common").groupBy("group").applyInPandas(
         lambda group: compare_stretches(group, length), "anchor long, content long, first int, last int")
+    if open_places.where("common").limit(1).count():
+        partly = partly.union(count_suffixes(texts.where("common"), length))
 
     repeated = whole.union(partly).withColumnsRenamed({"first": "a", "last": "b"})
     removed = places.join(repeated, ["anchor", "content"]).groupBy("id", "hash").agg(
