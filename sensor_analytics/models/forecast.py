@@ -5,11 +5,16 @@ are filled by linear interpolation, lags come from window functions over
 each key's dates (a series is bounded by the calendar, not by the data
 volume), and each series' two-lag linear model is fitted in closed form
 from grouped moments (``covar_pop``/``var_pop``) in one aggregation for all
-series at once: no per-series loop and no Python.
+series at once: no per-series loop and no Python. Forecasts of several days
+use their own results as lags, so they go series by series.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -114,3 +119,42 @@ def walk_forward_errors(lags: DataFrame, key: str, date: str = "date", target: s
     return err.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("n_eval"),
                                 F.avg(F.abs("e")).alias("mae"),
                                 F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
+
+
+def coming_days(series: pd.DataFrame, key: str, horizon: int, lags: int, ridge: float = RIDGE) -> pd.DataFrame:
+    """Forecasts for the days after one key's series, by a model of its lags
+    and by one that also has a cubic trend and lags changing with time."""
+    series = series.sort_values("date")
+    y = series["max_speed"].to_numpy(float)
+    span = max(1, len(y) - 1)
+
+    def terms(past: np.ndarray, t: float, model: str) -> np.ndarray:
+        recent = past[::-1][:lags]
+        trend = [t, t ** 2, t ** 3, *(t * recent)] if model == "trend" else []
+        return np.array([*recent, *trend, 1.0])
+
+    rows = []
+    for model in ("lags", "trend"):
+        x = [terms(y[:i], i / span, model) for i in range(lags, len(y))]
+        weights = None
+        if x and len(x) >= len(x[0]):
+            # the ridge as extra rows, one for each slope
+            penalty = np.sqrt(ridge) * np.eye(len(x[0]))[:-1]
+            weights = np.linalg.lstsq(np.vstack([x, penalty]), np.r_[y[lags:], np.zeros(len(penalty))], rcond=None)[0]
+        past = y
+        for step in range(1, horizon + 1):
+            value = None
+            if weights is not None:
+                value = float(terms(past, (len(y) - 1 + step) / span, model) @ weights)
+                past = np.r_[past, value]
+            rows.append((series[key].iloc[0], model, step, series["date"].iloc[-1] + timedelta(days=step), value))
+    return pd.DataFrame(rows, columns=[key, "model", "step", "date", "forecast"])
+
+
+def forecast_days(series: DataFrame, key: str, horizon: int = 7, lags: int = 2) -> DataFrame:
+    """Forecasts of several days for every key of a :func:`lag_features`
+    frame; null where a series has fewer fitted dates than coefficients. A
+    key's series has one row per calendar date, so it fits in one task."""
+    return series.select(F.col(key).cast("int"), "date", "max_speed").groupBy(key).applyInPandas(
+        lambda rows: coming_days(rows, key, horizon, lags),
+        f"{key} int, model string, step int, date date, forecast double")

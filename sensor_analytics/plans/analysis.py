@@ -7,7 +7,7 @@ DataFrame; workflows also perform their export and reporting steps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models import classify, cluster, forecast
@@ -198,19 +198,32 @@ def entropy_tree_cv(spark: SparkSession, data_dir: str, folds: int = 3, seed: in
 
 # ----------------------------------------------------------------- wind ---
 
-def speed_label_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Approximate quantile classes of document speeds (equal speeds share
-    a bin, so heavy values may merge bins)."""
-    docs = read_table(spark, data_dir, "wind_docs").select(F.col("wind_speed").alias("speed")) \
+def _document_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "wind_docs").select(F.col("wind_speed").alias("speed")) \
         .where(F.col("speed").isNotNull())
+
+
+def _speed_edges(docs: DataFrame, bins: int) -> list[float]:
+    """The lower bounds of all speed bins but the first."""
     probs = [i / bins for i in range(1, bins)]
     found = docs.agg(F.percentile_approx("speed", probs, 100000).alias("q"), F.min("speed").alias("least")).first()
     # a cut at the smallest speed would leave the first bin empty
-    edges = sorted({float(c) for c in found["q"] or [] if c > found["least"]})
+    return sorted({float(c) for c in found["q"] or [] if c > found["least"]})
+
+
+def _speed_bin(edges: list[float]) -> Column:
     b = F.lit(0)
     for e in edges:
         b = b + (F.col("speed") >= F.lit(e)).cast("int")
-    counts = docs.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    return b
+
+
+def speed_label_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Approximate quantile classes of document speeds (equal speeds share
+    a bin, so heavy values may merge bins)."""
+    docs = _document_speeds(spark, data_dir)
+    edges = _speed_edges(docs, bins)
+    counts = docs.groupBy(_speed_bin(edges).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     lower = F.lit(None).cast("double")
     upper = F.lit(None).cast("double")
     for i, e in enumerate(edges):
@@ -282,6 +295,13 @@ def region_forecast_accuracy(spark: SparkSession, data_dir: str, conf: str = "ra
     return forecast.walk_forward_errors(region_lag_features(spark, data_dir, conf), "region_id")
 
 
+def region_week_forecast(spark: SparkSession, data_dir: str, conf: str = "random40", horizon: int = 7,
+                         lags: int = 2) -> DataFrame:
+    """Each region's daily maximum for the coming days, with and without trend
+    terms."""
+    return forecast.forecast_days(region_lag_features(spark, data_dir, conf), "region_id", horizon, lags)
+
+
 def forecast_report_sink(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
     """Write each region's forecast partitioned by region, replacing all
     earlier reports of the configuration, and return the table read back."""
@@ -345,6 +365,22 @@ def wind_speed_tree(spark: SparkSession, data_dir: str, conf: str = "pair", seed
     return result.predictions.select("doc_id", "label", "predicted")
 
 
+def wind_strength_classification(spark: SparkSession, data_dir: str, bins: int = 10, seed: int = 42,
+                                 show: bool = True) -> DataFrame:
+    """Tree predicting the strength class (speed bin) of a valid document from
+    position, direction and the day's statistics; test predictions. Accuracy
+    and the counts per label and predicted label are printed."""
+    docs = daily.enrich_daily(docs_src.valid_docs(read_table(spark, data_dir, "wind_docs")))
+    edges = _speed_edges(_document_speeds(spark, data_dir), bins)
+    labelled = docs.withColumn("strength", _speed_bin(edges))
+    found = classify.train_tree(labelled, "strength", SPEED_TREE_FEATURES, ["doc_id"], seed=seed,
+                                extra=["speed"]).predictions
+    if show:
+        print("test accuracy:", classify.accuracy(found))
+        _show("labels and predictions", found.groupBy("label", "predicted").count().orderBy("label", "predicted"), 100)
+    return found.select("doc_id", "speed", "label", "predicted")
+
+
 _PRED_COLS = ["doc_id", "predicted", "label", "lat", "lon", "direction", "avg_speed", "max_speed"]
 
 

@@ -14,14 +14,15 @@ from pyspark.sql import types as T
 
 from ..functions.days import day_from_text, ordinal_to_date, valid_day_of_year
 
-# Stored document layout: the id may be a plain string or a {"$oid": ...} object.
+# Layout of dumped documents. The id may be plain text or a {"$oid": ...}
+# object; declared as text, an object arrives as its JSON.
 DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("_id", T.StructType([T.StructField("$oid", T.StringType())])),
-    T.StructField("num", T.IntegerType()),
-    T.StructField("tiempo", T.StringType()),
+    T.StructField("_id", T.StringType()),
+    T.StructField("Num", T.IntegerType()),
+    T.StructField("Tiempo", T.StringType()),
     T.StructField("latitud", T.DoubleType()),
     T.StructField("longitud", T.DoubleType()),
-    T.StructField("wind_speed", T.DoubleType()),
+    T.StructField("wind_Speed", T.DoubleType()),
     T.StructField("wind_dir", T.DoubleType()),
 ])
 
@@ -30,11 +31,19 @@ DOC_COLUMNS = ("doc_id", "satellite", "day", "lat", "lon", "speed", "direction")
 
 def read_document_dump(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Read a document dump (JSON lines by default) with the declared schema
-    and flatten ``_id.$oid`` into ``doc_id``. Accepts any file-based format
-    Spark reads, or a connector name installed on the cluster."""
+    and flatten its ids, plain or wrapped, into ``doc_id``. Accepts any
+    file-based format Spark reads, or a connector name installed on the
+    cluster."""
     raw = spark.read.format(fmt).schema(DOCUMENT_SCHEMA).load(path)
-    return raw.select(F.col("_id").getField("$oid").alias("doc_id"),
-                      "num", "tiempo", "latitud", "longitud", "wind_speed", "wind_dir")
+    wrapped = F.when(F.col("_id").startswith("{"), F.get_json_object("_id", "$['$oid']"))
+    return raw.select(F.coalesce(wrapped, "_id").alias("doc_id"), *[
+        F.col(f.name).alias(f.name.lower()) for f in DOCUMENT_SCHEMA.fields[1:]])
+
+
+def load_document_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Documents of a dump in the common observation vocabulary; documents
+    with missing fields stay, with nulls."""
+    return typed_docs(read_document_dump(spark, path))
 
 
 def conform(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ and the quarantine are two filters over the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.days import ordinal_to_date, valid_day_of_year
@@ -19,6 +19,7 @@ RAW_FIELDS = (("satelite", "satellite"), ("fecha", "day"), ("lat", "lat"),
               ("lon", "lon"), ("vel_viento", "speed"), ("dir_viento", "direction"))
 OBSERVATION_FIELDS = ("satellite", "day", "lat", "lon", "speed", "direction")
 KEY = ("file_name", "line_no")
+HEADER_LINE = "Satelite,Fecha,lat,long,velViento,dirViento"
 
 
 def _parsed_fields():
@@ -38,6 +39,32 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     return compute_once(raw, ["file_name", "line_no", "received_at"], _parsed_fields())
 
 
+def load_wind_folder(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
+    """Observations from a folder of wind CSV files of any size; Spark splits
+    large files over tasks. Header lines are skipped.
+
+    A field that is empty or does not parse is bad; so are all fields of a line
+    without exactly six. ``on_error`` says what becomes of them: 'drop' leaves
+    the line out, 'null' keeps it with nulls, and 'fail' stops the job with the
+    line in the error message, before any write is committed.
+    """
+    if on_error not in ("drop", "null", "fail"):
+        raise ValueError(f"on_error must be 'drop', 'null' or 'fail', not {on_error!r}")
+    lines = spark.read.text(path).where(F.col("value") != HEADER_LINE)
+    fields = F.split("value", ",", -1)
+    fields = F.when(F.size(fields) == len(RAW_FIELDS), fields)
+    raw = compute_once(lines, ["value"], [fields.alias("fields")]).select(
+        "value", *[F.get("fields", F.lit(i)).alias(name) for i, (name, _) in enumerate(RAW_FIELDS)])
+    typed = compute_once(raw, ["value"], _parsed_fields())
+    whole = F.forall(F.array(*[F.col(c).isNotNull() for c in OBSERVATION_FIELDS]), lambda known: known)
+    if on_error == "drop":
+        typed = typed.where(whole)
+    elif on_error == "fail":
+        message = F.concat(F.lit("bad wind line: "), F.col("value"))
+        typed = typed.where(F.when(whole, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return typed.select(*OBSERVATION_FIELDS)
+
+
 def observations(raw: DataFrame) -> DataFrame:
     """Only the six typed observation fields, repeats included."""
     return typed_lines(raw).select(*OBSERVATION_FIELDS)
