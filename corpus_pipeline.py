@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensor_analytics.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
-from sensor_analytics.llm.common import stored
+from sensor_analytics.session import stored
 from sensor_analytics.sources.tables import table_path
 
 

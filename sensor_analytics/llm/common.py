@@ -1,5 +1,5 @@
-"""Helpers shared by the corpus operators: ASCII lower-casing, word patterns,
-row keys and intermediate tables in the cluster's shared folder."""
+"""Helpers shared by the corpus operators: ASCII lower-casing, word patterns and
+row keys."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensor_analytics.session import scratch_path
 
 # What stands between words of ASCII digits, ASCII lower-case letters and
 # everything beyond ASCII.
@@ -46,14 +45,6 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back, so
-    that it is computed once and outlives the executors that made it."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_results(docs: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The input rows with result columns, which replace input columns of the
     same name (letter case aside)."""

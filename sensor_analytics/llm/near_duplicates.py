@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import stored
-from sensor_analytics.llm.components import connected_components
+from sensor_analytics.session import stored
+from sensor_analytics.operators.components import connected_components
 from sensor_analytics.sources.tables import table_path
 
 SHINGLE_WORDS = 3

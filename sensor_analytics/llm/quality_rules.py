@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import stored
+from sensor_analytics.session import stored
 from sensor_analytics.llm.packing import read_byte_bpe
 from sensor_analytics.sources.tables import table_path
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import stored
+from sensor_analytics.session import stored
 from sensor_analytics.sources.tables import table_path
 
 LENGTH = 400

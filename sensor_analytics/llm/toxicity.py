@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import stored, with_results
+from sensor_analytics.llm.common import with_results
+from sensor_analytics.session import stored
 from sensor_analytics.sources.tables import table_path
 
 # Most labelled documents used for training, and stems kept as features.

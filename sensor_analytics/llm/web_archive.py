@@ -27,8 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import stored
-from sensor_analytics.session import scratch_path
+from sensor_analytics.session import scratch_path, stored
 from sensor_analytics.sources.tables import table_path
 
 BLOCK_ENTRIES = 512

@@ -14,8 +14,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm import (components, decontamination, license_scan, line_dedup, near_duplicates, packing,
+from sensor_analytics.llm import (decontamination, license_scan, line_dedup, near_duplicates, packing,
                                   quality_classifier, quality_rules, repeated_bytes, toxicity, web_archive)
+from sensor_analytics.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
