@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import round_half_up_text, with_shortest_texts
+from ..functions.numbers import parse_decimal, round_half_up_text, with_shortest_texts
 from ..sinks import files
 from ..sources import arff as arff_src
 from ..sources import regions as regions_src
@@ -23,7 +23,7 @@ from ..sources import vitals as vitals_src
 from ..sources import wind_docs as docs_src
 from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
-from ..session import output_path, read_or_none
+from ..session import materialize, output_path, read_or_none
 from . import sql as S
 from . import wind as W
 
@@ -323,37 +323,23 @@ VITALS_ARFF_ATTRIBUTES_SQL = _attributes_sql(list(vitals_src.LINE_FIELDS))
 
 def vitals_arff_attributes(spark: SparkSession, data_dir: str, max_nominal: int = 1000) -> DataFrame:
     """Attribute list inferred from the raw vitals columns; also writes the
-    typed readings as an ARFF file with this header."""
-    raw = read_table(spark, data_dir, "vital_rows")
-    attrs = arff_src.infer_attributes(vitals_src.distinct_readings(raw), list(vitals_src.LINE_FIELDS),
-                                      max_nominal)
-    stored = attrs.collect()  # one row per column: 19 rows, domains capped at max_nominal
-    typed = vitals_src.typed_readings(raw)
-    header = []
-    for r in sorted(stored, key=lambda r: r.attr_no):
-        if r.arff_type == "numeric":
-            header.append((r.name, "NUMERIC"))
-        elif r.arff_type == "nominal":
-            header.append((r.name, "{" + ",".join(_arff_quote(v) for v in r.domain) + "}"))
-        else:
-            header.append((r.name, "STRING"))
-    numeric = {r.name for r in stored if r.arff_type == "numeric"}
-    cols = []
-    for name in vitals_src.LINE_FIELDS:
-        if name in numeric and name in vitals_src.MEASURES:
-            cols.append(F.col(name))
-        elif name == "ecg":
-            # each sample as Spark's round-trip double text; the list is one quoted value
-            cols.append(F.array_join(F.transform("ecg", lambda x: x.cast("string")), ", ").alias("ecg"))
-        else:
-            cols.append(F.col(name).cast("string"))
-    body = typed.select(*cols)
-    lines = files.arff_lines(body, "'vitals export'", list(vitals_src.LINE_FIELDS), header)
+    readings as an ARFF file with this header. Nominal and text values are
+    written as delivered, so that each is in its attribute's domain."""
+    readings = vitals_src.distinct_readings(read_table(spark, data_dir, "vital_rows"))
+    attrs = materialize(arff_src.infer_attributes(readings, list(vitals_src.LINE_FIELDS), max_nominal))
+    header, cols = [], []
+    # one row per column: 19 rows, domains of at most max_nominal values
+    for r in sorted(attrs.collect(), key=lambda r: r.attr_no):
+        kind = {"numeric": "NUMERIC", "string": "STRING"}.get(r.arff_type)
+        header.append((r.name, kind or "{" + ",".join(_arff_quote(v) for v in r.domain) + "}"))
+        cols.append((parse_decimal(r.name) if r.arff_type == "numeric" else F.nullif(F.col(r.name), F.lit("")))
+                    .alias(r.name))
+    lines = files.arff_lines(readings.select(*cols), "'vitals export'", list(vitals_src.LINE_FIELDS), header)
     files.write_arff(lines, job_path(spark, data_dir, "vitals_arff"))
     return attrs
 
 
 def _arff_quote(v: str) -> str:
-    if v == "" or any(ch in v for ch in " ,'{}%\"\t"):
+    if v in ("", "?") or any(ch in v for ch in " ,'{}%\"\t\\"):
         return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return v

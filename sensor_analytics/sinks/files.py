@@ -42,7 +42,7 @@ def _text_columns(df: DataFrame, cols: list[str], null_text: str, keep_point: bo
             if quote_strings:
                 text = F.concat(F.lit("'"), text, F.lit("'"))
         elif isinstance(dtype, T.StringType) and quote_strings:
-            text = F.concat(F.lit("'"), F.regexp_replace(col, "'", "\\\\'"), F.lit("'"))
+            text = F.concat(F.lit("'"), F.regexp_replace(col, r"(['\\])", r"\\$1"), F.lit("'"))
         else:
             text = col.cast("string")
         extra.append(text.alias(f"__t_{c}"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from sensor_analytics.plans import exports as X
 from sensor_analytics.plans import wind as W
@@ -82,3 +83,23 @@ def test_bad_and_valid_lines_partition_keys(spark, data_dir):
     raw = W.wind_lines_typed(spark, data_dir).select("file_name", "line_no").distinct()
     assert valid.intersect(bad).count() == 0
     assert valid.union(bad).count() == raw.count()
+
+
+def test_vitals_arff_values_are_in_their_domains(spark, small_dir):
+    X.vitals_arff_attributes(spark, small_dir)
+    lines = [r.value for r in spark.read.text(X.job_path(spark, small_dir, "vitals_arff")).collect()]
+
+    def values(text):
+        return [quoted or plain for quoted, plain in re.findall(r"'((?:[^'\\]|\\.)*)'|([^,]+)", text)]
+
+    types = [line.split(" ", 2)[2] for line in lines if line.startswith("@ATTRIBUTE")]
+    domains = [set(values(t[1:-1])) if t.startswith("{") else t for t in types]
+    rows = [line for line in lines if not line.startswith("@")]
+    assert len(domains) == 19 and any(isinstance(d, set) for d in domains) and rows
+    for row in rows:
+        found = values(row)
+        assert len(found) == 19
+        for value, domain in zip(found, domains):
+            if value == "?" or domain == "STRING":
+                continue
+            assert value in domain if isinstance(domain, set) else float(value) is not None
