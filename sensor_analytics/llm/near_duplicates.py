@@ -152,8 +152,10 @@ def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: ``doc_id``, ``text_hash``, ``fingerprint``
-    (signed 64-bit) and ``component_id``, the smallest doc_id reachable over
-    fingerprints that differ in at most ``max_bits`` bits.
+    (signed 64-bit), ``component_id``, the smallest doc_id reachable over
+    fingerprints that differ in at most ``max_bits`` bits, and ``root``, a
+    fingerprint that tells the group from all others. Component ids do not:
+    ids can be null, or repeated with other texts.
 
     Null, empty and blank texts share fingerprint 0. Repeated rows stay
     repeated. A null doc_id keeps its row; a group of null ids alone has a
@@ -167,8 +169,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     linked = classes.join(roots, classes.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+    return prints.join(linked.join(smallest, "root").select("fingerprint", "component_id", "root"),
+                       "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -176,9 +178,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     columns kept. A repeated row counts as a copy of itself and stays once;
     documents without an id go only where their group has another."""
     groups = group_near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.groupBy("component_id").agg(F.min(F.when(
-        F.col("doc_id").eqNullSafe(F.col("component_id")), F.struct("doc_id", "text_hash"))).alias("kept"))
-    kept = kept.select("kept.*").withColumnsRenamed({"doc_id": "kept_id", "text_hash": "kept_hash"})
+    kept = groups.groupBy("root").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("kept_id"),
+        F.col("text_hash").alias("kept_hash"))).alias("kept")).select("kept.kept_id", "kept.kept_hash")
     found = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id"))
                       & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
     repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1").limit(1).count()

@@ -163,6 +163,13 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept.columns == few.columns and kept.count() == len(set(component.values()))
 
 
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    rows = [(None, prose(20, 50)), (None, prose(21, 50)), (7, prose(22, 50)), (7, prose(23, 50)),
+            (None, prose(24, 50)), (8, prose(24, 50))]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(all_rows(kept), key=str) == sorted(rows[:4] + rows[5:], key=str)
+
+
 def test_tree_search_finds_every_link():
     rng = np.random.default_rng(3)
     values = rng.integers(0, 2 ** 63, 3000).astype(np.uint64)
