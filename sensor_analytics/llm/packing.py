@@ -40,19 +40,22 @@ PIECE = 512
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
+# Strings that a vocabulary takes as one token wherever they stand in a text.
+SPECIAL_TOKENS = {"byte_bpe_50k": {"<|endoftext|>": 50256}}
+
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
                 "sequence_id long, offset long, token_ids binary")
 
 
 @lru_cache(maxsize=4)
 def read_byte_bpe(folder: str, name: str = "byte_bpe_50k"):
-    """A byte-level BPE vocabulary as a fast encoder. Strings of special tokens
-    inside a text are ordinary text."""
+    """A byte-level BPE vocabulary as a fast encoder."""
     import tiktoken
 
     with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens=SPECIAL_TOKENS.get(name, {}))
 
 
 def balance(lengths: np.ndarray, windows: int) -> np.ndarray:
@@ -160,11 +163,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = read_byte_bpe(folder).encode_ordinary
+        encoder = read_byte_bpe(folder)
         packer = _Packer(capacity, TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode(text) if text else []
+                ids = encoder.encode(text, allowed_special="all") if text else []
                 ids.append(END_OF_DOCUMENT)
                 packer.add(None if doc_id is pd.NA else doc_id, np.array(ids, "<u4"))
                 if len(packer.rows) >= 2000:

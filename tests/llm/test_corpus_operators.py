@@ -26,12 +26,14 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(rng.choices("abdeilnorstu", k=rng.randint(2, 8))) for _ in range(words))
 
 
-# Invented texts: copies, near copies, shared passages, blanks and nulls.
+# Invented texts: copies, near copies, shared passages, special tokens, blanks
+# and nulls.
 PASSAGE = prose(1, 80)
 TEXTS = [
     None, "", "  \n\t ", "one", prose(2, 300), prose(2, 300), prose(2, 300) + " end", PASSAGE,
     prose(3, 40) + "\n" + PASSAGE + "\n" + prose(4, 40), "Short line\n" + PASSAGE + "\n\nlast",
     "a b " * 500, "naïve 你好 \U0001f600 " * 40, prose(5, 30_000), "x" * 3000,
+    "a <|endoftext|> b<|endoftext|><|endoftext|>\n\n <|endoftext|>s <|endoftext",
     "Released under the MIT License.\nLicensed under the Apache License, Version 2.0. mit license",
 ]
 
