@@ -31,6 +31,8 @@ from sensor_analytics.session import scratch_path, stored
 from sensor_analytics.sources.tables import table_path
 
 BLOCK_ENTRIES = 512
+# Rows that a lookup gathers before it passes them on.
+FRAME_ROWS = 10_000
 # Payloads of at least this many bytes are stored once and then referred to.
 REVISIT_BYTES = 0
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
@@ -177,37 +179,66 @@ def _range(system: fs.FileSystem, path: str, offset: int, length: int) -> bytes:
 
 
 def find_captures(urls: DataFrame, folder: str, files: list[tuple[str, str, int, int]]) -> DataFrame:
-    """The places of all records of the given URLs (column ``url``)."""
+    """The places of all records of the given URLs (column ``url``).
+
+    The directories name the blocks of each URL, and the blocks are dealt over
+    the tasks, so many captures of one URL are neither read nor held by one.
+    """
     starts = [first for first, *_ in files]
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, root = open_folder(folder)
 
         @lru_cache(maxsize=4)
         def directory(name: str, offset: int, length: int) -> list:
             return json.loads(gzip.decompress(_range(system, f"{root}/{name}", offset, length)))
 
-        @lru_cache(maxsize=4)
-        def block(name: str, offset: int, length: int) -> list:
-            return json.loads(gzip.decompress(_range(system, f"{root}/{name}", offset, length)))
-
-        for batch in batches:
-            found = []
-            for key in batch["url_key"]:
+        def places(keys: pd.Series) -> Iterator[list[tuple]]:
+            for key in keys:
                 # captures of one key may begin in the file or block before
                 for _, name, at, size in files[max(0, bisect_left(starts, key) - 1):bisect_right(starts, key)]:
                     blocks = directory(name, at, size)
                     firsts = _Firsts(blocks)
-                    for _, offset, length in blocks[max(0, bisect_left(firsts, key) - 1):bisect_right(firsts, key)]:
-                        rows = block(name, offset, length)
-                        keys = _Firsts(rows)
-                        found += rows[bisect_left(keys, key):bisect_right(keys, key)]
-            yield pd.DataFrame(found, columns=["url_key", "file", "offset", "length"])
+                    yield [(key, name, offset, length) for _, offset, length in
+                           blocks[max(0, bisect_left(firsts, key) - 1):bisect_right(firsts, key)]]
+
+        for batch in batches:
+            yield from _frames(places(batch["url_key"]), ["url_key", "name", "offset", "length"])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = open_folder(folder)
+
+        @lru_cache(maxsize=1)
+        def block(name: str, offset: int, length: int) -> list:
+            return json.loads(gzip.decompress(_range(system, f"{root}/{name}", offset, length)))
+
+        def captures(batch: pd.DataFrame) -> Iterator[list]:
+            for key, name, offset, length in zip(*(batch[c] for c in ("url_key", "name", "offset", "length"))):
+                rows = block(name, offset, length)
+                keys = _Firsts(rows)
+                yield rows[bisect_left(keys, key):bisect_right(keys, key)]
+
+        for batch in batches:
+            yield from _frames(captures(batch), ["url_key", "file", "offset", "length"])
 
     key = F.pandas_udf(lambda urls: urls.map(url_key), "string")
     keys = urls.select(key(F.coalesce("url", F.lit(""))).alias("url_key")).distinct()
-    return keys.repartitionByRange("url_key").sortWithinPartitions("url_key").mapInPandas(
-        find, "url_key string, file string, offset long, length long")
+    blocks = keys.repartitionByRange("url_key").sortWithinPartitions("url_key").mapInPandas(
+        find_blocks, "url_key string, name string, offset long, length long")
+    return blocks.repartition("name", "offset").sortWithinPartitions("name", "offset").mapInPandas(
+        search, "url_key string, file string, offset long, length long")
+
+
+def _frames(parts: Iterator[list], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of all parts in frames of a bounded size."""
+    rows = []
+    for part in parts:
+        rows += part
+        if len(rows) >= FRAME_ROWS:
+            yield pd.DataFrame(rows, columns=columns)
+            rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns)
 
 
 class _Firsts:

@@ -223,6 +223,19 @@ def test_archive_round_trip(spark):
     assert every[0].refers_to == 1298 and every[1].payload_bytes == 0
 
 
+def test_captures_of_one_url_are_found_by_many_tasks(spark):
+    pages = spark.range(8000).selectExpr("id page_id", "'http://a.example.org/' url", "'' html")
+    folder = f"{spark.sparkContext.getCheckpointDir() or '/tmp'}/archive-{random.random()}"
+    files = web_archive.write_index(web_archive.write_archive(pages, folder), folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = web_archive.find_captures(pages, folder, files).select(F.spark_partition_id().alias("task"), "offset")
+        tasks = Counter(r.task for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks.values()) == 8000 and len(tasks) > 1
+
+
 @pytest.mark.parametrize("common", [repeated_bytes.COMMON, 1])
 def test_repeated_bytes_match_brute_force(docs, common):
     few = docs.where("doc_id != 12 or doc_id is null")
