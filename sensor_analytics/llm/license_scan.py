@@ -41,6 +41,15 @@ NOTICES = (
     ("subject to the terms of the mozilla public license", "mozilla public license", "mpl"),
     ("this is free and unencumbered software released into the public domain",
      "unencumbered software released into the public domain", "unlicense"),
+    # the notices that the GNU licences themselves recommend, and their variants
+    *((f"under the terms of {name}", name, f"gpl-{version}") for version in (2, 3) for name in (
+        f"the gnu general public license version {version}",
+        f"version {version} of the gnu general public license",
+        f"the gnu general public license as published by the free software foundation version {version}",
+        f"the gnu general public license as published by the free software foundation either version {version}")),
+    *((f"under the terms of {name}", name, "lgpl") for name in (
+        "the gnu lesser general public license", "the gnu library general public license",
+        "version 2 1 of the gnu lesser general public license", "version 3 of the gnu lesser general public license")),
 )
 NOTICE_SHARE = 0.8
 RARE_WORDS = 2

@@ -82,6 +82,22 @@ def test_license_names_and_notices(docs):
     assert found[0].labels == [] and found[0].first_word is None and found[0].score == 0
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either "
+     "version 2 of the License, or\n# (at your option) any later version.", "gpl-2"),
+    ("it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either "
+     "version 3 of the License, or\n * (at your option) any later version.", "gpl-3"),
+    ("it under the terms of the GNU General Public License version 2 as\n * published by the Free Software Foundation.",
+     "gpl-2"),
+    ("it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; "
+     "either\n * version 2.1 of the License, or (at your option) any later version.", "lgpl")])
+def test_standard_gnu_notices_are_found(spark, notice, label):
+    text = f"This program is free software; you can redistribute it and/or modify {notice}"
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.labels == sorted({label, *row.base_labels}) and row.score == 1
+    assert row.base_labels == ([] if label == "lgpl" else ["gpl"])
+
+
 def test_toxicity_chain_finds_held_out_abuse(spark):
     # made-up insults that stand for abusive words
     texts = [prose(i, 60) + (" gromble" if i % 4 == 0 else "") + (" snarfy" if i % 8 == 0 else "") for i in range(400)]
