@@ -33,11 +33,13 @@ DOMINANCE = 2
 
 # Letters in Latin-1: A-Z, a-z and everything from U+00C0; all else is a space.
 LETTERS = bytes(c if chr(c).isascii() and chr(c).isalpha() or c >= 0xC0 else 32 for c in range(256)).lower()
-# Bytes of distinct words that a task holds before it passes their counts on.
-HELD_BYTES = 32_000_000
+# Distinct words, and letters read for them, after which a task passes its
+# counts on.
+HELD_WORDS = 100_000
+HELD_LETTERS = 100_000_000
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 2_000_000_011)
-LETTERS_AT_ONCE = 500_000
+LETTERS_AT_ONCE = 50_000
 
 
 def words_of(text: str) -> list[bytes]:
@@ -52,26 +54,25 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[bytes] = Counter()
-        held = 0
+        letters = 0
 
         def taken() -> pd.DataFrame:
-            words = pd.Series([w.decode("latin-1") for w in counts], dtype=object)
-            return pd.DataFrame({"word": words, "n": pd.Series(counts.values(), dtype="int64")})
+            found = [(word.decode("latin-1"), n) for word, n in counts.items() if len(word) >= min_letters]
+            return pd.DataFrame({"word": pd.Series([word for word, _ in found], dtype=object),
+                                 "n": pd.Series([n for _, n in found], dtype="int64")})
 
         for batch in batches:
             for text in batch["text"]:
-                for word, n in Counter(words_of(text)).items():
-                    if len(word) >= min_letters:
-                        if word not in counts:
-                            held += len(word) + 100
-                        counts[word] += n
-                if held > HELD_BYTES:
+                if text:
+                    counts.update(words_of(text))
+                    letters += len(text)
+                if len(counts) > HELD_WORDS or letters > HELD_LETTERS:
                     yield taken()
                     counts.clear()
-                    held = 0
+                    letters = 0
         yield taken()
 
-    return docs.where("text is not null").select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(
+    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
@@ -111,6 +112,31 @@ def rotations(words: list[str], ranks: np.ndarray) -> pd.DataFrame:
                          "edit": np.r_[np.zeros(len(cut_word), np.int64), 1 + twin]})
 
 
+def scan_groups(a: np.ndarray, b: np.ndarray, rank: np.ndarray, edit: np.ndarray) -> pd.DataFrame:
+    """The neighbours that each word has in its group of equal rotations: how
+    many, and the smallest rank. Words without a letter are all at one edit from
+    each other, and from the whole word unless an equal letter counts already."""
+    starts = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])])
+    sizes = np.diff(np.r_[starts, len(a)])
+    shared = np.repeat(sizes > 1, sizes)
+    rank, edit, sizes = rank[shared], edit[shared], sizes[sizes > 1]
+    if not len(sizes):
+        return pd.DataFrame({"rank": rank, "n": rank, "best": rank})
+    starts, group = np.r_[0, np.cumsum(sizes)[:-1]], np.repeat(np.arange(len(sizes)), sizes)
+    none = np.iinfo(np.int64).max
+
+    def smallest(of: np.ndarray) -> np.ndarray:
+        return np.minimum.reduceat(np.where(of, rank, none), starts)[group]
+
+    gap, single, whole = edit > 0, edit == 1, smallest(edit == 0)
+    first = smallest(gap)
+    other = np.where(rank == first, smallest(gap & (rank != first)), first)
+    best = np.where(gap, np.minimum(other, np.where(single, whole, none)), smallest(single))
+    n = np.where(gap, np.add.reduceat(gap, starts, dtype=np.int64)[group] - 1 + (single & (whole < none)),
+                 np.add.reduceat(single, starts, dtype=np.int64)[group])
+    return pd.DataFrame({"rank": rank, "n": n, "best": best})[n > 0]
+
+
 def nearest_words(ranked: DataFrame) -> DataFrame:
     """For every word with a neighbour at one edit: ``rank``, ``n_near`` and
     ``best``, the smallest rank among its neighbours."""
@@ -121,17 +147,21 @@ def nearest_words(ranked: DataFrame) -> DataFrame:
             for _, part in batch.groupby(block):
                 yield rotations(part["word"].tolist(), part["rank"].to_numpy())
 
-    sorted_rotations = ranked.select("word", "rank").mapInPandas(rotate, "a long, b long, rank long, edit int")
-    groups = sorted_rotations.groupBy("a", "b").agg(F.collect_list(F.struct("rank", "edit")).alias("members")).where(
-        F.size("members") > 1)
-
-    def near(member):
-        return F.filter("members", lambda other: (other["rank"] != member["rank"]) & (
-            (other["edit"] * member["edit"] > 0) | (other["edit"] + member["edit"] == 1)))
-
-    found = groups.select(F.explode(F.transform("members", lambda m: F.struct(
-        m["rank"].alias("rank"), F.size(near(m)).alias("n"), F.array_min(near(m))["rank"].alias("best")))).alias("f"))
-    return found.where("f.n > 0").groupBy("f.rank").agg(F.sum("f.n").alias("n_near"), F.min("f.best").alias("best"))
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros((4, 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([held, batch.to_numpy(np.int64).T], axis=1)
+            # the last group may go on in the next batch
+            last = int(np.argmax((rows[0] == rows[0, -1]) & (rows[1] == rows[1, -1]))) if rows.size else 0
+            held = rows[:, last:]
+            if last:
+                yield scan_groups(*rows[:, :last])
+        if held.size:
+            yield scan_groups(*held)
+
+    rotated = ranked.select("word", "rank").mapInPandas(rotate, "a long, b long, rank long, edit long")
+    found = rotated.repartition("a", "b").sortWithinPartitions("a", "b").mapInPandas(scan, "rank long, n long, best long")
+    return found.groupBy("rank").agg(F.sum("n").alias("n_near"), F.min("best").alias("best"))
 
 
 def follow(links: DataFrame) -> DataFrame:
