@@ -219,6 +219,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, common: int = C
 
 
 def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what remains of every stored document, with a checksum."""
+    """What remains of every stored document: counts, checksum and text. A
+    character that was cut in two shows as a replacement character."""
     found = remove_repeated_bytes(spark.read.parquet(table_path(data_dir, "documents")))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
