@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,6 +44,9 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # Strings that a vocabulary takes as one token wherever they stand in a text.
 SPECIAL_TOKENS = {"byte_bpe_50k": {"<|endoftext|>": 50256}}
 
+# The fast encoder fails on about a million blanks in a row.
+MAX_BLANKS = 100_000
+
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
                 "sequence_id long, offset long, token_ids binary")
 
@@ -58,6 +62,27 @@ def read_byte_bpe(folder: str, name: str = "byte_bpe_50k"):
                              special_tokens=SPECIAL_TOKENS.get(name, {}))
 
 
+def has_long_blank(text: str) -> bool:
+    return len(text) > MAX_BLANKS and any(m.end() - m.start() > MAX_BLANKS for m in re.finditer(r"\s+", text))
+
+
+@lru_cache(maxsize=2)
+def read_full_tokenizer(folder: str, name: str):
+    """The same vocabulary for any text, several times slower."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, f"{name}.json"))
+
+
+def token_ids(text: str | None, folder: str, name: str = "byte_bpe_50k") -> list[int]:
+    """The token ids of a text; none for null and empty ones."""
+    if not text:
+        return []
+    if has_long_blank(text):
+        return read_full_tokenizer(folder, name).encode(text, add_special_tokens=False).ids
+    return read_byte_bpe(folder, name).encode(text, allowed_special="all")
+
+
 def balance(lengths: np.ndarray, windows: int) -> np.ndarray:
     """The window of each piece, by multiway differencing.
 
@@ -163,12 +188,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = read_byte_bpe(folder)
         packer = _Packer(capacity, TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encoder.encode(text, allowed_special="all") if text else []
-                ids.append(END_OF_DOCUMENT)
+                ids = [*token_ids(text, folder), END_OF_DOCUMENT]
                 packer.add(None if doc_id is pd.NA else doc_id, np.array(ids, "<u4"))
                 if len(packer.rows) >= 2000:
                     yield packer.taken()

@@ -9,6 +9,7 @@ The typical range of each measure is found per language over the corpus.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensor_analytics.session import stored
-from sensor_analytics.llm.packing import read_byte_bpe
+from sensor_analytics.llm.packing import MAX_BLANKS, has_long_blank, read_byte_bpe
 from sensor_analytics.sources.tables import table_path
 
 VOCABULARY = "byte_bpe_multi_50k"
@@ -76,10 +77,17 @@ def repeated_line_count(data: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def vocabulary_ids(text: str, encoder) -> np.ndarray:
+    """Token ids of a text. One with very long blanks is taken in parts, which
+    may change a token at each cut and no measure noticeably."""
+    parts = re.findall(f"(?s).{{1,{MAX_BLANKS}}}", text) if has_long_blank(text) else [text]
+    return np.array([i for part in parts for i in encoder.encode_ordinary(part)], np.int64)
+
+
 def measure_text(text: str | None, encoder, partial: np.ndarray) -> tuple:
     data = text.encode() if text else b""
     words = data.split()
-    ids = np.array(encoder.encode_ordinary(text), np.int64) if text else np.zeros(0, np.int64)
+    ids = vocabulary_ids(text or "", encoder)
     if len(ids):
         shares = np.unique(ids, return_counts=True)[1] / len(ids)
         measures = (len(text) / len(ids), float(partial[ids].mean()),
