@@ -45,6 +45,14 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A name for a helper column that no input column has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_results(docs: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The input rows with result columns, which replace input columns of the
     same name (letter case aside)."""

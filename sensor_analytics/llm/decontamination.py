@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import let, letter_words, row_key, with_results
+from sensor_analytics.llm.common import let, letter_words, row_key, unused_name, with_results
 from sensor_analytics.sources.tables import table_path
 
 WINDOW_WORDS = 13
@@ -98,10 +98,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         *[_seeds(_marks(w, n, F.size(w) - n), n) for n in shorter]))).alias("seed"))
     hits = hits.select("key", "seed.*").join(seeds, ["length", "hash"]).groupBy("key").agg(
         F.collect_set(F.struct("at", "length", "lead", "context", "items")).alias("hits"))
-    found = docs.withColumn("_row_key", row_key()).join(
-        hits.withColumnRenamed("key", "_row_key").withColumnRenamed("hits", "_hits"), "_row_key", "left")
+    key, own_hits, spans_found = (unused_name(docs, name) for name in ("_row_key", "_hits", "_found"))
+    found = docs.withColumn(key, row_key()).join(
+        hits.select(F.col("key").alias(key), F.col("hits").alias(own_hits)), key, "left")
     result = let(letter_words("text"), lambda words: let(
-        F.filter(F.transform(F.coalesce("_hits", F.array()), lambda hit: _extended(words, hit)),
+        F.filter(F.transform(F.coalesce(own_hits, F.array()), lambda hit: _extended(words, hit)),
                  lambda s: s["whole"]),
         lambda spans: F.struct(
             F.size(words).cast("long").alias("n_words"),
@@ -109,11 +110,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
                 spans, lambda s: F.sequence(s["start"], s["stop"] - 1))))).cast("long").alias("n_hit"),
             F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform(
                 spans, lambda s: s["items"].cast("array<string>")))))).alias("item_ids"))))
-    found = found.withColumn("_found", result)
-    n_words, n_hit = F.col("_found.n_words"), F.col("_found.n_hit")
+    found = found.withColumn(spans_found, result)
+    n_words, n_hit = F.col(spans_found)["n_words"], F.col(spans_found)["n_hit"]
     return with_results(found, {
-        "n_words": n_words, "n_hit": n_hit, "item_ids": F.col("_found.item_ids"),
-        "contaminated": (n_hit > 0) & (20 * n_hit >= n_words)}).drop("_row_key", "_hits", "_found")
+        "n_words": n_words, "n_hit": n_hit, "item_ids": F.col(spans_found)["item_ids"],
+        "contaminated": (n_hit > 0) & (20 * n_hit >= n_words)}).drop(key, own_hits, spans_found)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import let, letter_words, with_results
+from sensor_analytics.llm.common import let, letter_words, unused_name, with_results
 from sensor_analytics.sources.tables import table_path
 
 # Names of licences: every place where these words follow each other counts.
@@ -124,8 +124,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 _matches(words, h, template, key, share, found)
                 for (template, key, _, share), found in zip(TEMPLATES, places)])).alias("matches")))
 
-    found = docs.withColumn("_found", let(letter_words("text"), scan))
-    matches = F.col("_found.matches")
+    name = unused_name(docs, "_found")
+    found = docs.withColumn(name, let(letter_words("text"), scan))
+    matches = F.col(name)["matches"]
     names = F.flatten(F.slice(matches, 1, len(NAMES)))
 
     def labels(count: int) -> Column:
@@ -134,13 +135,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             F.array().cast("array<string>"))
 
     return with_results(found, {
-        "n_words": F.col("_found.n_words"),
+        "n_words": F.col(name)["n_words"],
         "n_base": F.coalesce(F.size(names), F.lit(0)).cast("long"),
         "first_word": F.array_min(F.transform(names, lambda m: m["start"])).cast("long"),
         "last_word": F.array_max(F.transform(names, lambda m: m["start"])).cast("long"),
         "base_labels": labels(len(NAMES)), "labels": labels(len(TEMPLATES)),
         "score": F.coalesce(F.array_max(F.transform(F.flatten(matches), lambda m: m["share"])), F.lit(0.0)),
-    }).drop("_found")
+    }).drop(name)
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

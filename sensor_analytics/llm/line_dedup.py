@@ -1,12 +1,13 @@
 """Delete passages of whole lines that an earlier document already has.
 
 From every line that has words, a window of consecutive lines runs until it
-holds a minimum number of words, ahead and likewise back. The smallest line
-hash of a window is its fingerprint: every shared passage of that many words
-contains a whole window, hence a shared fingerprint. Windows are joined with
-the first position of their fingerprint and extended both ways by comparing the
-lines on either side of it; windows that overlap join up to the full repeated
-run, its first and last lines included.
+holds a minimum number of words, ahead and likewise back. Every shared passage
+of that many words is made up of such windows. A window is known by its smallest
+line hash and by hashes of the lines on either side of that line, which together
+identify it completely, so a line that thousands of documents share joins only
+the windows that are really equal. Each window is joined with its first
+occurrence; repeated windows that overlap unite to the full repeated run, its
+first and last lines included.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import BETWEEN_SPACED_WORDS, let, row_key, split_words, with_results
+from sensor_analytics.llm.common import BETWEEN_SPACED_WORDS, let, row_key, split_words, unused_name, with_results
 from sensor_analytics.sources.tables import table_path
 
 MIN_WORDS = 50
@@ -67,16 +68,16 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     start = F.when(F.col("key") == F.col("first.key"), F.greatest("line_no", F.col("first.last_line") + 1)).otherwise(
         F.col("line_no"))
     later = later.select("key", start.alias("line_no"), "last_line").where("line_no <= last_line")
-    runs = later.groupBy("key").agg(F.collect_set(F.struct("line_no", "last_line")).alias("_runs"))
-    joined = docs.withColumn("_row_key", row_key()).join(
-        runs.withColumnRenamed("key", "_row_key"), "_row_key", "left")
-    removed = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["line_no"], r["last_line"]))))
+    runs = later.groupBy("key").agg(F.collect_set(F.struct("line_no", "last_line")).alias("runs"))
+    key, found = unused_name(docs, "_row_key"), unused_name(docs, "_runs")
+    joined = docs.withColumn(key, row_key()).join(runs.select(F.col("key").alias(key), F.col("runs").alias(found)), key, "left")
+    removed = F.array_distinct(F.flatten(F.transform(found, lambda r: F.sequence(r["line_no"], r["last_line"]))))
     kept = let(F.split("text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda i: F.get(lines, i)), "\n"))
     return with_results(joined, {
-        "text": F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept),
+        "text": F.when(F.col(found).isNull(), F.col("text")).otherwise(kept),
         "n_removed_lines": F.coalesce(F.size(removed), F.lit(0)).cast("long"),
-    }).drop("_row_key", "_runs")
+    }).drop(key, found)
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

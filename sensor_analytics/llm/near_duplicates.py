@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensor_analytics.llm.common import unused_name
 from sensor_analytics.session import stored
 from sensor_analytics.operators.components import connected_components
 from sensor_analytics.sources.tables import table_path
@@ -178,11 +179,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     columns kept. A repeated row counts as a copy of itself and stays once;
     documents without an id go only where their group has another."""
     groups = group_near_duplicates(docs, shingle_words, max_bits)
+    kept_id, kept_hash = unused_name(docs, "kept_id"), unused_name(docs, "kept_hash")
     kept = groups.groupBy("root").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("kept_id"),
-        F.col("text_hash").alias("kept_hash"))).alias("kept")).select("kept.kept_id", "kept.kept_hash")
-    found = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("kept_id"))
-                      & (F.xxhash64("text") == F.col("kept_hash")), "left_semi")
+        F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias(kept_id),
+        F.col("text_hash").alias(kept_hash))).alias("kept")).select(f"kept.{kept_id}", f"kept.{kept_hash}")
+    found = docs.join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col(kept_id))
+                      & (F.xxhash64("text") == F.col(kept_hash)), "left_semi")
     repeated = groups.groupBy("doc_id", "text_hash").count().where("count > 1").limit(1).count()
     return found.dropDuplicates(["doc_id", "text"]) if repeated else found
 

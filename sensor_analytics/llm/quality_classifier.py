@@ -119,7 +119,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     measure = F.pandas_udf(lambda texts: pd.Series(list(text_statistics(texts))), "array<double>")
     # the sample has a fixed bound, so it can go to all executors
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", measure("text").alias("x")).toPandas().sort_values("doc_id")
+        "doc_id", "quality", "text").dropDuplicates(["doc_id"])
+    sample = sample.select("doc_id", "quality", measure("text").alias("x")).toPandas().sort_values("doc_id")
     if sample.empty:
         return BoostedTrees(0.0, np.zeros((0, 1), np.int64), np.zeros((0, 1)), np.zeros((0, 2)))
     return grow_trees(np.stack(sample["x"].map(np.asarray)), sample["quality"].to_numpy())

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensor_analytics.llm.common import with_results
+from sensor_analytics.llm.common import unused_name, with_results
 from sensor_analytics.session import stored
 from sensor_analytics.sources.tables import table_path
 
@@ -137,8 +137,9 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """
     schema = ", ".join(f"`{c}` double" for c in chain.categories)
     score = F.pandas_udf(lambda texts: pd.DataFrame(chain.score(texts), columns=chain.categories), schema)
-    scored = docs.withColumn("_scores", score(F.coalesce("text", F.lit(""))))
-    return with_results(scored, {c: F.col("_scores")[c] for c in chain.categories}).drop("_scores")
+    name = unused_name(docs, "_scores")
+    scored = docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
+    return with_results(scored, {c: F.col(name)[c] for c in chain.categories}).drop(name)
 
 
 def toxic_categories(labels: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def docs(spark):
     rows = [(i, t, "en" if i % 2 else None, None, None) for i, t in enumerate(TEXTS)]
     # a repeated row, and rows without an id; columns that clash with results
     rows += [rows[4], (None, PASSAGE, None, None, None), (None, None, None, None, None)]
-    return spark.createDataFrame(rows, SCHEMA).withColumn("n_words", F.lit("clash")).withColumn("Score", F.lit(1))
+    clashes = ("n_words", "Score", "_row_key", "_runs", "_hits", "_found", "_scores", "kept_id", "kept_hash")
+    return spark.createDataFrame(rows, SCHEMA).select("*", *[F.lit("clash").alias(name) for name in clashes])
 
 
 def all_rows(df):
@@ -67,6 +68,22 @@ def test_packing_holds_every_token_once(docs):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 2048
 
 
+# Long runs of blanks, which the fast encoder cannot take in one go.
+BLANKS = "a" + " " * 1_200_000 + "b" + "\n" * 1_100_000 + "\t\t c"
+
+
+def test_very_long_blanks_get_the_same_tokens(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(1, BLANKS, "en")], "doc_id long, text string, lang string")
+    pieces = packing.pack_documents(docs).toPandas().sort_values("start")["token_ids"]
+    ids = np.concatenate([np.frombuffer(b, "<u4") for b in pieces]).tolist()
+    assert ids == tokenizer.encode(BLANKS, add_special_tokens=False).ids + [1]
+    row = quality_rules.apply_quality_rules(docs).first()
+    assert (row.n_words, row.word_chars, row.base_failed) == (3, 3, True)
+
+
 def test_balancing_gives_near_equal_windows():
     lengths = np.random.default_rng(0).integers(1, 300, 400)
     sums = np.bincount(packing.balance(lengths, 20), lengths)
@@ -98,6 +115,13 @@ def test_standard_gnu_notices_are_found(spark, notice, label):
     assert row.base_labels == ([] if label == "lgpl" else ["gpl"])
 
 
+def test_scores_leave_other_columns_alone(docs):
+    chain = toxicity.ToxicityChain(["toxic"], {"gromble ": 0}, [np.array([2.0, -2.0])])
+    for found in (toxicity.score_toxicity(docs, chain), license_scan.scan_licenses(docs),
+                  line_dedup.drop_repeated_lines(docs)):
+        assert {r["_found"] for r in found.collect()} == {r["_scores"] for r in found.collect()} == {"clash"}
+
+
 def test_toxicity_chain_finds_held_out_abuse(spark):
     # made-up insults that stand for abusive words
     texts = [prose(i, 60) + (" gromble" if i % 4 == 0 else "") + (" snarfy" if i % 8 == 0 else "") for i in range(400)]
@@ -165,6 +189,15 @@ def test_quality_trees_learn_junk(spark):
     assert all(0 <= r.score <= 1 for r in scores)
 
 
+def test_one_repeated_id_does_not_grow_the_training_sample(spark, monkeypatch):
+    docs = spark.range(3000).select((F.col("id") % 3).alias("doc_id"), F.lit("a b").alias("text"))
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1), (3, 0)], "doc_id long, quality int")
+    sizes = []
+    monkeypatch.setattr(quality_classifier, "grow_trees", lambda x, y: sizes.append(len(y)))
+    quality_classifier.train_quality(docs, labels)
+    assert sizes and sizes[0] <= 3
+
+
 def test_near_duplicates_match_brute_force(docs):
     def slow(text):
         words = (text or "").encode().lower().split()
@@ -207,6 +240,15 @@ def test_tree_search_finds_every_link():
     assert all(np.bitwise_count(np.uint64(a ^ b)) <= 6 for a, b in links.tolist())
 
 
+def test_shards_keep_pairs_on_their_borders(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHARD_SIZE", 64)
+    values = np.unique(np.random.default_rng(8).integers(-2 ** 62, 2 ** 62, 1500))
+    near = values[:700] ^ 3
+    rows = spark.createDataFrame([(int(v),) for v in np.unique(np.r_[values, near])], "fingerprint long")
+    roots = dict(all_rows(components.connected_components(near_duplicates.near_links(rows))))
+    assert all(roots.get(int(a), a) == roots.get(int(b), b) for a, b in zip(values, near))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7)]
     found = dict(all_rows(components.connected_components(spark.createDataFrame(links, "a long, b long"))))
@@ -219,7 +261,12 @@ def test_quality_rules_count_exactly(docs):
         words = (text or "").encode().split()
         windows = Counter(tuple(words[k:k + 8]) for k in range(len(words) - 7))
         repeated = {k + j for k in range(len(words) - 7) if windows[tuple(words[k:k + 8])] > 1 for j in range(8)}
+        lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        symbols, letters_in_words = re.findall(r"[#*$%&|<>]", text or ""), re.sub(r"[\x20\x09-\x0D]", "", text or "")
         assert (found[i].n_words, found[i].n_repeat_words) == (len(words), len(repeated))
+        assert (found[i].word_chars, found[i].n_symbols, found[i].n_dup_lines) == (
+            len(letters_in_words), len(symbols), len(lines) - len(set(lines)))
+        assert found[i].base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
     assert found[4].kept and not found[10].kept and not found[0].kept
 
 
@@ -265,9 +312,10 @@ def test_repeated_bytes_match_brute_force(docs, common):
             if starts[text[i:i + 400]] > 1:
                 gone[i:i + 400] = True
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-        expected.append((str(row.doc_id), len(text), int(gone.sum()), hashlib.sha256(kept).hexdigest()))
+        spans = int((np.diff(np.r_[False, gone].astype(int)) == 1).sum())
+        expected.append((str(row.doc_id), len(text), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
     found = repeated_bytes.remove_repeated_bytes(few, common=common).select(
-        F.coalesce(F.col("doc_id").cast("string"), F.lit("None")), "n_bytes", "n_removed", F.sha2("kept", 256))
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("None")), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256))
     assert sorted(all_rows(found)) == sorted(expected)
 
 
