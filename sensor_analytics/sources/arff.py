@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from ..functions.numbers import parse_decimal, strip
 from ..operators.positions import rank_within
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, materialize
 
 # A value with the comma before it. Commas inside single quotes belong to the
 # value, and a backslash escapes the next character. No part is tried twice,
@@ -148,13 +148,18 @@ def infer_attributes(df: DataFrame, columns: list[str], max_nominal: int = 1000)
     """
     from ..functions.numbers import is_decimal_text
 
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("attr_no"), F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
-        for i, c in enumerate(columns)])).alias("p")).select("p.*")
-    present = pairs.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
+    def values_of(numbered: list[tuple[int, str]]) -> DataFrame:
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("attr_no"), F.lit(c).alias("name"), F.col(c).cast("string").alias("value"))
+            for i, c in numbered])).alias("p")).select("p.*")
+        return pairs.where(F.col("value").isNotNull() & (F.col("value") != ""))
+
+    # long texts are told apart by a digest, longer than any text taken as it is
+    text = F.when(F.length("value") < 64, F.col("value")).otherwise(F.concat(F.lit("#"), F.sha2("value", 256)))
+    present = values_of([(i + 1, c) for i, c in enumerate(columns)]).select(
+        "attr_no", "name", is_decimal_text("value").alias("is_number"), text.alias("value")).distinct()
     stats = present.groupBy("attr_no", "name").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.bool_and(is_decimal_text("value")).alias("all_numeric"))
+        F.count(F.lit(1)).alias("n_values"), F.bool_and("is_number").alias("all_numeric"))
     names = df.sparkSession.createDataFrame(
         [(i + 1, c) for i, c in enumerate(columns)], "attr_no int, name string")
     stats = names.join(stats, ["attr_no", "name"], "left").select(
@@ -164,8 +169,12 @@ def infer_attributes(df: DataFrame, columns: list[str], max_nominal: int = 1000)
             .when(F.col("n_values") <= max_nominal, F.lit("nominal"))
             .otherwise(F.lit("string")))
     stats = stats.withColumn("arff_type", kind)
-    nominal = stats.where(F.col("arff_type") == "nominal").select("attr_no")
-    domains = (present.join(F.broadcast(nominal), "attr_no", "left_semi")
-               .groupBy("attr_no").agg(F.array_sort(F.collect_list("value")).alias("domain")))
+    stats = materialize(stats)
+    nominal = [(r["attr_no"], r["name"]) for r in stats.where(F.col("arff_type") == "nominal").collect()]
+    if nominal:
+        domains = values_of(nominal).distinct().groupBy("attr_no").agg(
+            F.array_sort(F.collect_list("value")).alias("domain"))
+    else:
+        domains = df.sparkSession.createDataFrame([], "attr_no int, domain array<string>")
     return (stats.join(domains, "attr_no", "left")
             .select(F.col("attr_no").cast("int"), "name", "arff_type", "n_values", "domain"))

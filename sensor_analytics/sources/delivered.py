@@ -6,10 +6,8 @@ into the row layout the jobs read: one row per physical line with its file
 name and 1-based line number (0-based line index for configurations), and,
 for wind passes, the file's arrival time.
 
-A file is read whole by one task (``wholetext``) so line numbers are exact;
-a delivered file is one satellite pass, one export or one configuration,
-so its size is bounded while the number of files, and so the parallelism,
-grows with the data.
+Files may have any size: large ones are read in blocks by many tasks, and line
+numbers are exact all the same.
 """
 
 from __future__ import annotations
@@ -17,25 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .numbered import numbered_lines
 from .vitals import LINE_FIELDS as VITALS_FIELDS
 
 WIND_FIELDS = ("satelite", "fecha", "lat", "lon", "vel_viento", "dir_viento")
 
 
 def file_lines(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
-    """One row per line of every file under ``path``: file_name, line_no
-    (1-based), received_at (the file's modification time) and line. A final
-    line break does not add an empty line."""
-    reader = spark.read
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    files = reader.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.regexp_replace("value", r"\r?\n$", "").alias("text"))
-    return files.select("file_name", "received_at",
-                        F.posexplode(F.split("text", r"\r?\n", -1)).alias("pos", "line")) \
-        .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "received_at", "line")
+    """The numbered lines of every file under ``path``, in the stored tables'
+    types."""
+    return numbered_lines(spark, path, pattern).withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def read_wind_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:

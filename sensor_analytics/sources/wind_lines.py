@@ -8,11 +8,12 @@ and the quarantine are two filters over the same plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.days import ordinal_to_date, valid_day_of_year
 from ..functions.numbers import compute_once, parse_decimal, parse_whole, strip
+from .numbered import numbered_lines
 
 # Raw text columns of a wind line, in file order, with their typed names.
 RAW_FIELDS = (("satelite", "satellite"), ("fecha", "day"), ("lat", "lat"),
@@ -39,6 +40,38 @@ def typed_lines(raw: DataFrame) -> DataFrame:
     return compute_once(raw, ["file_name", "line_no", "received_at"], _parsed_fields())
 
 
+def _split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """Lines of text (``value``) with their six typed fields; all are null in a
+    line without exactly six. Header lines are left out."""
+    fields = F.split("value", ",", -1)
+    fields = F.when(F.size(fields) == len(RAW_FIELDS), fields)
+    raw = compute_once(lines.where(F.col("value") != HEADER_LINE), keep, [fields.alias("fields")]).select(
+        *keep, *[F.get("fields", F.lit(i)).alias(name) for i, (name, _) in enumerate(RAW_FIELDS)])
+    return compute_once(raw, keep, _parsed_fields())
+
+
+def _all_known() -> Column:
+    return F.forall(F.array(*[F.col(c).isNotNull() for c in OBSERVATION_FIELDS]), lambda known: known)
+
+
+def load_numbered_wind_file(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """Observations of a wind CSV file of any size with their line numbers, so
+    that every value can be traced to its place in the file.
+
+    Lines are typed once and written to the table ``store``, which replaces what
+    is there. Fields that do not parse are null; lines with such a field are
+    the table's partition ``bad=true``, a quarantine that also holds their text.
+    Header lines count in the numbering but give no row.
+    """
+    typed = _split_lines(numbered_lines(spark, path).withColumnRenamed("line", "value"), ["line_no", "value"])
+    bad = ~_all_known()
+    (typed.select("line_no", *OBSERVATION_FIELDS, F.when(bad, F.col("value")).alias("text"), bad.alias("bad"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bad").parquet(store))
+    return spark.read.schema(
+        "line_no long, satellite int, day int, lat double, lon double, speed double, direction double, text string, "
+        "bad boolean").parquet(store).select("line_no", *OBSERVATION_FIELDS)
+
+
 def load_wind_folder(spark: SparkSession, path: str, on_error: str = "drop") -> DataFrame:
     """Observations from a folder of wind CSV files of any size; Spark splits
     large files over tasks. Header lines are skipped.
@@ -50,13 +83,7 @@ def load_wind_folder(spark: SparkSession, path: str, on_error: str = "drop") ->
     """
     if on_error not in ("drop", "null", "fail"):
         raise ValueError(f"on_error must be 'drop', 'null' or 'fail', not {on_error!r}")
-    lines = spark.read.text(path).where(F.col("value") != HEADER_LINE)
-    fields = F.split("value", ",", -1)
-    fields = F.when(F.size(fields) == len(RAW_FIELDS), fields)
-    raw = compute_once(lines, ["value"], [fields.alias("fields")]).select(
-        "value", *[F.get("fields", F.lit(i)).alias(name) for i, (name, _) in enumerate(RAW_FIELDS)])
-    typed = compute_once(raw, ["value"], _parsed_fields())
-    whole = F.forall(F.array(*[F.col(c).isNotNull() for c in OBSERVATION_FIELDS]), lambda known: known)
+    typed, whole = _split_lines(spark.read.text(path), ["value"]), _all_known()
     if on_error == "drop":
         typed = typed.where(whole)
     elif on_error == "fail":
