@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import shortest_decimal
 from ..session import materialize
+from .pruning import pruned_classes
 
 
 @dataclass
@@ -149,51 +150,36 @@ def random_forest_relation(wide: DataFrame, attrs: list, seed: int = 42, num_tre
     return model.transform(df).select("file_name", F.col("row_no").cast("int"), "label", "predicted")
 
 
-def _held_out_accuracy(model, df: DataFrame) -> float:
-    row = model.transform(df).agg(F.avg((F.col("prediction") == F.col("_label_idx")).cast("double"))).first()
-    return row[0] if row and row[0] is not None else 0.0
-
-
-def entropy_tree_cv(wide: DataFrame, attrs: list, folds: int = 3, seed: int = 42,
-                    min_leaf: int = 2, depths=(0, 2, 4, 8)) -> DataFrame:
+def entropy_tree_cv(wide: DataFrame, attrs: list, folds: int = 3, seed: int = 42, min_leaf: int = 2,
+                    max_depth: int = 10, confidence: float = 0.25) -> DataFrame:
     """k-fold cross-validated entropy tree on a relation whose last
     attribute is the class: each row is predicted once, by the model not
     trained on its fold. Returns (actual, predicted) counts.
 
-    Trees are pruned by reduced-error depth selection: inside each training
-    fold a third of the rows is held out, the depth (0 is a single leaf
-    predicting the majority class) with the best held-out accuracy is kept,
-    ties to the shallower tree, and the tree is refitted on the whole fold.
+    Trees grow to ``max_depth`` with at least ``min_leaf`` rows per leaf and
+    are then pruned by pessimistic error (see :mod:`.pruning`).
     """
     df, stages = _prepare_relation(wide, attrs)
-    df = df.withColumn("_fold", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed)), F.lit(folds)))
-    df = df.withColumn("_inner", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed + 1)), F.lit(3)))
-    df = materialize(df)
+    df = materialize(df.withColumn("_fold", F.pmod(F.xxhash64("file_name", "row_no", F.lit(seed)), F.lit(folds))))
     if df.isEmpty():
         return df.select(F.col("label").alias("actual"), F.col("label").alias("predicted"), F.lit(0).cast("long").alias("n"))
     bins = _bins(df)
     label_indexer = StringIndexer(inputCol="label", outputCol="_label_idx",
                                   stringOrderType="frequencyDesc").fit(df)
-
-    def pipeline(depth):
-        tree = DecisionTreeClassifier(labelCol="_label_idx", featuresCol="_raw_features",
-                                      impurity="entropy", minInstancesPerNode=min_leaf,
-                                      maxDepth=depth, maxBins=bins, seed=seed)
-        back = IndexToString(inputCol="prediction", outputCol="predicted", labels=label_indexer.labels)
-        return Pipeline(stages=[label_indexer, *stages, tree, back])
-
     outs = None
     for k in range(folds):
-        train = df.where(F.col("_fold") != k)
-        inner_train, inner_val = train.where(F.col("_inner") != 0), train.where(F.col("_inner") == 0)
-        best_depth, best_acc = depths[0], -1.0
-        for depth in depths:
-            acc = _held_out_accuracy(pipeline(depth).fit(repeat_rows(inner_train, bins)), inner_val)
-            if acc > best_acc + 1e-12:
-                best_depth, best_acc = depth, acc
-        model = pipeline(best_depth).fit(repeat_rows(train, bins))
-        scored = model.transform(df.where(F.col("_fold") == k)).select(F.col("label").alias("actual"),
-                                                                        "predicted")
+        train = repeat_rows(df.where(F.col("_fold") != k), bins)
+        copies = train.agg(F.max("_copy")).first()[0] if "_copy" in train.columns else 1
+        tree = DecisionTreeClassifier(labelCol="_label_idx", featuresCol="_raw_features", impurity="entropy",
+                                      minInstancesPerNode=min_leaf * (copies or 1), maxDepth=max_depth, maxBins=bins,
+                                      seed=seed, leafCol="_leaf")
+        if train.isEmpty():  # all rows are in one fold
+            continue
+        model = Pipeline(stages=[label_indexer, *stages, tree]).fit(train)
+        classes = pruned_classes(df.sparkSession, model.stages[-1], confidence, copies)
+        names = F.lit([label_indexer.labels[c] for c in classes])
+        scored = model.transform(df.where(F.col("_fold") == k)).select(
+            F.col("label").alias("actual"), F.get(names, F.col("_leaf").cast("int")).alias("predicted"))
         outs = scored if outs is None else outs.unionByName(scored)
     return outs.groupBy("actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
 
