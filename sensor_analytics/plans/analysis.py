@@ -98,8 +98,7 @@ def vitals_kmeans_mixed(spark: SparkSession, data_dir: str, k: int = 5, seed: in
 def vitals_clustering(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Cluster report: size, share and centre of each of k clusters. Also
     infers the ARFF attribute list and writes the report as a table."""
-    raw = read_table(spark, data_dir, "vital_rows")
-    attrs = arff_src.infer_attributes(vitals_src.distinct_readings(raw), list(vitals_src.LINE_FIELDS))
+    attrs = arff_src.infer_attributes(V.vitals_typed(spark, data_dir), list(vitals_src.LINE_FIELDS))
     _show("attributes", attrs.orderBy("attr_no").select("attr_no", "name", "arff_type", "n_values"), 19)
     report = cluster.centre_report(_vitals_mixed(spark, data_dir, k, seed))
     path = X.job_path(spark, data_dir, "vitals_cluster_report")
@@ -314,8 +313,9 @@ def forecast_report_sink(spark: SparkSession, data_dir: str, conf: str = "random
 
 
 def _series_forecast(daily_max: DataFrame) -> DataFrame:
-    """Forecast for one series given (date, max_speed) rows."""
-    s = daily_max.withColumn("_k", F.lit(0))
+    """Forecast for one series given (date, max_speed) rows; days without a
+    speed are left out."""
+    s = daily_max.where(F.col("max_speed").isNotNull()).withColumn("_k", F.lit(0))
     lags = forecast.lag_features(s, "_k")
     f = forecast.fit_and_forecast(lags, "_k")
     n_days = s.agg(F.count(F.lit(1)).cast("int").alias("n_days"))
@@ -343,7 +343,7 @@ def forecast_global(spark: SparkSession, data_dir: str, conf: str = "pair") -> D
     return _series_forecast(per_day)
 
 
-def _speed_tree(spark, data_dir, conf="pair", seed=42) -> classify.TreeResult:
+def _speed_tree(spark, data_dir, conf="basins", seed=42) -> classify.TreeResult:
     sel = _document_selection(spark, data_dir, conf)
     cond = None
     for c in ["lat", "lon", "speed", "direction", "avg_speed", "max_speed"]:
@@ -353,7 +353,7 @@ def _speed_tree(spark, data_dir, conf="pair", seed=42) -> classify.TreeResult:
     return classify.train_tree(docs, "speed", SPEED_TREE_FEATURES, ["doc_id"], seed=seed)
 
 
-def wind_speed_tree(spark: SparkSession, data_dir: str, conf: str = "pair", seed: int = 42,
+def wind_speed_tree(spark: SparkSession, data_dir: str, conf: str = "basins", seed: int = 42,
                     show: bool = True) -> DataFrame:
     """Tree predicting a selected document's speed class; test predictions.
     Test rows predicted 0 and 1 and the misclassified rows are shown."""
@@ -384,12 +384,12 @@ def wind_strength_classification(spark: SparkSession, data_dir: str, bins: int =
 _PRED_COLS = ["doc_id", "predicted", "label", "lat", "lon", "direction", "avg_speed", "max_speed"]
 
 
-def predicted_class_rows(spark: SparkSession, data_dir: str, value: float = 0.0, conf: str = "pair") -> DataFrame:
+def predicted_class_rows(spark: SparkSession, data_dir: str, value: float = 0.0, conf: str = "basins") -> DataFrame:
     """Scored test documents predicted as a chosen speed."""
     return classify.rows_predicted_as(_speed_tree(spark, data_dir, conf).predictions, value).select(*_PRED_COLS)
 
 
-def misclassified_rows(spark: SparkSession, data_dir: str, conf: str = "pair") -> DataFrame:
+def misclassified_rows(spark: SparkSession, data_dir: str, conf: str = "basins") -> DataFrame:
     """Scored test documents whose predicted speed differs from the true one."""
     return classify.misclassified(_speed_tree(spark, data_dir, conf).predictions).select(*_PRED_COLS)
 
@@ -501,7 +501,7 @@ def _write_region_outputs(spark, data_dir, job, summary, regs, conf):
                                "region_id", ["line_no"])
     lags = forecast.lag_features(summary, "region_id")
     f = forecast.fit_and_forecast(lags, "region_id")
-    (f.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("region_id")
+    (f.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("region_id")
      .parquet(X.job_path(spark, data_dir, job, f"conf={conf}", "forecast")))
 
 

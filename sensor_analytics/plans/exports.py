@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import parse_decimal, round_half_up_text, with_shortest_texts
+from ..operators.box_store import read_boxes, touched_files, write_box_store
 from ..sinks import files
 from ..sources import arff as arff_src
 from ..sources import regions as regions_src
@@ -263,6 +264,24 @@ def wind_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "lat", "lon", "speed", "direction")
 
 
+def wind_box_store(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
+    """Store all valid wind lines so that small boxes can be fetched without
+    reading the rest, fetch every box of a configuration, and report how many
+    observations were found, how many the opened files hold, and how many the
+    whole store does."""
+    store = job_path(spark, data_dir, "wind_box_store")
+    write_box_store(materialize(lines_src.valid_lines(read_table(spark, data_dir, "wind_lines"))), store)
+    regions = regions_src.collect_boxes(read_table(spark, data_dir, "region_conf"), conf)
+    inside = read_boxes(spark, store, regions).groupBy("region_id").agg(
+        F.count("*").alias("n_inside"), F.max("speed").alias("max_speed"))
+    touched = touched_files(spark, store, regions).groupBy("region_id").agg(F.sum("n").alias("n_touched"))
+    stored = spark.read.parquet(f"{store}/extents").agg(F.sum("n")).first()[0] or 0
+    every = spark.createDataFrame([(r["region_id"],) for r in regions], "region_id int")
+    return every.join(inside, "region_id", "left").join(touched, "region_id", "left").select(
+        "region_id", F.coalesce("n_inside", F.lit(0)).cast("long").alias("n_inside"), "max_speed",
+        F.coalesce("n_touched", F.lit(0)).cast("long").alias("n_touched"), F.lit(stored).cast("long").alias("n_stored"))
+
+
 def wind_docs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid documents with their date partitioned by day, invalid
     ones in a quarantine table; a rerun adds nothing. Returns the store."""

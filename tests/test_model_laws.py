@@ -83,3 +83,31 @@ def test_raw_kmeans_members_are_nearest(spark, data_dir):
         ok += all(own <= ((xi - c) ** 2).sum() + 1e-9 for c in centres.values())
     assert ok / len(rows) >= 0.999
     assert len(centres) == 2
+
+
+def test_forecast_leaves_out_days_without_a_speed(spark):
+    days = [("2024-01-01", 3.0), ("2024-01-02", None), ("2024-01-03", None)]
+    series = spark.createDataFrame(days, "date string, max_speed double").withColumn("date", F.col("date").cast("date"))
+    row = A._series_forecast(series).first()
+    assert (row.n_days, row.n_fit, str(row.next_date), row.forecast) == (1, 0, "2024-01-02", None)
+
+
+def test_speed_tree_covers_the_basins(spark, data_dir):
+    tested = A.wind_speed_tree(spark, data_dir, show=False)
+    assert tested.count() == A.wind_speed_tree(spark, data_dir, "basins", show=False).count() > 500
+    wrong = A.misclassified_rows(spark, data_dir).count()
+    assert wrong == tested.where("label <> predicted").count()
+
+
+def test_regions_that_are_gone_lose_their_forecast(spark, data_dir):
+    from sensor_analytics.plans import exports as X
+    from sensor_analytics.plans import wind as W
+    from sensor_analytics.sources.regions import usable_regions
+    from sensor_analytics.sources.tables import read_table
+
+    summary = W.region_daily_summary(spark, data_dir, "random40")
+    regions = usable_regions(read_table(spark, data_dir, "region_conf"), "random40")
+    path = X.job_path(spark, data_dir, "shrinking", "conf=random40", "forecast")
+    for condition in ("region_id < 4", "region_id < 2"):
+        A._write_region_outputs(spark, data_dir, "shrinking", summary.where(condition), regions.where(condition), "random40")
+    assert {r.region_id for r in spark.read.parquet(path).collect()} <= {0, 1}

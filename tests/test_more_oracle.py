@@ -7,6 +7,7 @@ import pytest
 from oracle import compare
 from sensor_analytics.plans import analysis as A
 from sensor_analytics.plans import exports as X
+from sensor_analytics.plans import questions as Q
 from sensor_analytics.plans import wind as W
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     (X.summary_csv_export, X.SUMMARY_CSV_EXPORT_SQL),
     (X.region_extract, X.REGION_EXTRACT_SQL),
     (A.region_lag_features, A.REGION_LAG_FEATURES_SQL),
+    (Q.observations_by_sql, Q.GALES_PER_MONTH_SQL),
 ]
 
 
