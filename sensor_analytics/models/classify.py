@@ -91,6 +91,26 @@ def train_tree(df: DataFrame, label: str, features: list[str], keys: list[str],
     return TreeResult(model, preds)
 
 
+def fit_saved_tree(df: DataFrame, label: str, features: list[str], path: str, max_depth: int = 5,
+                   max_bins: int = 32, max_categories: int = 20, seed: int = 42) -> bool:
+    """Fit a classification tree on all rows, none of which may have nulls, and
+    save it for scoring rows that need no label: its pipeline adds
+    ``predicted``, the label's text. A value that a categorical feature did not
+    have in training is scored too. False without rows."""
+    data = materialize(df.select(*features, _label_text(df, label).alias("_label_text")))
+    if data.isEmpty():
+        return False
+    indexer = StringIndexer(inputCol="_label_text", outputCol="_label_idx", stringOrderType="frequencyDesc").fit(data)
+    stages = [VectorAssembler(inputCols=features, outputCol="_raw_features"),
+              VectorIndexer(inputCol="_raw_features", outputCol="_features", maxCategories=max_categories,
+                            handleInvalid="keep"),
+              DecisionTreeClassifier(labelCol="_label_idx", featuresCol="_features", maxDepth=max_depth,
+                                     maxBins=max_bins, seed=seed),
+              IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)]
+    Pipeline(stages=stages).fit(repeat_rows(indexer.transform(data), max_bins)).write().overwrite().save(path)
+    return True
+
+
 def rows_predicted_as(preds: DataFrame, value) -> DataFrame:
     """Test rows whose prediction equals ``value`` as a number."""
     return preds.where(F.col("predicted") == F.lit(value).cast(dict(preds.dtypes)["predicted"]))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,13 +81,64 @@ def prepare(df: DataFrame, keys: list[str], numeric: list[str], nominal: list[st
     return materialize(df.select(*cols)), bounds
 
 
-def _initial_centres(prepared: DataFrame, numeric, nominal, k: int, seed: int) -> list:
-    """The k distinct attribute vectors with the smallest hash."""
+def _nearest_distance(numeric, nominal, centres) -> Column:
+    return F.expr("array_min(array(" + ", ".join(_distance_sql(numeric, nominal, c) for c in centres) + "))")
+
+
+def _farthest(prepared: DataFrame, numeric, nominal, centres) -> tuple | None:
+    """The attributes of the row farthest from its nearest centre; None when
+    every row is a centre."""
+    attrs = [*numeric, *nominal]
+    far = prepared.agg(F.max(F.struct(_nearest_distance(numeric, nominal, centres).alias("_d"), *attrs))).first()[0]
+    return ([far[c] for c in numeric], [far[c] for c in nominal]) if far and far["_d"] > 0 else None
+
+
+def spread_centres(prepared: DataFrame, numeric, nominal, k: int, seed: int = 1) -> list:
+    """Up to k starting centres far from each other: first the attribute
+    vector with the smallest hash, then again and again the row farthest from
+    all chosen ones, one pass over the table each. Groups that lie far apart
+    all get a centre, which random starts often miss."""
     attrs = [*numeric, *nominal]
-    distinct = prepared.select(*attrs).distinct()
-    h = F.xxhash64(*[F.col(a) for a in attrs], F.lit(seed))
-    rows = distinct.withColumn("_h", h).orderBy("_h", *attrs).limit(k).collect()
-    return [([r[c] for c in numeric], [r[c] for c in nominal]) for r in rows]
+    first = prepared.select(*attrs).orderBy(F.xxhash64(*attrs, F.lit(seed)), *attrs).limit(1).collect()
+    centres = [([r[c] for c in numeric], [r[c] for c in nominal]) for r in first]
+    while centres and len(centres) < k:
+        far = _farthest(prepared, numeric, nominal, centres)
+        if far is None:
+            break
+        centres.append(far)
+    return centres
+
+
+def sampled_centres(prepared: DataFrame, numeric, nominal, k: int, seed: int = 1, passes: int = 4) -> list:
+    """Up to k starting centres by oversampling in parallel.
+
+    Each pass draws about 2k rows, with a chance in proportion to the distance
+    from what was drawn before. Every candidate then counts the rows nearest to
+    it, and of these few candidates the k that cover the rows best are taken
+    one by one. Single outliers weigh little, unlike in :func:`spread_centres`.
+    """
+    attrs = [*numeric, *nominal]
+    candidates = spread_centres(prepared, numeric, nominal, 1, seed)
+    for number in range(passes if candidates else 0):
+        distance = _nearest_distance(numeric, nominal, candidates)
+        total = prepared.agg(F.sum(distance)).first()[0]
+        if not total:
+            break
+        chance = F.pmod(F.xxhash64(*attrs, F.lit(seed), F.lit(number)), F.lit(1 << 40)) / float(1 << 40)
+        drawn = prepared.where(chance < distance * (2 * k / total)).select(*attrs).distinct().collect()
+        candidates += [([r[c] for c in numeric], [r[c] for c in nominal]) for r in drawn]
+    counts = prepared.groupBy(_assign(prepared, numeric, nominal, candidates).alias("i")).count() if candidates else None
+    weights = np.zeros(len(candidates))
+    for row in counts.collect() if candidates else ():
+        weights[row["i"]] = row["count"]
+    apart = np.array([[sum((x - y) ** 2 for x, y in zip(a, b)) + sum(x != y for x, y in zip(m, n))
+                       for b, n in candidates] for a, m in candidates]).reshape(len(candidates), -1)
+    chosen, nearest = [], np.full(len(candidates), np.inf)
+    while len(chosen) < min(k, len(candidates)) and (nearest > 0).any():
+        best = int((np.minimum(apart, nearest) @ weights).argmin())
+        nearest = np.minimum(nearest, apart[best])
+        chosen.append(candidates[best])
+    return chosen
 
 
 def _recompute(prepared: DataFrame, numeric, nominal, centres) -> tuple[list, list]:
@@ -118,25 +170,64 @@ def _same(a: list, b: list, tol: float = 1e-12) -> bool:
     return True
 
 
-def kprototypes(df: DataFrame, keys: list[str], numeric: list[str], nominal: list[str], k: int,
-                seed: int = 1, max_rounds: int = 1000) -> Clustering:
-    """Lloyd rounds until the centres are a fixed point; an error after
-    ``max_rounds`` without one."""
-    prepared, bounds = prepare(df, keys, numeric, nominal)
-    centres = _initial_centres(prepared, numeric, nominal, k, seed)
-    rounds = 0
+def settle(prepared: DataFrame, numeric, nominal, centres: list, max_rounds: int = 1000) -> tuple[list, int]:
+    """Lloyd rounds until the centres are a fixed point, and their number; an
+    error after ``max_rounds`` without one."""
     for rounds in range(1, max_rounds + 1):
         new, _ = _recompute(prepared, numeric, nominal, centres)
-        done = _same(new, centres)
+        if _same(new, centres):
+            return new, rounds
         centres = new
-        if done:
-            break
-    else:
-        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
+    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
+
+
+def kprototypes(df: DataFrame, keys: list[str], numeric: list[str], nominal: list[str], k: int,
+                seed: int = 1, max_rounds: int = 1000) -> Clustering:
+    """At most k clusters around mean and mode centres that are a fixed point."""
+    prepared, bounds = prepare(df, keys, numeric, nominal)
+    centres, rounds = settle(prepared, numeric, nominal, sampled_centres(prepared, numeric, nominal, k, seed), max_rounds)
     assigned = prepared.withColumn("cluster", _assign(prepared, numeric, nominal, centres).cast("int"))
     return Clustering(assigned, centres, bounds, numeric, nominal, rounds)
 
 
+def total_cost(prepared: DataFrame, numeric, nominal, centres: list) -> float:
+    """Sum of all rows' distances to their nearest centre."""
+    return prepared.agg(F.sum(_nearest_distance(numeric, nominal, centres))).first()[0] or 0.0
+
+
+def compare_counts(df: DataFrame, numeric: list[str], nominal: list[str], counts: list[int], seed: int = 1) -> DataFrame:
+    """Clusterings into each number of groups, in rising order, to choose the
+    number by: k, cluster, size, cost (the members' distances to the centre) and
+    the centre in original units.
+
+    Every k starts from far-apart centres. Should that end worse than the k
+    before, it starts again from that result and the row farthest from it, so
+    the total cost never rises.
+    """
+    prepared, bounds = prepare(df, [], numeric, nominal)
+    starts = spread_centres(prepared, numeric, nominal, max(counts), seed)
+    report, centres, cost = None, [], float("inf")
+    for k in sorted(counts) if starts else ():
+        found, _ = settle(prepared, numeric, nominal, starts[:k])
+        now = total_cost(prepared, numeric, nominal, found)
+        if now > cost:
+            far = _farthest(prepared, numeric, nominal, centres)
+            found, _ = settle(prepared, numeric, nominal, centres + [far] * (far is not None))
+            now = total_cost(prepared, numeric, nominal, found)
+        centres, cost = found, now
+        assigned = prepared.withColumn("cluster", _assign(prepared, numeric, nominal, centres).cast("int")).withColumn(
+            "_cost", _nearest_distance(numeric, nominal, centres))
+        costs = assigned.groupBy("cluster").agg(F.sum("_cost").alias("cost"))
+        rows = centre_report(Clustering(assigned, centres, bounds, numeric, nominal, 0)).join(costs, "cluster").select(
+            F.lit(k).alias("k"), "cluster", "size", "cost", *numeric, *nominal)
+        report = rows if report is None else report.unionByName(rows)
+    if report is None:
+        types = ["k int", "cluster int", "size long", "cost double", *[f"`{c}` double" for c in numeric],
+                 *[f"`{c}` string" for c in nominal]]
+        return df.sparkSession.createDataFrame([], ", ".join(types))
+    return report
+
+
 def centre_report(result: Clustering) -> DataFrame:
     """Per non-empty cluster: size, share and the centre in original units
     (members' means unscaled, nominal modes)."""

@@ -3,10 +3,9 @@
 A series is one row per key and calendar date. Gaps between present dates
 are filled by linear interpolation, lags come from window functions over
 each key's dates (a series is bounded by the calendar, not by the data
-volume), and each series' two-lag linear model is fitted in closed form
-from grouped moments (``covar_pop``/``var_pop``) in one aggregation for all
-series at once: no per-series loop and no Python. Forecasts of several days
-use their own results as lags, so they go series by series.
+volume), and every series' linear model is fitted from grouped moments, found
+in one aggregation for all series at once. Forecasts of several days use their
+own results as lags, so they go series by series.
 """
 
 from __future__ import annotations
@@ -22,10 +21,11 @@ from pyspark.sql import Window
 RIDGE = 1e-8
 
 
-def lag_features(series: DataFrame, key: str, date: str = "date", target: str = "max_speed") -> DataFrame:
+def lag_features(series: DataFrame, key: str, date: str = "date", target: str = "max_speed",
+                 lags: int = 2) -> DataFrame:
     """Per key and calendar date from the key's first to last date:
     ``filled`` (interpolated), ``t`` (days since the first date), the
-    target (interpolated where missing) and its two lags."""
+    target (interpolated where missing) and its lags ``lag1`` to ``lag<n>``."""
     present = series.select(key, date, F.col(target).alias("_y"))
     bounds = present.groupBy(key).agg(F.min(date).alias("_first"), F.max(date).alias("_last"))
     axis = bounds.select(key, "_first", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 DAY")))
@@ -45,44 +45,50 @@ def lag_features(series: DataFrame, key: str, date: str = "date", target: str =
                       F.datediff(F.col(date), F.col("_first")).cast("int").alias("t"),
                       value.alias(target))
     return out.select(key, date, "filled", "t", target,
-                      F.lag(target, 1).over(w).alias("lag1"), F.lag(target, 2).over(w).alias("lag2"))
+                      *[F.lag(target, i).over(w).alias(f"lag{i}") for i in range(1, lags + 1)])
 
 
-def fit_and_forecast(lags: DataFrame, key: str, date: str = "date", target: str = "max_speed",
-                     ridge: float = RIDGE, min_fit: int = 3) -> DataFrame:
-    """Per key: least squares of target on lag1 and lag2 with intercept and
-    a ridge on the two slopes (not the intercept), over dates with both
-    lags; then the one-step forecast for the day after the last date.
+def solve_slopes(n: pd.Series, scatter: pd.Series, shared: pd.Series, ridge: float = RIDGE) -> pd.Series:
+    """Slopes of many series at once from their normal equations: ``n`` fitted
+    dates, covariances between the lags (row by row) and with the target."""
+    target = np.stack(shared) * n.to_numpy()[:, None]
+    lags = target.shape[1]
+    matrix = np.stack(scatter).reshape(-1, lags, lags) * n.to_numpy()[:, None, None] + ridge * np.eye(lags)
+    return pd.Series(list(np.linalg.solve(matrix, target[:, :, None])[:, :, 0]))
 
-    The normal equations on centred data are
-    ``(S + ridge I) b = s`` with ``S`` the lag scatter matrix and ``s`` the
-    lag-target scatter vector, solved in closed form for two slopes.
+
+def fit_and_forecast(features: DataFrame, key: str, date: str = "date", target: str = "max_speed",
+                     ridge: float = RIDGE, lags: int = 2) -> DataFrame:
+    """Per key: least squares of the target on its lags with intercept and
+    a ridge on the slopes (not the intercept), over dates with all lags; then
+    the one-step forecast for the day after the last date. It is null where
+    there are fewer fitted dates than coefficients.
+
+    One aggregate sums every series' normal equations on centred data, so no
+    series is gathered. Only these sums, one row per series, are solved in
+    Python.
     """
-    fit = lags.where(F.col("lag1").isNotNull() & F.col("lag2").isNotNull())
-    m = fit.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_fit"),
-        F.avg(target).alias("my"), F.avg("lag1").alias("m1"), F.avg("lag2").alias("m2"),
-        F.var_pop("lag1").alias("v11"), F.var_pop("lag2").alias("v22"),
-        F.covar_pop("lag1", "lag2").alias("v12"),
-        F.covar_pop("lag1", target).alias("v1y"), F.covar_pop("lag2", target).alias("v2y"))
-    n = F.col("n_fit")
-    s11 = n * F.col("v11") + F.lit(ridge)
-    s22 = n * F.col("v22") + F.lit(ridge)
-    s12 = n * F.col("v12")
-    s1y = n * F.col("v1y")
-    s2y = n * F.col("v2y")
-    det = s11 * s22 - s12 * s12
-    b1 = (s22 * s1y - s12 * s2y) / det
-    b2 = (s11 * s2y - s12 * s1y) / det
-    b0 = F.col("my") - b1 * F.col("m1") - b2 * F.col("m2")
-    coef = m.select(key, "n_fit", b0.alias("b0"), b1.alias("b1"), b2.alias("b2"))
-    last = lags.groupBy(key).agg(F.max_by(F.struct(target, "lag1"), F.col(date)).alias("_last"),
-                                 F.max(date).alias("_last_date"))
-    out = last.join(coef, key, "left")
-    forecast = F.col("b0") + F.col("b1") * F.col(f"_last.{target}") + F.col("b2") * F.col("_last.lag1")
-    return out.select(key, F.coalesce(F.col("n_fit"), F.lit(0)).cast("int").alias("n_fit"),
-                      F.date_add("_last_date", 1).alias("next_date"),
-                      F.when(F.col("n_fit") >= min_fit, F.round(forecast, 4)).alias("forecast"))
+    names = [f"lag{i}" for i in range(1, lags + 1)]
+    fit = features.dropna(subset=names)
+    pairs = [(a, b) for i, a in enumerate(names) for b in names[i:]]
+    sums = fit.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_fit"), F.avg(target).alias("mean"), F.array(*[F.avg(a) for a in names]).alias("means"),
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs],
+        F.array(*[F.covar_pop(a, target) for a in names]).alias("shared"))
+    scatter = F.array(*[F.col("_".join((a, b) if (a, b) in pairs else (b, a))) for a in names for b in names])
+    solve = F.pandas_udf(lambda n, s, y: solve_slopes(n, s, y, ridge), "array<double>")
+    slopes = sums.where(F.col("n_fit") > lags).select(
+        F.col(key).alias("_key"), solve(F.col("n_fit").cast("double"), scatter, "shared").alias("slopes"))
+
+    def dot(a: str, b: str):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+    recent = F.array(target, *names[:-1])
+    last = features.groupBy(key).agg(F.max_by(recent, F.col(date)).alias("recent"), F.max(date).alias("last_date"))
+    out = last.join(sums.select(key, "n_fit", "mean", "means"), key, "left").join(slopes, F.col(key) == F.col("_key"), "left")
+    forecast = F.col("mean") - dot("slopes", "means") + dot("slopes", "recent")
+    return out.select(key, F.coalesce("n_fit", F.lit(0)).cast("int").alias("n_fit"),
+                      F.date_add("last_date", 1).alias("next_date"), F.round(forecast, 4).alias("forecast"))
 
 
 def walk_forward_errors(lags: DataFrame, key: str, date: str = "date", target: str = "max_speed",
