@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..models import classify, cluster, forecast
+from ..models import classify, cluster, forecast, regression
 from ..operators import boxes, daily, summaries
 from ..session import materialize
 from ..sinks import files
@@ -106,6 +106,16 @@ def vitals_clustering(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     return spark.read.parquet(path)
 
 
+def vitals_cluster_count(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = tuple(range(2, 11))) -> DataFrame:
+    """Cluster the readings into 2 to 10 groups and report sizes, costs and
+    centres, to choose the number of groups by; written as a result table."""
+    report = cluster.compare_counts(V.vitals_typed(spark, data_dir), list(vitals_src.MEASURES),
+                                    ["institution", "result_deleted", "result_uploaded"], list(counts))
+    path = X.job_path(spark, data_dir, "vitals_cluster_count")
+    report.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def cluster_profile(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Members' measure means and nominal modes per mixed cluster."""
     assigned = vitals_kmeans_mixed(spark, data_dir, k, seed)
@@ -186,6 +196,19 @@ def random_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFra
     return classify.random_forest_relation(wide, attrs, seed)
 
 
+def summary_speed_forest(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Estimate the mean speed of region summaries with a regression forest,
+    each row by trees that have not seen it. The root mean square error is
+    printed beside the labels' deviation."""
+    wide, attrs = arff_src.relation_table(read_table(spark, data_dir, "arff_lines"), "summary")
+    if not attrs:
+        return spark.createDataFrame([], "file_name string, row_no int, label double, predicted double")
+    found = materialize(regression.unseen_estimates(regression.relation_features(wide, attrs)[0], seed=seed))
+    error = F.sqrt(F.avg(F.pow(F.col("label") - F.col("predicted"), F.lit(2.0))))
+    _show("error on unseen rows", found.agg(error.alias("rmse"), F.stddev_pop("label").alias("label_deviation")))
+    return found
+
+
 def entropy_tree_cv(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
     """Cross-validated entropy tree on the vitals ARFF relation; confusion
     counts, with accuracy, precision and recall printed."""
@@ -237,9 +260,10 @@ def region_lag_features(spark: SparkSession, data_dir: str, conf: str = "random4
     return forecast.lag_features(s, "region_id")
 
 
-def forecast_by_region(spark: SparkSession, data_dir: str, conf: str = "random40") -> DataFrame:
-    """One-step forecast of each region's daily maximum from two lags."""
-    return forecast.fit_and_forecast(region_lag_features(spark, data_dir, conf), "region_id")
+def forecast_by_region(spark: SparkSession, data_dir: str, conf: str = "random40", lags: int = 2) -> DataFrame:
+    """One-step forecast of each region's daily maximum from its last days."""
+    features = forecast.lag_features(W.region_daily_summary(spark, data_dir, conf), "region_id", lags=lags)
+    return forecast.fit_and_forecast(features, "region_id", lags=lags)
 
 
 def _lag_features_sql(summary_sql: str) -> str:

@@ -70,13 +70,19 @@ def storm_tracks(spark: SparkSession, data_dir: str, conf: str = "tiles5", thres
 
 # ------------------------------------------------------------ match-ups ---
 
+def matched_observations(spark: SparkSession, data_dir: str, max_km: float = 25.0) -> DataFrame:
+    """Observations with their nearest partner of another satellite (``match``)
+    and the difference of their speeds."""
+    observations = W.wind_lines_valid(spark, data_dir).select(
+        "file_name", "line_no", "date", "satellite", "lat", "lon", "speed")
+    return nearest_partners(observations, max_km).withColumn("speed_diff", F.col("speed") - F.col("match.speed"))
+
+
 def satellite_matchup(spark: SparkSession, data_dir: str, max_km: float = 25.0, steps: bool = True) -> DataFrame:
     """Pair each observation with the nearest one of another satellite on the
     same date, to compare how the satellites measure the same wind. Matches
     and speed differences per pair of satellites are printed."""
-    observations = W.wind_lines_valid(spark, data_dir).select(
-        "file_name", "line_no", "date", "satellite", "lat", "lon", "speed")
-    found = nearest_partners(observations, max_km).withColumn("speed_diff", F.col("speed") - F.col("match.speed"))
+    found = matched_observations(spark, data_dir, max_km)
     if steps:
         found = stored(found, "matchup")
         found.groupBy("satellite", F.col("match.satellite").alias("partner")).agg(

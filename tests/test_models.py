@@ -117,3 +117,68 @@ def test_walk_forward_errors_match_refitting(spark):
     assert got.n_eval == len(errs)
     assert abs(got.mae - np.abs(errs).mean()) < 1e-6
     assert abs(got.rmse - np.sqrt((errs ** 2).mean())) < 1e-6
+
+
+def test_any_number_of_lags_equals_least_squares(spark):
+    random.seed(9)
+    series = {k: [random.uniform(0, 10) for _ in range(30 + k)] for k in (1, 2)}
+    rows = [(k, dt.date(2024, 1, 1) + dt.timedelta(days=i), v) for k, y in series.items() for i, v in enumerate(y)]
+    df = spark.createDataFrame(rows, "k int, date date, max_speed double")
+    for lags in (1, 3, 7):
+        found = forecast.fit_and_forecast(forecast.lag_features(df, "k", lags=lags), "k", lags=lags).collect()
+        for row in found:
+            y = series[row.k]
+            x = np.array([[1.0, *y[i - lags:i][::-1]] for i in range(lags, len(y))])
+            beta = np.linalg.lstsq(x, np.array(y[lags:]), rcond=None)[0]
+            assert row.n_fit == len(x) and abs(row.forecast - beta @ [1.0, *y[-lags:][::-1]]) < 1e-4
+
+
+def _planted(spark, groups, size):
+    random.seed(11)
+    rows = [(i, 10.0 * (i % groups) + random.random(), 7.0 * (i % groups % 3) + random.random()) for i in range(groups * size)]
+    # very unequal groups, made up so that random starts often miss the small ones
+    rows += [(10_000 + i, random.random(), random.random()) for i in range(2000)]
+    return spark.createDataFrame(rows, "id int, x double, y double")
+
+
+def test_starting_centres_cover_planted_groups(spark):
+    prepared, _ = cluster.prepare(_planted(spark, 8, 12), ["id"], ["x", "y"], [])
+    rows = prepared.select("x", "y").orderBy(F.xxhash64("x", "y")).limit(8).collect()
+    by_hash = cluster.total_cost(prepared, ["x", "y"], [], cluster.settle(
+        prepared, ["x", "y"], [], [([r.x, r.y], []) for r in rows])[0])
+    starts = cluster.sampled_centres(prepared, ["x", "y"], [], 8)
+    sampled = cluster.total_cost(prepared, ["x", "y"], [], cluster.settle(prepared, ["x", "y"], [], starts)[0])
+    assert len(starts) == 8 and sampled < 0.5 * by_hash
+
+
+def test_costs_never_rise_with_more_clusters(spark):
+    random.seed(12)
+    rows = [(1000.0 * (i % 4) + random.random(), "n") for i in range(400)] + [(None, None)]
+    df = spark.createDataFrame(rows, "x double, tag string")
+    found = cluster.compare_counts(df.where("x is not null"), ["x"], ["tag"], [2, 3, 4, 5, 6]).collect()
+    costs = {k: sum(r.cost for r in found if r.k == k) for k in range(2, 7)}
+    assert all(costs[k + 1] <= costs[k] * (1 + 1e-9) for k in range(2, 6))
+    assert sorted(r.size for r in found if r.k == 4) == [100] * 4
+    assert all(sum(r.size for r in found if r.k == k) == 400 for k in costs)
+    assert cluster.compare_counts(df.limit(0), ["x"], ["tag"], [2, 3]).count() == 0
+    same = spark.createDataFrame([(1.0, "a")] * 5, "x double, tag string")
+    assert [(r.k, r.size, r.cost) for r in cluster.compare_counts(same, ["x"], ["tag"], [2, 3]).collect()] == [(2, 5, 0.0), (3, 5, 0.0)]
+
+
+def test_forest_judges_rows_by_trees_that_lack_them(spark):
+    from sensor_analytics.models import regression
+
+    random.seed(13)
+    rows = [("f", i, str(random.random() * 10), "2024-01-0" + str(1 + i % 9), "ab"[i % 2], None) for i in range(1200)]
+    rows = [(*r[:5], str(float(r[2]) * 2 + (r[4] == "b") * 5 + random.random())) for r in rows]
+    # rows with a missing feature, and one without a label
+    rows += [("f", 5000, None, None, None, "3.0"), ("f", 5001, "1.0", "2024-01-01", "a", None)]
+    wide = spark.createDataFrame(rows, "file_name string, row_no int, x string, d string, c string, y string")
+    attrs = [("x", "numeric", None), ("d", "date", None), ("c", "nominal", ["a", "b"]), ("y", "numeric", None)]
+    features, names = regression.relation_features(wide, attrs)
+    found = regression.unseen_estimates(features).collect()
+    known = [r for r in found if r.predicted is not None]
+    labels = np.array([r.label for r in known])
+    assert sorted(names) == ["c", "d", "x"] and len(found) == 1201 and len(known) >= 0.99 * 1201
+    assert np.sqrt(np.mean((labels - [r.predicted for r in known]) ** 2)) < 0.5 * labels.std()
+    assert all(labels.min() <= r.predicted <= labels.max() for r in known)
