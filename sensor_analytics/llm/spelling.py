@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +38,17 @@ LETTERS = bytes(c if chr(c).isascii() and chr(c).isalpha() or c >= 0xC0 else 32
 # counts on.
 HELD_WORDS = 100_000
 HELD_LETTERS = 100_000_000
+ROWS_AT_ONCE = 250
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 2_000_000_011)
 LETTERS_AT_ONCE = 50_000
 
 
+def few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts, so that few texts are held as Python strings."""
+    return (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 def words_of(text: str) -> list[bytes]:
     """Runs of Latin letters in Latin-1, with A-Z in lower case."""
     return text.encode("latin-1", "replace").translate(LETTERS).split()
@@ -52,17 +59,17 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
     texts. Only A-Z are lower-cased. Null and empty texts have no words;
     repeated rows count as often as they stand there."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         letters = 0
 
-        def taken() -> pd.DataFrame:
+        def taken() -> pa.RecordBatch:
             found = [(word.decode("latin-1"), n) for word, n in counts.items() if len(word) >= min_letters]
-            return pd.DataFrame({"word": pd.Series([word for word, _ in found], dtype=object),
-                                 "n": pd.Series([n for _, n in found], dtype="int64")})
+            return pa.RecordBatch.from_pydict({"word": pa.array([word for word, _ in found], pa.string()),
+                                               "n": pa.array([n for _, n in found], pa.int64())})
 
-        for batch in batches:
-            for text in batch["text"]:
+        for rows in few_rows(batches):
+            for text in rows.column("text").to_pylist():
                 if text:
                     counts.update(words_of(text))
                     letters += len(text)
@@ -72,7 +79,7 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS, min_count: int
                     letters = 0
         yield taken()
 
-    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(
         F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
