@@ -24,7 +24,7 @@ from ..sources import vitals as vitals_src
 from ..sources import wind_docs as docs_src
 from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
-from ..session import materialize, output_path, read_or_none
+from ..session import materialize, output_path, read_or_none, stored
 from . import sql as S
 from . import wind as W
 
@@ -45,12 +45,12 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: str | Non
     of the rows) is split over several tasks, and each task writes few
     folders."""
     spark = df.sparkSession
-    stored = read_or_none(spark, path)
-    if stored is not None and partition_by:
+    earlier = read_or_none(spark, path)
+    if earlier is not None and partition_by:
         # a key never changes its partition, so only the input's are read
         values = [row[0] for row in df.select(partition_by).distinct().collect()]
-        stored = stored.where(F.col(partition_by).isin(values))
-    new = df if stored is None else df.join(stored.select(*key), key, "left_anti")
+        earlier = earlier.where(F.col(partition_by).isin(values))
+    new = df if earlier is None else df.join(earlier.select(*key), key, "left_anti")
     if partition_by:
         new = new.repartitionByRange(partition_by, *key)
         new.write.mode("append").partitionBy(partition_by).parquet(path)
@@ -160,7 +160,7 @@ def enriched_arff_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched rows as one ARFF relation with a header built from
     the schema; returns the written lines (section, seq, line)."""
     e = W.daily_enrich(spark, data_dir).select(*ENRICHED_COLUMNS)
-    lines = files.arff_lines(e, "wind", ENRICHED_COLUMNS)
+    lines = stored(files.arff_lines(e, "wind", ENRICHED_COLUMNS), "arff_lines")
     files.write_arff(lines, job_path(spark, data_dir, "enriched_arff"))
     return lines
 
@@ -242,7 +242,7 @@ def region_arff_export(spark: SparkSession, data_dir: str, conf: str = "random40
     conf_df = read_table(spark, data_dir, "region_conf")
     regs = regions_src.usable_regions(conf_df, conf)
     summary = W.region_daily_summary(spark, data_dir, conf)
-    lines = region_arff_lines(summary, regs)
+    lines = stored(region_arff_lines(summary, regs), "arff_lines")
     files.write_arff_per_shard(lines, job_path(spark, data_dir, "region_arff", f"conf={conf}"),
                                "region_id", ["line_no"])
     return lines
@@ -275,11 +275,11 @@ def wind_box_store(spark: SparkSession, data_dir: str, conf: str = "random40") -
     inside = read_boxes(spark, store, regions).groupBy("region_id").agg(
         F.count("*").alias("n_inside"), F.max("speed").alias("max_speed"))
     touched = touched_files(spark, store, regions).groupBy("region_id").agg(F.sum("n").alias("n_touched"))
-    stored = spark.read.parquet(f"{store}/extents").agg(F.sum("n")).first()[0] or 0
+    total = spark.read.parquet(f"{store}/extents").agg(F.sum("n")).first()[0] or 0
     every = spark.createDataFrame([(r["region_id"],) for r in regions], "region_id int")
     return every.join(inside, "region_id", "left").join(touched, "region_id", "left").select(
         "region_id", F.coalesce("n_inside", F.lit(0)).cast("long").alias("n_inside"), "max_speed",
-        F.coalesce("n_touched", F.lit(0)).cast("long").alias("n_touched"), F.lit(stored).cast("long").alias("n_stored"))
+        F.coalesce("n_touched", F.lit(0)).cast("long").alias("n_touched"), F.lit(total).cast("long").alias("n_stored"))
 
 
 def wind_docs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
