@@ -12,13 +12,12 @@ a restart from the checkpoint change nothing in the final tables:
   Replaying a batch rewrites the same partitions with the same rows.
 * **quarantine** - invalid lines with their reason, by micro-batch id, each
   line once however often its file is delivered.
-* **daily deltas** - per micro-batch and day: count, sum and maximum of the
-  new rows' speeds. The current statistics are the deltas folded per day,
-  so a late file amends only its own day and the partial state is durable.
+* **daily statistics** - count, sum and maximum of the speeds per day.
 * **region summary** - per (region_id, day): count, sum, maximum and the
-  first member by (file_name, line_no), upserted per batch into a table
-  partitioned by region. Each row remembers the last batch merged into it,
-  so a replayed batch is skipped for rows that already contain it.
+  first member by (file_name, line_no).
+
+Both aggregates grow by small deltas (see ``deltas``): a batch writes only the
+days of its own new rows, so a late file amends only its own day.
 """
 
 from __future__ import annotations
@@ -32,8 +31,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import exact_sum, mean_of_sum, merged_sum
 from ..operators import boxes
-from ..session import materialize, read_or_none
+from ..session import read_or_none
 from ..sources import wind_lines as lines_src
+from .deltas import FOLD_EVERY, add_delta, read_folded
 
 RAW_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -52,8 +52,9 @@ class WindStreamTables:
     """Locations of the stream's durable tables (all in shared storage)."""
     store: str
     quarantine: str
-    daily_deltas: str
+    daily_stats: str
     region_summary: str | None = None
+    fold_every: int = FOLD_EVERY
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
@@ -90,50 +91,44 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
             bad = lines_src.bad_from_reasons(checked)
             quarantined = read_or_none(spark, tables.quarantine)
             if quarantined is not None:
-                earlier_bad = quarantined.where(F.col("_batch") < batch_id).select("file_name", "line_no")
+                # file statistics exclude most batches that held other files
+                low, high = bad.agg(F.min("file_name"), F.max("file_name")).first()
+                earlier_bad = quarantined.where((F.col("_batch") < batch_id) & F.col("file_name").between(
+                    F.lit(low), F.lit(high))).select("file_name", "line_no")
                 bad = bad.join(earlier_bad, ["file_name", "line_no"], "left_anti")
             _overwrite_partitions(bad.withColumn("_batch", F.lit(batch_id)), tables.quarantine, ["_batch"])
-            deltas = (new.groupBy("day")
-                      .agg(F.count(F.lit(1)).alias("n"), exact_sum("speed").alias("sum_speed"),
-                           F.max("speed").alias("max_speed"))
-                      .withColumn("_batch", F.lit(batch_id)))
-            _overwrite_partitions(deltas, tables.daily_deltas, ["_batch"])
+            daily = new.groupBy("day").agg(F.count(F.lit(1)).alias("n"), exact_sum("speed").alias("sum_speed"),
+                                           F.max("speed").alias("max_speed"))
+            add_delta(daily, batch_id, tables.daily_stats, _fold_days, tables.fold_every)
             if regions is not None and tables.region_summary:
-                _merge_region_summary(new, batch_id, regions, tables.region_summary)
+                add_delta(_region_days(new, regions), batch_id, tables.region_summary, _fold_region_days,
+                          tables.fold_every)
         finally:
             new.unpersist()
     finally:
         checked.unpersist()
 
 
-def _merge_region_summary(new: DataFrame, batch_id: int, regions: DataFrame, path: str) -> None:
-    spark = new.sparkSession
+def _fold_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("day").agg(F.sum("n").alias("n"), merged_sum("sum_speed").alias("sum_speed"),
+                                    F.max("max_speed").alias("max_speed"))
+
+
+def _region_days(new: DataFrame, regions: DataFrame) -> DataFrame:
+    """Partial region summary of a batch's new rows."""
     assigned = boxes.assign_regions(new.drop("_batch"), regions, bounds="closed")
-    partial = (assigned.groupBy("region_id", "day")
-               .agg(F.count(F.lit(1)).alias("n"), exact_sum("speed").alias("sum_speed"),
-                    F.max("speed").alias("max_speed"),
-                    F.min_by(F.struct("file_name", "line_no", "satellite", "lat", "lon", "direction"),
-                             F.struct("file_name", "line_no")).alias("first")))
-    current = read_or_none(spark, path)
-    if current is None:
-        merged = partial.withColumn("_last_batch", F.lit(batch_id))
-    else:
-        touched = partial.select("region_id").distinct()
-        base = current.join(touched, "region_id", "left_semi")
-        # rows that already contain this batch keep their values
-        done = base.where(F.col("_last_batch") >= batch_id)
-        todo = base.where(F.col("_last_batch") < batch_id)
-        fresh = partial.join(done.select("region_id", "day"), ["region_id", "day"], "left_anti")
-        both = todo.drop("_last_batch").unionByName(fresh)
-        merged = (both.groupBy("region_id", "day")
-                  .agg(F.sum("n").alias("n"), merged_sum("sum_speed").alias("sum_speed"),
-                       F.max("max_speed").alias("max_speed"),
-                       F.min_by("first", F.struct(F.col("first.file_name"), F.col("first.line_no")))
-                       .alias("first"))
-                  .withColumn("_last_batch", F.lit(batch_id))
-                  .unionByName(done))
-    # the merged rows are read from the table being replaced: cut the lineage first
-    _overwrite_partitions(materialize(merged), path, ["region_id"])
+    return (assigned.groupBy("region_id", "day")
+            .agg(F.count(F.lit(1)).alias("n"), exact_sum("speed").alias("sum_speed"),
+                 F.max("speed").alias("max_speed"),
+                 F.min_by(F.struct("file_name", "line_no", "satellite", "lat", "lon", "direction"),
+                          F.struct("file_name", "line_no")).alias("first")))
+
+
+def _fold_region_days(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("region_id", "day")
+            .agg(F.sum("n").alias("n"), merged_sum("sum_speed").alias("sum_speed"),
+                 F.max("max_speed").alias("max_speed"),
+                 F.min_by("first", F.struct(F.col("first.file_name"), F.col("first.line_no"))).alias("first")))
 
 
 def start_wind_stream(spark: SparkSession, landing: str, checkpoint: str, tables: WindStreamTables,
@@ -159,16 +154,14 @@ def read_store(spark: SparkSession, tables: WindStreamTables) -> DataFrame:
 
 
 def read_daily_stats(spark: SparkSession, tables: WindStreamTables) -> DataFrame:
-    """Current per-day statistics folded from the durable deltas."""
-    d = spark.read.parquet(tables.daily_deltas)
-    return (d.groupBy(F.col("day").cast("int").alias("day"))
-            .agg(F.sum("n").alias("n"), mean_of_sum(merged_sum("sum_speed"), F.sum("n")).alias("avg_speed"),
-                 F.max("max_speed").alias("max_speed")))
+    """Current per-day statistics."""
+    days = read_folded(spark, tables.daily_stats, _fold_days, tables.fold_every)
+    return days.select(F.col("day").cast("int"), "n", mean_of_sum("sum_speed", "n").alias("avg_speed"), "max_speed")
 
 
 def read_region_summary(spark: SparkSession, tables: WindStreamTables) -> DataFrame:
     """The per-region daily summary table."""
-    s = spark.read.parquet(tables.region_summary)
+    s = read_folded(spark, tables.region_summary, _fold_region_days, tables.fold_every)
     return s.select(F.col("region_id").cast("int"), F.col("day").cast("int"),
                     F.col("first.satellite").alias("satellite"), F.col("first.lat").alias("lat"),
                     F.col("first.lon").alias("lon"), F.col("first.direction").alias("direction"),

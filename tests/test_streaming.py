@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
-from sensor_analytics.streaming import wind_files
+from pyspark.sql import functions as F
+
+from sensor_analytics.streaming import deltas, wind_files
 
 T0 = dt.datetime(2024, 1, 20, 10, 0, 0)
 
@@ -52,3 +55,20 @@ def test_replay_late_and_repeated_files(spark, tmp_path):
     quarantine = spark.read.parquet(tables.quarantine).collect()
     assert sorted((r.file_name, r.line_no, r.reason) for r in quarantine) == [
         ("a.csv", 1, "not_number"), ("b.csv", 2, "not_number")]
+
+
+def test_folded_deltas_equal_one_pass_and_keep_few_files(spark, tmp_path):
+    def fold(parts):
+        return parts.groupBy("day").agg(F.sum("n").alias("n"))
+
+    path, total = str(tmp_path / "days"), Counter()
+    for batch in range(20):
+        # some batches have no rows, also the first and the last of a round
+        days = {} if batch in (5, 6, 7, 8, 9, 10, 11, 12, 16) else {batch % 7: 1, 100: batch}
+        delta = spark.createDataFrame([*days.items()], "day int, n long")
+        for _ in range(1 + (batch % 4 in (0, 3))):  # replays, also of batches that fold
+            deltas.add_delta(delta, batch, path, fold, every=4)
+        total.update(days)
+        assert {r.day: r.n for r in deltas.read_folded(spark, path, fold, every=4).collect()} == dict(total)
+    assert len(list((tmp_path / "days").glob("deltas/place=*"))) == 8
+    assert len(list((tmp_path / "days").glob("base/place=*"))) == 2
