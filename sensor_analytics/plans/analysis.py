@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.days import ordinal_to_date
 from ..models import classify, cluster, forecast, regression
 from ..operators import boxes, daily, summaries
-from ..session import materialize
+from ..session import materialize, spread, stored
 from ..sinks import files
 from ..sources import arff as arff_src
 from ..sources import regions as regions_src
@@ -359,16 +360,19 @@ def _document_selection(spark, data_dir, conf: str) -> DataFrame:
 
 def forecast_global(spark: SparkSession, data_dir: str, conf: str = "pair") -> DataFrame:
     """Next-day forecast of the daily maximum over the document selection."""
-    from ..functions.days import ordinal_to_date
+    return _selection_forecast(_document_selection(spark, data_dir, conf))
 
-    sel = _document_selection(spark, data_dir, conf)
-    per_day = sel.groupBy("day").agg(F.max("max_speed").alias("max_speed")) \
-        .select(ordinal_to_date("day").alias("date"), "max_speed").where(F.col("date").isNotNull())
-    return _series_forecast(per_day)
+
+def _selection_forecast(selection: DataFrame) -> DataFrame:
+    per_day = selection.groupBy("day").agg(F.max("max_speed").alias("max_speed"))
+    return _series_forecast(per_day.select(ordinal_to_date("day").alias("date"), "max_speed").where("date is not null"))
 
 
 def _speed_tree(spark, data_dir, conf="basins", seed=42) -> classify.TreeResult:
-    sel = _document_selection(spark, data_dir, conf)
+    return _selection_speed_tree(_document_selection(spark, data_dir, conf), seed)
+
+
+def _selection_speed_tree(sel: DataFrame, seed: int = 42) -> classify.TreeResult:
     cond = None
     for c in ["lat", "lon", "speed", "direction", "avg_speed", "max_speed"]:
         x = F.col(c).isNotNull()
@@ -422,12 +426,18 @@ def wind_direction_tree(spark: SparkSession, data_dir: str, conf: str = "pair",
                         show: bool = True) -> DataFrame:
     """Tree predicting an observation's direction class from position,
     speed and daily statistics (over all typed rows)."""
-    raw = read_table(spark, data_dir, "wind_lines")
-    stats = daily.daily_stats(lines_src.typed_lines(raw))
-    obs = lines_src.valid_lines(raw)
     regs = regions_src.usable_regions(read_table(spark, data_dir, "region_conf"), conf)
-    inside = boxes.inside_any_region(obs, regs, "open")
-    enriched = daily.enrich_daily(inside, stats)
+    return _direction_tree(_checked_once(spark, data_dir), regs, seed, show)
+
+
+def _checked_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All wind lines typed and checked, parsed once for all steps of a job."""
+    return stored(lines_src.with_reason(spread(read_table(spark, data_dir, "wind_lines"))), "checked_lines")
+
+
+def _direction_tree(checked: DataFrame, regs: DataFrame, seed: int = 42, show: bool = True) -> DataFrame:
+    inside = boxes.inside_any_region(lines_src.valid_from_reasons(checked), regs, "open")
+    enriched = daily.enrich_daily(inside, daily.daily_stats(checked))
     result = classify.train_tree(enriched, "direction", WIND_TREE_FEATURES, ["file_name", "line_no"], seed=seed)
     if show:
         for v in (0, 1):
@@ -440,7 +450,11 @@ def wind_kmeans_normalized(spark: SparkSession, data_dir: str, k: int = 10, conf
                            seed: int = 1) -> DataFrame:
     """Ten clusters of the pooled enriched extract over its seven numeric
     columns, min-max scaled; cluster report written as a table."""
-    rows = wind_extract_rows(spark, data_dir, conf)
+    return _extract_clusters(wind_extract_rows(spark, data_dir, conf), data_dir, conf, k, seed)
+
+
+def _extract_clusters(rows: DataFrame, data_dir: str, conf: str, k: int = 10, seed: int = 1) -> DataFrame:
+    spark = rows.sparkSession
     keyed = rows.withColumn("_row", F.monotonically_increasing_id())
     numeric = ["day", "lat", "lon", "speed", "direction", "avg_speed", "max_speed"]
     result = cluster.kprototypes(keyed.select("_row", *[F.col(c).cast("double").alias(c) for c in numeric]),
@@ -457,8 +471,8 @@ def wind_csv_analysis(spark: SparkSession, data_dir: str, conf: str = "pair", st
     """Raw wind lines -> daily statistics -> enriched rows -> multi-box
     selection; exports the selection as ARFF, forecasts the daily maximum
     over it and trains a direction tree."""
-    typed = lines_src.typed_lines(read_table(spark, data_dir, "wind_lines"))
-    enriched = daily.enrich_daily(typed.drop("received_at"))
+    checked = _checked_once(spark, data_dir)
+    enriched = daily.enrich_daily(checked)
     regs = regions_src.usable_regions(read_table(spark, data_dir, "region_conf"), conf)
     first = W._first_box(spark, data_dir, conf)
     cols = ["day", "satellite", "lat", "lon", "speed", "direction", "avg_speed", "max_speed"]
@@ -467,11 +481,8 @@ def wind_csv_analysis(spark: SparkSession, data_dir: str, conf: str = "pair", st
         selection = materialize(selection)
         files.write_arff(files.arff_lines(selection, "wind", cols),
                          X.job_path(spark, data_dir, "wind_csv_analysis", f"conf={conf}", "selection_arff"))
-        from ..functions.days import ordinal_to_date
-        per_day = selection.groupBy("day").agg(F.max("max_speed").alias("max_speed")) \
-            .select(ordinal_to_date("day").alias("date"), "max_speed").where(F.col("date").isNotNull())
-        _show("forecast", _series_forecast(per_day))
-        wind_direction_tree(spark, data_dir, conf, show=True)
+        _show("forecast", _selection_forecast(selection))
+        _direction_tree(checked, regs)
     return selection
 
 
@@ -483,8 +494,8 @@ def wind_document_analysis(spark: SparkSession, data_dir: str, conf: str = "pair
         selection = materialize(selection)
         files.write_arff(files.arff_lines(selection, "wind_documents"),
                          X.job_path(spark, data_dir, "wind_document_analysis", f"conf={conf}", "selection_arff"))
-        _show("forecast", forecast_global(spark, data_dir, conf))
-        result = _speed_tree(spark, data_dir, conf)
+        _show("forecast", _selection_forecast(selection))
+        result = _selection_speed_tree(selection)
         for v in (0, 1):
             _show(f"test rows predicted {v}", classify.rows_predicted_as(result.predictions, v))
         _show("misclassified test rows", classify.misclassified(result.predictions))
@@ -493,7 +504,11 @@ def wind_document_analysis(spark: SparkSession, data_dir: str, conf: str = "pair
 
 def wind_extract_rows(spark: SparkSession, data_dir: str, conf: str = "basins") -> DataFrame:
     """Pooled per-region extracts (repeats kept) with pooled daily stats."""
-    pooled = W.box_days_open(spark, data_dir, conf).select("day", "lat", "lon", "speed", "direction")
+    return _pooled_extract(W.box_days_open(spark, data_dir, conf))
+
+
+def _pooled_extract(inside: DataFrame) -> DataFrame:
+    pooled = inside.select("day", "lat", "lon", "speed", "direction")
     return daily.enrich_daily(pooled).select("day", "lat", "lon", "speed", "direction", "avg_speed",
                                              "max_speed")
 
@@ -501,16 +516,19 @@ def wind_extract_rows(spark: SparkSession, data_dir: str, conf: str = "basins")
 def wind_extract_analysis(spark: SparkSession, data_dir: str, conf: str = "basins", steps: bool = True) -> DataFrame:
     """Per-region extracts pooled and enriched with pooled daily statistics;
     writes extracts and ARFF, reports counts, a cluster profile and a tree."""
-    rows = wind_extract_rows(spark, data_dir, conf)
+    inside = W.box_days_open(spark, data_dir, conf)
+    if steps:
+        inside = stored(inside, "region_rows")
+    rows = _pooled_extract(inside)
     if steps:
         rows = materialize(rows)
-        X.region_extract(spark, data_dir, conf)
+        X.write_region_extract(inside, data_dir, conf)
         print("pooled rows:", rows.count())
         _show("days", rows.select("day").distinct().orderBy("day"))
         _show("rows of day 2024015", rows.where(F.col("day") == 2024015))
         files.write_arff(files.arff_lines(rows, "wind_extract"),
                          X.job_path(spark, data_dir, "wind_extract_analysis", f"conf={conf}", "arff"))
-        _show("cluster profile", wind_kmeans_normalized(spark, data_dir, 10, conf))
+        _show("cluster profile", _extract_clusters(rows, data_dir, conf))
         keyed = rows.withColumn("row_id", F.monotonically_increasing_id())
         keyed = keyed.where(F.col("speed").isNotNull())
         result = classify.train_tree(keyed, "speed", SPEED_TREE_FEATURES, ["row_id"])

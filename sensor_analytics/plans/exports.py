@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import parse_decimal, round_half_up_text, with_shortest_texts
+from ..operators import daily
 from ..operators.box_store import read_boxes, touched_files, write_box_store
 from ..sinks import files
 from ..sources import arff as arff_src
@@ -24,7 +25,7 @@ from ..sources import vitals as vitals_src
 from ..sources import wind_docs as docs_src
 from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
-from ..session import materialize, output_path, read_or_none, stored
+from ..session import materialize, output_path, read_or_none, spread, stored
 from . import sql as S
 from . import wind as W
 
@@ -63,11 +64,17 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: str | Non
 ENRICHED_COLUMNS = ["day", "satellite", "lat", "lon", "speed", "direction", "avg_speed", "max_speed"]
 
 
+def _enriched_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched rows for an export. The lines are parsed once, for the
+    daily statistics and the rows together."""
+    typed = lines_src.typed_lines(spread(read_table(spark, data_dir, "wind_lines")))
+    return daily.enrich_daily(stored(typed.drop("received_at"), "typed_lines")).select(*ENRICHED_COLUMNS)
+
+
 def enriched_text_export(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Write the enriched rows as comma-joined lines, replacing the target
     folder, and return the lines read back from it."""
-    e = W.daily_enrich(spark, data_dir)
-    lines = files.lines_of(e, ENRICHED_COLUMNS)
+    lines = files.lines_of(_enriched_once(spark, data_dir), ENRICHED_COLUMNS)
     path = job_path(spark, data_dir, "enriched_text")
     files.write_lines(lines, path, single_file)
     return files.read_lines(spark, path)
@@ -142,8 +149,12 @@ REGION_EXTRACT_SQL = f"SELECT region_id, day, lat, lon, speed, direction FROM ({
 def region_extract(spark: SparkSession, data_dir: str, conf: str = "basins") -> DataFrame:
     """Write one CSV folder per region with the documents strictly inside
     its box and open day range; return the written rows read back."""
-    rows = W.box_days_open(spark, data_dir, conf).select("region_id", "day", "lat", "lon", "speed",
-                                                         "direction")
+    return write_region_extract(W.box_days_open(spark, data_dir, conf), data_dir, conf)
+
+
+def write_region_extract(rows: DataFrame, data_dir: str, conf: str) -> DataFrame:
+    """Write selected documents as one CSV folder per region, read back."""
+    spark = rows.sparkSession
     path = job_path(spark, data_dir, "region_extract", f"conf={conf}")
     out = with_shortest_texts(rows, {c: F.col(c) for c in ("lat", "lon", "speed", "direction")})
     (out.select("region_id", "day", "lat", "lon", "speed", "direction").write.mode("overwrite")
@@ -159,8 +170,7 @@ def region_extract(spark: SparkSession, data_dir: str, conf: str = "basins") ->
 def enriched_arff_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched rows as one ARFF relation with a header built from
     the schema; returns the written lines (section, seq, line)."""
-    e = W.daily_enrich(spark, data_dir).select(*ENRICHED_COLUMNS)
-    lines = stored(files.arff_lines(e, "wind", ENRICHED_COLUMNS), "arff_lines")
+    lines = stored(files.arff_lines(_enriched_once(spark, data_dir), "wind", ENRICHED_COLUMNS), "arff_lines")
     files.write_arff(lines, job_path(spark, data_dir, "enriched_arff"))
     return lines
 
@@ -255,7 +265,7 @@ def wind_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reason in a quarantine table; a rerun adds nothing. Returns the store."""
     raw = read_table(spark, data_dir, "wind_lines")
     store = job_path(spark, data_dir, "wind_store")
-    checked = lines_src.with_reason(raw)
+    checked = stored(lines_src.with_reason(spread(raw)), "checked_lines")
     append_new(lines_src.valid_from_reasons(checked), store, ["file_name", "line_no"], "day")
     append_new(lines_src.bad_from_reasons(checked), job_path(spark, data_dir, "wind_quarantine"),
                ["file_name", "line_no"])

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import exact_sum, mean_of_sum, merged_sum
 from ..operators import boxes
-from ..session import read_or_none
+from ..session import read_or_none, spread
 from ..sources import wind_lines as lines_src
 from .deltas import FOLD_EVERY, add_delta, read_folded
 
@@ -66,14 +66,10 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
                   regions: DataFrame | None = None) -> None:
     """Apply one micro-batch of raw lines to the durable tables."""
     spark = batch.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < cores:
-        # a batch of a few small files arrives as one or two splits
-        batch = batch.repartition(cores)
     # parse and validate the batch once; valid rows and quarantine both read
     # it. Persisted blocks lost with an executor are recomputed from the
     # batch's files, so a plain persist is enough here.
-    checked = lines_src.with_reason(batch).persist()
+    checked = lines_src.with_reason(spread(batch)).persist()
     try:
         valid = lines_src.valid_from_reasons(checked)
         stored = read_or_none(spark, tables.store)
