@@ -115,6 +115,54 @@ def test_standard_gnu_notices_are_found(spark, notice, label):
     assert row.base_labels == ([] if label == "lgpl" else ["gpl"])
 
 
+# How projects really state their licences.
+NOTICES = {
+    "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: GPL-2.0-only": "gpl-2", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+    "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "gpl,gpl-3",
+    "it under the terms of the GNU Affero General Public License as published\nby the FSF": "agpl",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+    "granted, provided that": "isc",
+    "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby "
+    "granted, provided that": "isc",
+    "Distributed under the Boost Software License, Version 1.0.": "boost",
+    "made available under the terms of the Eclipse Public License 2.0": "epl",
+    "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held "
+    "liable for any damages": "zlib",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "ofl",
+    "the author has waived all copyright and related or neighboring rights to this work": "cc0",
+    "under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "cc-by-sa",
+    "under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": "mpl",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided": "bsd",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and": "mit-notice",
+    "We license our staff to speak by the general public for any purpose": "",
+}
+
+
+def test_notices_of_many_licences(spark):
+    docs = spark.createDataFrame([*enumerate(f"Some words. {text} More." for text in NOTICES)], "doc_id long, text string")
+    found = {r.doc_id: ",".join(r.labels) for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(NOTICES))] == [*NOTICES.values()]
+
+
+def test_license_names_match_brute_force(spark):
+    rng = random.Random(8)
+    pool = [w for name in license_scan.NAMES for w in name.split()] + ["and", "MIT License", "Gnu General Public LICENSE"]
+    texts = [" ".join(rng.choices(pool, k=rng.randint(0, 60))) for _ in range(200)]
+    rows = license_scan.scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    for row in rows:
+        words = letters(texts[row.doc_id])
+        places = [(i, label) for name, label in license_scan.NAMES.items() for i in range(len(words))
+                  if words[i:i + len(name.split())] == name.split()]
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None),
+            sorted({label for _, label in places}))
+
+
 def test_scores_leave_other_columns_alone(docs):
     chain = toxicity.ToxicityChain(["toxic"], {"gromble ": 0}, [np.array([2.0, -2.0])])
     for found in (toxicity.score_toxicity(docs, chain), license_scan.scan_licenses(docs),
