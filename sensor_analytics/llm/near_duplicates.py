@@ -12,6 +12,7 @@ fingerprint and are compared once, however many they are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +29,9 @@ from sensor_analytics.sources.tables import table_path
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-# Fingerprints that a shard should hold, most splits above the shards, sampled
-# fingerprints per shard, and fingerprints compared with each other in a leaf.
+# Fingerprints that a shard should hold, sampled fingerprints per shard, and
+# fingerprints compared with each other in a leaf.
 SHARD_SIZE = 4096
-MAX_SPLITS = 12
 SAMPLE_PER_SHARD = 16
 LEAF_SIZE = 512
 
@@ -66,32 +66,38 @@ def split(values: np.ndarray, salt: int) -> tuple[np.uint64, int]:
     return vantage, int(np.median(distance(values, vantage)))
 
 
-def grow_tree(sample: np.ndarray, splits: int) -> list[tuple[int, int]]:
-    """Nodes of a complete tree, root first: (vantage point, radius)."""
+def count_splits(count: int) -> int:
+    """Splits above the shards for ``count`` fingerprints. Shards hold about
+    SHARD_SIZE each; once there are as many shards as that, their number and
+    their size both grow with the square root of the count, and so does the
+    sample that the tree is built from."""
+    return max(0, math.ceil(min(math.log2(max(1, count) / SHARD_SIZE), math.log2(max(1, count)) / 2)))
+
+
+def grow_tree(sample: np.ndarray, splits: int) -> np.ndarray:
+    """Nodes of a complete tree, root first: vantage points and their radii."""
     nodes, level = [], [sample]
     for _ in range(splits):
         below = []
         for values in level:
             vantage, radius = split(values, len(nodes)) if len(values) else (np.uint64(0), 32)
             near = distance(values, vantage) <= radius
-            nodes.append((int(vantage), radius))
+            nodes.append((vantage, radius))
             below += [values[near], values[~near]]
         level = below
-    return nodes
+    return np.array(nodes, np.uint64).reshape(-1, 2)
 
 
-def deal(values: np.ndarray, nodes: list[tuple[int, int]], max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def deal(values: np.ndarray, nodes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and shards of the values; those near a border go to both sides."""
-    done, todo = [], [(0, np.arange(len(values)))]
-    while todo:
-        node, rows = todo.pop()
-        if node >= len(nodes):
-            done.append((rows, np.full(len(rows), node - len(nodes))))
-        elif len(rows):
-            vantage, radius = nodes[node]
-            d = distance(values[rows], np.uint64(vantage))
-            todo += [(2 * node + 1, rows[d <= radius]), (2 * node + 2, rows[d > radius - max_bits])]
-    return tuple(np.concatenate(parts) for parts in zip(*done)) if done else (np.arange(0), np.arange(0))
+    vantages, radii = nodes[:, 0], nodes[:, 1].astype(int)
+    rows, at = np.arange(len(values)), np.zeros(len(values), int)
+    for _ in range(len(nodes).bit_length()):
+        beyond = distance(values[rows], vantages[at]).astype(int) - radii[at]
+        near, far = beyond <= 0, beyond > -max_bits
+        rows = np.concatenate([rows[near], rows[far]])
+        at = np.concatenate([2 * at[near] + 1, 2 * at[far] + 2])
+    return rows, at - len(nodes)
 
 
 def leaf_links(values: np.ndarray, max_bits: int) -> np.ndarray:
@@ -129,9 +135,8 @@ def shard_links(values: np.ndarray, max_bits: int) -> np.ndarray:
 def near_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that connect distinct fingerprints (column
     ``fingerprint``) exactly as all pairs within ``max_bits`` would."""
-    count = values.count()
-    splits = min(MAX_SPLITS, max(0, int(np.ceil(np.log2(max(1, count) / SHARD_SIZE)))))
-    nodes = []
+    splits = count_splits(values.count())
+    nodes = np.empty((0, 2), np.uint64)
     if splits:
         sample = values.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_PER_SHARD << splits).toPandas()
         nodes = grow_tree(sample["fingerprint"].to_numpy(np.int64).view(np.uint64), splits)

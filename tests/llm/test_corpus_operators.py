@@ -297,6 +297,11 @@ def test_shards_keep_pairs_on_their_borders(spark, monkeypatch):
     assert all(roots.get(int(a), a) == roots.get(int(b), b) for a, b in zip(values, near))
 
 
+def test_shards_grow_in_number_without_end():
+    splits = [near_duplicates.count_splits(n) for n in (0, 1, 4096, 4097, 2 ** 20, 2 ** 24, 2 ** 30, 2 ** 34)]
+    assert splits == [0, 0, 0, 1, 8, 12, 15, 17]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(7, 7)]
     found = dict(all_rows(components.connected_components(spark.createDataFrame(links, "a long, b long"))))
