@@ -46,8 +46,8 @@ def build_session(master: str | None = None, app_name: str = "sensor_analytics",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    A session without one gets a folder in the warehouse, which all executors
-    share as well.
+    A local session without one gets a folder in the warehouse. A cluster must
+    name one, since a folder of one machine would not reach the others.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -56,6 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
