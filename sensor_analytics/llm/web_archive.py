@@ -39,6 +39,7 @@ CAPTURE_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 ENTRY_SCHEMA = "url_key string, page_id long, file string, offset long, length long"
+GIVEN_URL = "Given-URL"
 RECORD_SCHEMA = ("page_id long, url string, payload_bytes long, payload_digest string, "
                  "record_type string, refers_to long")
 
@@ -64,15 +65,19 @@ def url_key(url: str | None) -> str:
 
 def warc_record(page_id, url, payload: bytes, refers_to) -> bytes:
     """One compressed record: the full response, or a revisit with its headers
-    only. Both carry size and digest of the full payload."""
+    only. Both carry size and digest of the full payload. A URL that is no
+    valid URI stands percent-encoded, and as it was in a header of its own."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
+    target = quote(url or "", safe="%/:=&?~#+!$,;@()*[]")
     headers = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
                f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-               f"WARC-Target-URI: {quote(url or '', safe='%/:=&?~#+!$,;@()*[]')}", f"WARC-Date: {CAPTURE_DATE}",
+               f"WARC-Target-URI: {target}", f"WARC-Date: {CAPTURE_DATE}",
                f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
                f"Content-Length: {len(block)}"]
+    if target != url:
+        headers.append(f"{GIVEN_URL}: {json.dumps(url)}")
     if refers_to is not None:
         headers += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {REVISIT_PROFILE}"]
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
@@ -94,7 +99,8 @@ def parse_record(member: bytes) -> tuple:
     def number(name: str):
         return int(text) if (text := fields.get(name, "")[len("<urn:page:"):-1]) else None
 
-    return (number("WARC-Record-ID"), fields["WARC-Target-URI"], size, digest, fields["WARC-Type"],
+    url = json.loads(fields[GIVEN_URL]) if GIVEN_URL in fields else fields["WARC-Target-URI"]
+    return (number("WARC-Record-ID"), url, size, digest, fields["WARC-Type"],
             number("WARC-Refers-To"))
 
 

@@ -339,6 +339,14 @@ def test_archive_round_trip(spark):
     assert every[0].refers_to == 1298 and every[1].payload_bytes == 0
 
 
+@pytest.mark.parametrize("url", [
+    "http://a.example.org/x?q=1%20b", "http://bücher.example/straße?q=你", "two words\r\nand: a line", '"', "", None])
+def test_records_return_urls_as_given(url):
+    for refers_to in (None, 7):
+        record = web_archive.parse_record(web_archive.warc_record(3, url, b"<p>a</p>", refers_to))
+        assert record[:3] == (3, url, 8) and record[5] == refers_to
+
+
 def test_captures_of_one_url_are_found_by_many_tasks(spark):
     pages = spark.range(8000).selectExpr("id page_id", "'http://a.example.org/' url", "'' html")
     folder = f"{spark.sparkContext.getCheckpointDir() or '/tmp'}/archive-{random.random()}"
