@@ -380,6 +380,29 @@ def test_repeated_bytes_match_brute_force(docs, common):
     assert sorted(all_rows(found)) == sorted(expected)
 
 
+def test_nearly_equal_bytes_are_not_repeated(spark):
+    # random letters; each copy differs in two neighbouring bytes, whose sum stays
+    draw = random.Random(5)
+    texts = []
+    for at in range(150, 250):
+        text = bytearray(draw.choices(range(98, 122), k=400))
+        texts.append(text.decode())
+        text[at] += 1
+        text[at + 1] -= 1
+        texts.append(text.decode())
+    found = repeated_bytes.remove_repeated_bytes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.agg(F.count("*"), F.sum("n_removed")).first() == (200, 0)
+
+
+def test_repeated_bytes_far_inside_a_long_text(spark):
+    # 401 equal letters hold two equal strings of 400; no other string repeats
+    text = "".join(random.Random(6).choices("bcdefghijklmnopqrstuvwxyz", k=1_050_000))
+    start = 2 ** 20 - 100
+    text = text[:start] + "a" * 401 + text[start + 401:]
+    found = repeated_bytes.remove_repeated_bytes(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert found.select("n_removed", "n_spans").first() == (401, 1)
+
+
 def test_contamination_matches_brute_force(docs, spark):
     items = [(1, " ".join(PASSAGE.split()[10:40])), (2, "ONE"), (3, None), (None, prose(9, 20)), (5, "mit License!"),
              (6, " ".join(PASSAGE.split()[10:40]))]
