@@ -206,7 +206,8 @@ def entropy_tree_cv(wide: DataFrame, attrs: list, folds: int = 3, seed: int = 42
 
 def class_metrics(confusion: DataFrame) -> DataFrame:
     """Per class precision and recall from (actual, predicted, n) counts,
-    with the overall accuracy on every row. The confusion table has one
+    with the overall accuracy on every row. A class that is never predicted has
+    no precision, and one without rows no recall. The confusion table has one
     row per pair of classes, so the single accuracy value is fetched."""
     c = confusion
     tp = c.where(F.col("actual") == F.col("predicted")).select(F.col("actual").alias("cls"),
@@ -216,6 +217,6 @@ def class_metrics(confusion: DataFrame) -> DataFrame:
     acc = c.agg((F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
                  / F.sum("n")).alias("accuracy")).first()[0]
     m = actual.join(pred, "cls", "full").join(tp, "cls", "left").fillna(0, ["tp", "n_actual", "n_predicted"])
-    return m.select("cls", (F.col("tp") / F.col("n_predicted")).alias("precision"),
-                    (F.col("tp") / F.col("n_actual")).alias("recall"),
+    return m.select("cls", F.try_divide("tp", "n_predicted").alias("precision"),
+                    F.try_divide("tp", "n_actual").alias("recall"),
                     F.lit(acc).cast("double").alias("accuracy"))

@@ -182,3 +182,9 @@ def test_forest_judges_rows_by_trees_that_lack_them(spark):
     assert sorted(names) == ["c", "d", "x"] and len(found) == 1201 and len(known) >= 0.99 * 1201
     assert np.sqrt(np.mean((labels - [r.predicted for r in known]) ** 2)) < 0.5 * labels.std()
     assert all(labels.min() <= r.predicted <= labels.max() for r in known)
+
+
+def test_a_class_that_is_never_predicted_has_no_precision(spark):
+    confusion = spark.createDataFrame([("a", "a", 3), ("b", "a", 1)], "actual string, predicted string, n long")
+    found = {r.cls: (r.precision, r.recall, r.accuracy) for r in classify.class_metrics(confusion).collect()}
+    assert found == {"a": (0.75, 1.0, 0.75), "b": (None, 0.0, 0.75)}
