@@ -25,6 +25,13 @@ def strip(c) -> Column:
     return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
+def strip_where_needed(c) -> Column:
+    """What :func:`strip` gives, sooner for texts that begin and end with
+    other characters than white space."""
+    c = _col(c)
+    return F.when((c >= "!") & (F.substring(c, -1, 1) >= "!"), c).otherwise(strip(c))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

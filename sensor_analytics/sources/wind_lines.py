@@ -12,32 +12,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.days import ordinal_to_date, valid_day_of_year
-from ..functions.numbers import compute_once, parse_decimal, parse_whole, strip
+from ..functions.numbers import DECIMAL_PATTERN, compute_once, strip_where_needed
 from .numbered import numbered_lines
 
 # Raw text columns of a wind line, in file order, with their typed names.
 RAW_FIELDS = (("satelite", "satellite"), ("fecha", "day"), ("lat", "lat"),
               ("lon", "lon"), ("vel_viento", "speed"), ("dir_viento", "direction"))
+WHOLE_FIELDS = ("satellite", "day")
 OBSERVATION_FIELDS = ("satellite", "day", "lat", "lon", "speed", "direction")
 KEY = ("file_name", "line_no")
 HEADER_LINE = "Satelite,Fecha,lat,long,velViento,dirViento"
 
 
-def _parsed_fields():
-    return [
-        parse_whole("satelite").alias("satellite"),
-        parse_whole("fecha").alias("day"),
-        parse_decimal("lat").alias("lat"),
-        parse_decimal("lon").alias("lon"),
-        parse_decimal("vel_viento").alias("speed"),
-        parse_decimal("dir_viento").alias("direction"),
-    ]
+def _parse_fields(raw: DataFrame, keep: list[str], *more: Column) -> DataFrame:
+    """``keep``, the six typed fields and ``more``, which sees the raw fields
+    without white space around them. Trimming, reading and checking are steps of
+    their own: each is done once per row, in code that stays small."""
+    names = [name for name, _ in RAW_FIELDS]
+    trimmed = compute_once(raw, keep, [strip_where_needed(name).alias(f"_{name}") for name in names])
+    texts = [f"_{name}" for name in names]
+    read = compute_once(trimmed, [*keep, *texts], [F.col(t).try_cast("double").alias(f"{t}_value") for t in texts])
+    fields = []
+    for text, (_, name) in zip(texts, RAW_FIELDS):
+        value = F.col(f"{text}_value")
+        known = F.col(text).rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf")))
+        if name in WHOLE_FIELDS:
+            known, value = known & (value.try_cast("int").cast("double") == value), value.try_cast("int")
+        fields.append(F.when(known, value).alias(name))
+    return compute_once(read, keep, [*fields, *more])
 
 
 def typed_lines(raw: DataFrame) -> DataFrame:
     """One row per input row (repeats and header lines kept) with the six
     fields typed; text that does not parse becomes null."""
-    return compute_once(raw, ["file_name", "line_no", "received_at"], _parsed_fields())
+    return _parse_fields(raw, ["file_name", "line_no", "received_at"])
 
 
 def _split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -47,7 +55,7 @@ def _split_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     fields = F.when(F.size(fields) == len(RAW_FIELDS), fields)
     raw = compute_once(lines.where(F.col("value") != HEADER_LINE), keep, [fields.alias("fields")]).select(
         *keep, *[F.get("fields", F.lit(i)).alias(name) for i, (name, _) in enumerate(RAW_FIELDS)])
-    return compute_once(raw, keep, _parsed_fields())
+    return _parse_fields(raw, keep)
 
 
 def _all_known() -> Column:
@@ -102,10 +110,9 @@ def with_reason(raw: DataFrame) -> DataFrame:
     failing check: 'missing', 'not_number' or 'out_of_range'."""
     missing = None
     for raw_name, _ in RAW_FIELDS:
-        c = F.col(raw_name).isNull() | (strip(F.col(raw_name)) == "")
+        c = F.col(f"_{raw_name}").isNull() | (F.col(f"_{raw_name}") == "")
         missing = c if missing is None else (missing | c)
-    df = compute_once(raw, ["file_name", "line_no", "received_at"],
-                      [*_parsed_fields(), missing.alias("_missing")])
+    df = _parse_fields(raw, ["file_name", "line_no", "received_at"], missing.alias("_missing"))
     not_number = None
     for name in OBSERVATION_FIELDS:
         c = F.col(name).isNull()

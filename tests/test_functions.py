@@ -12,6 +12,8 @@ from sensor_analytics.functions.days import day_from_text, ordinal_to_date
 from sensor_analytics.functions.numbers import (parse_decimal, parse_whole, round_half_up_text,
                                                 shortest_decimal, with_shortest_texts)
 from sensor_analytics.functions.signal import parse_signal
+from sensor_analytics.sources import wind_lines
+from sensor_analytics.streaming import wind_files
 
 
 def test_parse_decimal_and_whole(spark):
@@ -76,3 +78,12 @@ def test_round_half_up_uses_exact_value(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     for r in df.select("x", round_half_up_text("x").alias("r")).collect():
         assert r.r == str(Decimal(r.x).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
+def test_wind_fields_parse_like_single_values(spark):
+    # odd texts made up for the test
+    texts = ["7", " 7.0\t", " 7", "7.5", "1d", "0x1p3", "NaN", "Infinity", "1e999", "-.5", "", " ", None, "\x017", "3e9", "7\n"]
+    raw = spark.createDataFrame([("f", i, None, *[t] * 6) for i, t in enumerate(texts)], wind_files.RAW_SCHEMA)
+    typed = wind_lines.typed_lines(raw).select("line_no", "satellite", "lat")
+    alone = raw.select("line_no", parse_whole("satelite"), parse_decimal("lat"))
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, alone.collect()))
