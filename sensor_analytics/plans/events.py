@@ -16,6 +16,7 @@ from ..operators.matchup import nearest_partners
 from ..session import stored
 from ..sources import regions as regions_src
 from ..sources import vitals as vitals_src
+from ..sources import wind_lines as lines_src
 from ..sources.tables import read_table
 from . import wind as W
 
@@ -73,24 +74,25 @@ def storm_tracks(spark: SparkSession, data_dir: str, conf: str = "tiles5", thres
 def matched_observations(spark: SparkSession, data_dir: str, max_km: float = 25.0) -> DataFrame:
     """Observations with their nearest partner of another satellite (``match``)
     and the difference of their speeds."""
-    observations = W.wind_lines_valid(spark, data_dir).select(
-        "file_name", "line_no", "date", "satellite", "lat", "lon", "speed")
-    return nearest_partners(observations, max_km).withColumn("speed_diff", F.col("speed") - F.col("match.speed"))
+    checked = lines_src.with_reason(read_table(spark, data_dir, "wind_lines"))
+    return nearest_partners(lines_src.valid_with_copies(checked), max_km).withColumn("speed_diff", F.col("speed") - F.col("match.speed"))
 
 
 def satellite_matchup(spark: SparkSession, data_dir: str, max_km: float = 25.0, steps: bool = True) -> DataFrame:
     """Pair each observation with the nearest one of another satellite on the
     same date, to compare how the satellites measure the same wind. Matches
     and speed differences per pair of satellites are printed."""
-    found = matched_observations(spark, data_dir, max_km)
+    found = matched_observations(spark, data_dir, max_km).select(
+        "file_name", "line_no", "satellite", F.col("match.satellite").alias("partner"),
+        F.col("match.file_name").alias("match_file"), F.col("match.line_no").alias("match_line"),
+        F.col("match.km").alias("distance_km"), "speed_diff")
     if steps:
         found = stored(found, "matchup")
-        found.groupBy("satellite", F.col("match.satellite").alias("partner")).agg(
+        found.groupBy("satellite", "partner").agg(
             F.count("*").alias("matches"), F.avg("speed_diff").alias("mean_diff"),
             F.sqrt(F.avg(F.col("speed_diff") * F.col("speed_diff"))).alias("rms_diff")).orderBy(
                 "satellite", "partner").show(100, truncate=False)
-    return found.select("file_name", "line_no", F.col("match.file_name").alias("match_file"),
-                        F.col("match.line_no").alias("match_line"), F.col("match.km").alias("distance_km"), "speed_diff")
+    return found.drop("satellite", "partner")
 
 
 # --------------------------------------------------------------- vitals ---

@@ -128,6 +128,14 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_missing")
 
 
+def valid_with_copies(checked: DataFrame) -> DataFrame:
+    """Valid lines of a :func:`with_reason` frame with the calendar date, as
+    often as they were delivered."""
+    return checked.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", "received_at", "satellite", "day", ordinal_to_date("day").alias("date"),
+        "lat", "lon", "speed", "direction")
+
+
 def valid_from_reasons(checked: DataFrame) -> DataFrame:
     """Valid lines of a :func:`with_reason` frame, each (file_name, line_no)
     once, with the calendar date.

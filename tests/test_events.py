@@ -8,9 +8,11 @@ import statistics
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sensor_analytics.models import classify, forecast
+from sensor_analytics.operators import matchup
 from sensor_analytics.operators.matchup import nearest_partners
 from sensor_analytics.plans import analysis, events
 from sensor_analytics.sources import wind_lines
@@ -53,6 +55,33 @@ def test_nearest_partners_match_brute_force(spark):
     assert {r.line_no: (r.match.km, r.match.file_name, r.match.line_no) for r in found.collect()} == expected
 
 
+def test_partners_meet_in_one_shuffle(spark, capsys):
+    day = date(2024, 1, 1)
+    rows = [("f", 1, day, 1, 10.0, 0.0, 5.0), ("f", 1, day, 1, 10.0, 0.0, 5.0), ("g", 1, day, 2, 10.0, 0.1, 6.0)]
+    found = nearest_partners(spark.createDataFrame(
+        rows, "file_name string, line_no int, date date, satellite int, lat double, lon double, speed double"))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert sorted((r.file_name, r.match.file_name) for r in found.collect()) == [("f", "g"), ("g", "f")]
+
+
+def test_cubes_stay_whole_and_pairs_are_compared_in_blocks(monkeypatch):
+    rng = np.random.default_rng(3)
+    n = 300
+    rows = pd.DataFrame({
+        "file_name": "f", "line_no": range(n), "day_no": np.sort(rng.integers(0, 9, n)), "satellite": rng.integers(0, 3, n),
+        "lat": rng.uniform(10, 10.3, n), "lon": rng.uniform(20, 20.3, n), "speed": 1.0, "cx": 0, "cy": 0, "cz": 0, "home": True})
+    whole = matchup._matched(rows, 25.0)
+    monkeypatch.setattr(matchup, "SEARCH_ROWS", 10)
+    monkeypatch.setattr(matchup, "PAIRS", 7)
+    parts = list(matchup._whole_cubes(rows[i:i + 4] for i in range(0, n, 4)))
+    days = [set(part["day_no"]) for part in parts]
+    assert len(parts) > 3 and sum(map(len, days)) == 9 and sum(map(len, parts)) == n
+    found = pd.concat([matchup._matched(part, 25.0) for part in parts])
+    assert len(whole) > 250
+    pd.testing.assert_frame_equal(*[x.sort_values("line_no").reset_index(drop=True) for x in (whole, found)])
+
+
 def test_alerts_look_at_earlier_readings_only(spark):
     rng = random.Random(7)
     rows = []
