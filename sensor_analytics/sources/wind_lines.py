@@ -21,6 +21,10 @@ RAW_FIELDS = (("satelite", "satellite"), ("fecha", "day"), ("lat", "lat"),
 WHOLE_FIELDS = ("satellite", "day")
 OBSERVATION_FIELDS = ("satellite", "day", "lat", "lon", "speed", "direction")
 KEY = ("file_name", "line_no")
+# Lines that stay together when a file is spread over tasks.
+RUN_LINES = 10_000
+# Lines that one task groups.
+TASK_LINES = 1_000_000
 HEADER_LINE = "Satelite,Fecha,lat,long,velViento,dirViento"
 
 
@@ -128,25 +132,29 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_missing")
 
 
+def _with_runs(lines: DataFrame, total: int) -> DataFrame:
+    """Lines with the ``_run`` of their file that they belong to, all copies of a
+    run in one partition. To group lines after this needs no other shuffle, and
+    no task groups many more than ``TASK_LINES`` of the ``total`` lines, however
+    well they compress."""
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_LINES))
+    return lines.withColumn("_run", F.floor(F.col("line_no") / RUN_LINES)).repartition(tasks, "file_name", "_run")
+
+
 def valid_with_copies(checked: DataFrame) -> DataFrame:
     """Valid lines of a :func:`with_reason` frame with the calendar date, as
-    often as they were delivered."""
+    often as they were delivered. A negative zero becomes zero."""
+    measures = [F.when(F.col(c) == 0, 0.0).otherwise(F.col(c)).alias(c) for c in ("lat", "lon", "speed", "direction")]
     return checked.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "received_at", "satellite", "day", ordinal_to_date("day").alias("date"),
-        "lat", "lon", "speed", "direction")
+        "file_name", "line_no", "received_at", "satellite", "day", ordinal_to_date("day").alias("date"), *measures)
 
 
-def valid_from_reasons(checked: DataFrame) -> DataFrame:
+def valid_from_reasons(checked: DataFrame, total: int | None = None) -> DataFrame:
     """Valid lines of a :func:`with_reason` frame, each (file_name, line_no)
-    once, with the calendar date.
-
-    Copies of a line are identical, so a hash aggregate over the typed
-    columns removes them with map-side partial deduplication.
-    """
-    typed = checked.where(F.col("reason").isNull()).drop("reason").distinct()
-    return typed.select("file_name", "line_no", "received_at", "satellite", "day",
-                        ordinal_to_date("day").alias("date"),
-                        "lat", "lon", "speed", "direction")
+    once, with the calendar date. Copies of a line are identical. The number of
+    lines is counted unless ``total`` gives it."""
+    typed = _with_runs(checked.where(F.col("reason").isNull()), checked.count() if total is None else total)
+    return valid_with_copies(typed.dropDuplicates(["file_name", "_run", "line_no"]))
 
 
 def bad_from_reasons(checked: DataFrame) -> DataFrame:
@@ -157,7 +165,7 @@ def bad_from_reasons(checked: DataFrame) -> DataFrame:
 
 def valid_lines(raw: DataFrame) -> DataFrame:
     """Valid lines, each (file_name, line_no) once, with the calendar date."""
-    return valid_from_reasons(with_reason(raw))
+    return valid_from_reasons(with_reason(raw), raw.count())
 
 
 def bad_lines(raw: DataFrame) -> DataFrame:
@@ -178,8 +186,8 @@ def complete_lines(raw: DataFrame) -> DataFrame:
 def file_counts(raw: DataFrame) -> DataFrame:
     """Per delivered file: arrival time, table rows, distinct lines, valid
     and invalid lines, and whether the file was delivered twice."""
-    lines = (with_reason(raw)
-             .groupBy("file_name", "line_no")
+    lines = (_with_runs(with_reason(raw), raw.count())
+             .groupBy("file_name", "_run", "line_no")
              .agg(F.count(F.lit(1)).alias("copies"),
                   F.max("received_at").alias("received_at"),
                   F.max(F.col("reason").isNull().cast("int")).alias("valid")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from sensor_analytics.operators.views import sql_over_view
 from sensor_analytics.sources import delivered
 from sensor_analytics.sources import wind_lines as lines_src
@@ -58,3 +60,17 @@ def test_sql_over_view_uses_parameters(spark):
     df = spark.createDataFrame([(2024015, 1.0), (2024016, 2.0)], "day int, speed double")
     out = sql_over_view(df, "obs", "SELECT speed FROM obs WHERE day = :day", {"day": 2024016}).collect()
     assert [r.speed for r in out] == [2.0]
+
+
+def test_lines_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    # lines made up for this test; each comes twice
+    monkeypatch.setattr(lines_src, "TASK_LINES", 100)
+    monkeypatch.setattr(lines_src, "RUN_LINES", 10)
+    raw = spark.range(4000).selectExpr(
+        "CAST(id % 2 AS STRING) AS file_name", "CAST(id % 2000 AS INT) AS line_no", "TIMESTAMP '2024-01-01 00:00:00' AS received_at",
+        "'1' AS satelite", "'2024001' AS fecha", "'-0.0' AS lat", "'6' AS lon", "'7' AS vel_viento", "'8' AS dir_viento")
+    valid = lines_src.valid_lines(raw)
+    sizes = [r["count"] for r in valid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) > 20 and max(sizes) < 400
+    assert {str(r.lat) for r in valid.collect()} == {"0.0"}
+    assert [tuple(r)[2:] for r in lines_src.file_counts(raw).collect()] == [(2000, 1000, 1000, 0, True)] * 2
