@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from ..functions.days import ordinal_to_date
 from ..functions.numbers import exact_mean
 from ..operators import boxes, daily, summaries
+from ..session import stored
 from ..sources import regions as regions_src
 from ..sources import wind_docs as docs_src
 from ..sources import wind_lines as lines_src
@@ -493,7 +494,8 @@ def satellite_day_coverage(spark: SparkSession, data_dir: str, conf: str = "tile
     """Per satellite and day: valid observations and the number of tiles of
     a tiling configuration they touch, to spot passes that delivered too
     little data. Observations on a shared tile edge touch every tile there."""
-    obs = wind_lines_valid(spark, data_dir).select("file_name", "line_no", "satellite", "day", "lat", "lon")
+    # read twice below
+    obs = stored(wind_lines_valid(spark, data_dir).select("satellite", "day", "lat", "lon"), "observed_places")
     regs = regions_src.usable_regions(read_table(spark, data_dir, "region_conf"), conf)
     counts = obs.groupBy("satellite", "day").agg(F.count(F.lit(1)).alias("n_obs"))
     tiles = (boxes.assign_regions(obs, regs, bounds="closed")

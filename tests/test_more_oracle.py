@@ -63,3 +63,8 @@ WORKFLOWS = [
 def test_workflow_rows_match_reference_sql(spark, data_dir, con, job, sql):
     problems = compare(job(spark, data_dir, steps=False), con, sql)
     assert not problems, problems
+
+
+def test_coverage_reads_the_lines_once(spark, small_dir, capsys):
+    W.satellite_day_coverage(spark, small_dir).explain()
+    assert "satelite" not in capsys.readouterr().out  # a raw column: the plan begins at the stored places
