@@ -132,13 +132,23 @@ def with_reason(raw: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason).drop("_missing")
 
 
+def line_tasks(spark: SparkSession, total: int) -> int:
+    """Tasks for ``total`` lines, so that none holds many more than
+    ``TASK_LINES``, however well the lines compress."""
+    return max(spark.sparkContext.defaultParallelism, -(-total // TASK_LINES))
+
+
 def _with_runs(lines: DataFrame, total: int) -> DataFrame:
     """Lines with the ``_run`` of their file that they belong to, all copies of a
-    run in one partition. To group lines after this needs no other shuffle, and
-    no task groups many more than ``TASK_LINES`` of the ``total`` lines, however
-    well they compress."""
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_LINES))
-    return lines.withColumn("_run", F.floor(F.col("line_no") / RUN_LINES)).repartition(tasks, "file_name", "_run")
+    run in one partition. To group lines after this needs no other shuffle."""
+    return lines.withColumn("_run", F.floor(F.col("line_no") / RUN_LINES)).repartition(
+        line_tasks(lines.sparkSession, total), "file_name", "_run")
+
+
+def distinct_lines(lines: DataFrame, total: int) -> DataFrame:
+    """Each (file_name, line_no) of ``total`` lines once, in tasks of bounded
+    size. Copies of a line are identical."""
+    return _with_runs(lines, total).dropDuplicates(["file_name", "_run", "line_no"]).drop("_run")
 
 
 def valid_with_copies(checked: DataFrame) -> DataFrame:
@@ -153,8 +163,7 @@ def valid_from_reasons(checked: DataFrame, total: int | None = None) -> DataFram
     """Valid lines of a :func:`with_reason` frame, each (file_name, line_no)
     once, with the calendar date. Copies of a line are identical. The number of
     lines is counted unless ``total`` gives it."""
-    typed = _with_runs(checked.where(F.col("reason").isNull()), checked.count() if total is None else total)
-    return valid_with_copies(typed.dropDuplicates(["file_name", "_run", "line_no"]))
+    return valid_with_copies(distinct_lines(checked.where(F.col("reason").isNull()), checked.count() if total is None else total))
 
 
 def bad_from_reasons(checked: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.numbers import exact_sum, mean_of_sum, merged_sum
 from ..operators import boxes
-from ..session import read_or_none, spread
+from ..session import broadcast_if_small, read_or_none
 from ..sources import wind_lines as lines_src
 from .deltas import FOLD_EVERY, add_delta, read_folded
 
@@ -66,22 +66,25 @@ def process_batch(batch: DataFrame, batch_id: int, tables: WindStreamTables,
                   regions: DataFrame | None = None) -> None:
     """Apply one micro-batch of raw lines to the durable tables."""
     spark = batch.sparkSession
-    # parse and validate the batch once; valid rows and quarantine both read
-    # it. Persisted blocks lost with an executor are recomputed from the
+    # each line is parsed and validated once; valid rows and quarantine both
+    # read it. Persisted blocks lost with an executor are recomputed from the
     # batch's files, so a plain persist is enough here.
-    checked = lines_src.with_reason(spread(batch)).persist()
+    total = batch.count()
+    checked = lines_src.with_reason(lines_src.distinct_lines(batch, total)).persist()
     try:
-        valid = lines_src.valid_from_reasons(checked)
+        valid = lines_src.valid_with_copies(checked)
         stored = read_or_none(spark, tables.store)
         if stored is not None:
-            # only the partitions of the batch's own days are read
+            # only the partitions of the batch's own days are read, and few of
+            # its files were delivered before
             days = [row[0] for row in valid.select("day").distinct().collect()]
             earlier = stored.where(F.col("day").isin(days) & (F.col("_batch") < batch_id)).select("file_name", "line_no", "day")
-            valid = valid.join(earlier, ["file_name", "line_no", "day"], "left_anti")
+            again = earlier.join(broadcast_if_small(valid.select("file_name").distinct()), "file_name", "left_semi")
+            valid = valid.join(broadcast_if_small(again), ["file_name", "line_no", "day"], "left_anti")
         # range partitioning on (day, key): each task writes a run of days,
         # and a hot day is split over several tasks
         new = (valid.withColumn("_batch", F.lit(batch_id))
-               .repartitionByRange("day", "file_name", "line_no").persist())
+               .repartitionByRange(lines_src.line_tasks(spark, total), "day", "file_name", "line_no").persist())
         try:
             _overwrite_partitions(new, tables.store, ["day", "_batch"])
             bad = lines_src.bad_from_reasons(checked)

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from sensor_analytics.sources import wind_lines as lines_src
 from sensor_analytics.streaming import deltas, wind_files
 
 T0 = dt.datetime(2024, 1, 20, 10, 0, 0)
@@ -72,3 +73,17 @@ def test_folded_deltas_equal_one_pass_and_keep_few_files(spark, tmp_path):
         assert {r.day: r.n for r in deltas.read_folded(spark, path, fold, every=4).collect()} == dict(total)
     assert len(list((tmp_path / "days").glob("deltas/place=*"))) == 8
     assert len(list((tmp_path / "days").glob("base/place=*"))) == 2
+
+
+def test_no_task_of_a_batch_holds_many_lines(spark, tmp_path, monkeypatch):
+    # lines made up for this test, all of one day; each comes twice
+    monkeypatch.setattr(lines_src, "TASK_LINES", 100)
+    monkeypatch.setattr(lines_src, "RUN_LINES", 10)
+    batch = spark.range(8000).selectExpr(
+        "CAST(id % 2 AS STRING) AS file_name", "CAST(id % 4000 AS INT) AS line_no", "TIMESTAMP '2024-01-01 00:00:00' AS received_at",
+        "'1' AS satelite", "'2024001' AS fecha", "'5' AS lat", "'6' AS lon", "'7' AS vel_viento", "'8' AS dir_viento")
+    tables = wind_files.WindStreamTables(*[str(tmp_path / name) for name in ("store", "quarantine", "days")])
+    for batch_id in (0, 1):  # the second batch delivers the same files again
+        wind_files.process_batch(batch, batch_id, tables)
+        sizes = [r["count"] for r in spark.read.parquet(tables.store).groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 300
