@@ -28,10 +28,11 @@ def store_documents(spark: SparkSession, path: str, store: str) -> DataFrame:
 
 def kind(value: Column) -> Column:
     """'object', 'array', 'string', 'number', 'boolean' or 'null'; other
-    types by their own names."""
+    types by their own names. The array lets the name be found once, not for
+    each comparison."""
     name = F.lower(F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0))
-    return (F.when(name.isin("bigint", "double", "float", "decimal"), "number")
-            .when(name == "void", "null").otherwise(name))
+    return F.get(F.transform(F.array(name), lambda n: F.when(n.isin("bigint", "double", "float", "decimal"), "number")
+                             .when(n == "void", "null").otherwise(n)), F.lit(0))
 
 
 def _children(values: Column) -> Column:
@@ -53,18 +54,25 @@ def discover_fields(documents: DataFrame, column: str = "document") -> DataFrame
     the path ''. Each level of nesting is one pass over the documents, without
     a shuffle but for the counts.
     """
-    level = documents.select(F.lit("").alias("path"), F.array(column).alias("values"))
-    found = []
+    def path(name: Column) -> Column:
+        return F.when(F.col("path") == "", name).otherwise(F.concat_ws(".", "path", name)).alias("path")
+
+    top = documents.select(F.lit("").alias("path"), F.array(column).alias("values"))
+    kinds = top.select("path", F.explode(F.array_distinct(F.transform("values", kind))).alias("type"))
+    level, found = top, []
     while True:
-        kinds = level.select("path", F.explode(F.array_distinct(F.transform("values", kind))).alias("type"))
         counts = kinds.groupBy("path", "type").agg(F.count("*").alias("n_docs")).collect()
         # one row per path and type: what a collection's schema holds
         found += [tuple(row) for row in counts if row["path"] or row["type"] != "object"]
         if not any(row["type"] in ("object", "array") for row in counts):
             return documents.sparkSession.createDataFrame(found, "path string, type string, n_docs long")
-        below = level.select("path", _children(F.col("values")).alias("children"))
-        below = below.select("path", "children", F.explode(F.array_distinct(F.transform(
-            "children", lambda c: c["key"]))).alias("name"))
-        level = below.select(
-            F.when(F.col("path") == "", F.col("name")).otherwise(F.concat_ws(".", "path", "name")).alias("path"),
-            F.transform(F.filter("children", lambda c: c["key"] == F.col("name")), lambda c: c["value"]).alias("values"))
+        below = level.select("path", F.transform(_children(F.col("values")), lambda c: F.struct(
+            c["key"].alias("name"), kind(c["value"]).alias("type"), c["value"].alias("value"))).alias("children"))
+        kinds = below.select("path", F.explode(F.array_distinct(F.transform(
+            "children", lambda c: F.struct(c["name"].alias("name"), c["type"].alias("type"))))).alias("found")).select(
+            path(F.col("found.name")), "found.type")
+        # only objects and arrays have anything below them
+        nested = below.select("path", F.filter("children", lambda c: c["type"].isin("object", "array")).alias("children"))
+        nested = nested.select("path", "children", F.explode(F.array_distinct("children.name")).alias("name"))
+        level = nested.select(path(F.col("name")), F.transform(F.filter(
+            "children", lambda c: c["name"] == F.col("name")), lambda c: c["value"]).alias("values"))

@@ -82,3 +82,7 @@ def test_box_store_opens_few_files(spark):
     assert box_store.read_boxes(spark, path, []).count() == 0
     # the place with very many points is divided over files
     assert spark.read.parquet(f"{path}/extents").agg(F.max("n")).first()[0] < 1500
+
+
+def test_the_type_of_a_value_is_found_once():
+    assert str(documents.kind(F.col("document"))).count("schema_of_variant") == 1
