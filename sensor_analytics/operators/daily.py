@@ -40,8 +40,9 @@ def daily_stats_text_max(raw: DataFrame, day_col, speed_text: str = "vel_viento"
 def enrich_daily(rows: DataFrame, stats: DataFrame | None = None, day: str = "day",
                  speed: str = "speed") -> DataFrame:
     """Every row with a non-null day plus its day's avg_speed and max_speed;
-    rows with null day drop out. Statistics default to those of ``rows``."""
+    rows with null day drop out. Statistics default to those of ``rows``;
+    further columns of theirs but ``n`` are attached too."""
     if stats is None:
         stats = daily_stats(rows, day, speed)
-    side = broadcast_if_small(stats.select(day, "avg_speed", "max_speed"))
+    side = broadcast_if_small(stats.drop("n"))
     return rows.where(F.col(day).isNotNull()).join(side, day, "inner")

@@ -66,9 +66,11 @@ ENRICHED_COLUMNS = ["day", "satellite", "lat", "lon", "speed", "direction", "avg
 
 def _enriched_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched rows for an export. The lines are parsed once, for the
-    daily statistics and the rows together."""
+    daily statistics and the rows together, and the texts of a day's statistics
+    are made once per day."""
     typed = lines_src.typed_lines(spread(read_table(spark, data_dir, "wind_lines")))
-    return daily.enrich_daily(stored(typed.drop("received_at"), "typed_lines")).select(*ENRICHED_COLUMNS)
+    typed = stored(typed.drop("received_at"), "typed_lines")
+    return daily.enrich_daily(typed, files.with_texts(daily.daily_stats(typed), ["avg_speed", "max_speed"]))
 
 
 def enriched_text_export(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:

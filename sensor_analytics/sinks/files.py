@@ -20,12 +20,20 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
 
 
+def with_texts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Add the texts of double columns for :func:`lines_of` beforehand, where
+    they are fewer than the lines: a day's mean is worked out once this way."""
+    return with_shortest_texts(df, {f"__t_{c}": F.col(c) for c in cols})
+
+
 def _text_columns(df: DataFrame, cols: list[str], null_text: str, keep_point: bool,
                   quote_strings: bool = False) -> DataFrame:
     """Add one text column ``__t_<name>`` per column: integers plainly,
     doubles as the shortest round-trip decimal, dates as yyyy-MM-dd, arrays
     joined without brackets, strings optionally quoted; nulls as
-    ``null_text``."""
+    ``null_text``. Texts that :func:`with_texts` has added are kept."""
+    ready = [c for c in cols if f"__t_{c}" in df.columns]
+    cols = [c for c in cols if c not in ready]
     fractional = {c: c for c in cols if isinstance(df.schema[c].dataType, _FRACTIONAL)}
     staged = with_shortest_texts(df, {f"__t_{c}": F.col(c) for c in fractional},
                                  keep_point=keep_point)

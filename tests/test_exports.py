@@ -103,3 +103,9 @@ def test_vitals_arff_values_are_in_their_domains(spark, small_dir):
             if value == "?" or domain == "STRING":
                 continue
             assert value in domain if isinstance(domain, set) else float(value) is not None
+
+
+def test_texts_made_beforehand_give_the_same_lines(spark):
+    rows = spark.createDataFrame([(1, 0.1 + 0.2), (2, 1e-7), (3, 10.0), (4, None)], "day int, mean double")
+    expected = [r.line for r in files.lines_of(rows, ["day", "mean"]).collect()]
+    assert [r.line for r in files.lines_of(files.with_texts(rows, ["mean"]), ["day", "mean"]).collect()] == expected
