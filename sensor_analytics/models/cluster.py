@@ -3,21 +3,27 @@ attributes (k-prototypes: squared distance plus 1 per nominal mismatch,
 mean and mode centres), MLlib k-means, and cluster quality measures.
 
 The mixed algorithm runs Lloyd rounds as DataFrame jobs over a
-checkpointed, imputed and scaled table: each round assigns every row to its
-nearest of ``k`` literal centres (built-in expressions, no Python per row)
-and recomputes the centres with one grouped aggregation. Only the ``k``
-centres travel to the driver between rounds.
+checkpointed, imputed and scaled table: in each round, tasks assign batches of
+rows to their nearest of ``k`` centres and add up the members' values, and one
+grouped aggregation makes the new centres of these sums. Only the ``k`` centres
+travel to the driver between rounds. Several clusterings share their rounds.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, spread
+
+# Counts of nominal values that a task holds before it passes them on.
+COUNTED_VALUES = 200_000
 
 
 @dataclass
@@ -141,25 +147,86 @@ def sampled_centres(prepared: DataFrame, numeric, nominal, k: int, seed: int = 1
     return chosen
 
 
-def _recompute(prepared: DataFrame, numeric, nominal, centres) -> tuple[list, list]:
-    assigned = prepared.withColumn("cluster", _assign(prepared, numeric, nominal, centres))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(c).alias(c) for c in numeric]
-    aggs += [F.mode(c, True).alias(c) for c in nominal]
-    rows = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(*aggs).collect()}
-    new = []
-    sizes = []
-    for i, old in enumerate(centres):
-        r = rows.get(i)
-        if r is None:
-            new.append(old)  # an empty cluster keeps its centre
-            sizes.append(0)
+def _nearest(columns: list[np.ndarray], named: list[tuple[np.ndarray, list]], centres: list) -> np.ndarray:
+    """Index of each row's nearest centre, ties to the lowest, as :func:`_assign`
+    finds it. ``named`` holds codes and their values per nominal attribute."""
+    nearest = np.zeros(len(columns[0] if columns else named[0][0]), np.int64)
+    best = np.full(len(nearest), np.inf)
+    for i, (nums, noms) in enumerate(centres):
+        distance = np.zeros(len(nearest))
+        for column, value in zip(columns, nums):
+            apart = column - value
+            distance += apart * apart
+        for (codes, values), value in zip(named, noms):
+            distance += np.array([v != value for v in values], float)[codes]
+        closer = distance < best
+        nearest[closer], best[closer] = i, distance[closer]
+    return nearest
+
+
+def _member_totals(prepared: DataFrame, numeric, nominal, runs: list[list]) -> DataFrame:
+    """For each of several sets of centres (``run``) and each cluster and
+    attribute: the members' number ``n`` and ``total`` or, if nominal, how many
+    have each ``value``; one row or more per task."""
+    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["run", "cluster", "attribute", "value", "n", "total"]
+        sums = [np.zeros((len(numeric) + 1, len(centres))) for centres in runs]
+        counts = Counter()
+        for batch in batches:
+            columns = [batch[c].to_numpy(float) for c in numeric]
+            named = []
+            for c in nominal:
+                codes, values = pd.factorize(batch[c], use_na_sentinel=False)
+                named.append((codes, [None if pd.isna(v) else v for v in values]))
+            for run, centres in enumerate(runs):
+                nearest = _nearest(columns, named, centres)
+                for total, weights in zip(sums[run], [None, *columns]):
+                    total += np.bincount(nearest, weights, len(centres))
+                for place, (codes, values) in enumerate(named, len(numeric)):
+                    pairs, n = np.unique(nearest * len(values) + codes, return_counts=True)
+                    for pair, members in zip(pairs.tolist(), n.tolist()):
+                        counts[run, pair // len(values), place, values[pair % len(values)]] += members
+            if len(counts) > COUNTED_VALUES:
+                yield pd.DataFrame([(*key, n, None) for key, n in counts.items()], columns=names)
+                counts.clear()
+        rows = [(*key, n, None) for key, n in counts.items()]
+        for run, (sizes, *columns) in enumerate(sums):
+            rows += [(run, i, place, None, int(sizes[i]), column[i]) for place, column in enumerate(columns)
+                     for i in np.flatnonzero(sizes).tolist()]
+        yield pd.DataFrame(rows, columns=names)
+
+    return prepared.select(*numeric, *nominal).mapInPandas(
+        totals, "run int, cluster int, attribute int, value string, n long, total double")
+
+
+def _next_centres(prepared: DataFrame, numeric, nominal, runs: list[list]) -> tuple[list[list], list[list[int]]]:
+    """The members' means and modes, and their numbers, for several sets of
+    centres, in one pass over the table. An empty cluster keeps its centre."""
+    cell = ["run", "cluster", "attribute"]
+    # all parts of a cell come together at once, so neither grouping moves them again
+    values = _member_totals(prepared, numeric, nominal, runs).repartition(*cell).groupBy(*cell, "value").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"))
+    found = values.groupBy(*cell).agg((F.sum("total") / F.sum("n")).alias("mean"),
+                                      F.sum("n").alias("n"),
+                                      F.min(F.struct(-F.col("n"), "value"))["value"].alias("mode")).collect()
+    new = [[([*nums], [*noms]) for nums, noms in centres] for centres in runs]
+    sizes = [[0] * len(centres) for centres in runs]
+    for r in found:  # one row per cluster and attribute
+        nums, noms = new[r["run"]][r["cluster"]]
+        sizes[r["run"]][r["cluster"]] = r["n"]
+        if r["attribute"] < len(numeric):
+            nums[r["attribute"]] = r["mean"]
         else:
-            new.append(([r[c] for c in numeric], [r[c] for c in nominal]))
-            sizes.append(r["_n"])
+            noms[r["attribute"] - len(numeric)] = r["mode"]
     return new, sizes
 
 
+def _recompute(prepared: DataFrame, numeric, nominal, centres: list) -> tuple[list, list]:
+    """:func:`_next_centres` for one set of centres."""
+    new, sizes = _next_centres(prepared, numeric, nominal, [centres])
+    return new[0], sizes[0]
+
+
 def _same(a: list, b: list, tol: float = 1e-12) -> bool:
     for (an, am), (bn, bm) in zip(a, b):
         if am != bm:
@@ -170,17 +237,32 @@ def _same(a: list, b: list, tol: float = 1e-12) -> bool:
     return True
 
 
-def settle(prepared: DataFrame, numeric, nominal, centres: list, max_rounds: int = 1000) -> tuple[list, int]:
-    """Lloyd rounds until the centres are a fixed point, and their number; an
-    error after ``max_rounds`` without one."""
-    for rounds in range(1, max_rounds + 1):
-        new, _ = _recompute(prepared, numeric, nominal, centres)
-        if _same(new, centres):
-            return new, rounds
-        centres = new
+def settle_all(prepared: DataFrame, numeric, nominal, starts: list[list], max_rounds: int = 1000) -> tuple[list[list], int]:
+    """Lloyd rounds until each of several sets of centres is a fixed point, and
+    the number of rounds; an error after ``max_rounds`` without one. A round is
+    one pass over the table for all sets that still move."""
+    found, moving = list(starts), [i for i, centres in enumerate(starts) if centres]
+    rows = spread(prepared.select(*numeric, *nominal)).persist()
+    try:
+        for rounds in range(1, max_rounds + 1):
+            new = _next_centres(rows, numeric, nominal, [found[i] for i in moving])[0] if moving else []
+            settled = [_same(centres, found[i]) for i, centres in zip(moving, new)]
+            for i, centres in zip(moving, new):
+                found[i] = centres
+            moving = [i for i, done in zip(moving, settled) if not done]
+            if not moving:
+                return found, rounds
+    finally:
+        rows.unpersist()
     raise RuntimeError(f"no fixed point after {max_rounds} rounds")
 
 
+def settle(prepared: DataFrame, numeric, nominal, centres: list, max_rounds: int = 1000) -> tuple[list, int]:
+    """:func:`settle_all` for one set of centres."""
+    found, rounds = settle_all(prepared, numeric, nominal, [centres], max_rounds)
+    return found[0], rounds
+
+
 def kprototypes(df: DataFrame, keys: list[str], numeric: list[str], nominal: list[str], k: int,
                 seed: int = 1, max_rounds: int = 1000) -> Clustering:
     """At most k clusters around mean and mode centres that are a fixed point."""
@@ -207,8 +289,9 @@ def compare_counts(df: DataFrame, numeric: list[str], nominal: list[str], counts
     prepared, bounds = prepare(df, [], numeric, nominal)
     starts = spread_centres(prepared, numeric, nominal, max(counts), seed)
     report, centres, cost = None, [], float("inf")
-    for k in sorted(counts) if starts else ():
-        found, _ = settle(prepared, numeric, nominal, starts[:k])
+    counts = sorted(counts) if starts else []
+    settled, _ = settle_all(prepared, numeric, nominal, [starts[:k] for k in counts])
+    for k, found in zip(counts, settled):
         now = total_cost(prepared, numeric, nominal, found)
         if now > cost:
             far = _farthest(prepared, numeric, nominal, centres)

@@ -110,8 +110,8 @@ def vitals_clustering(spark: SparkSession, data_dir: str, k: int = 5, seed: int
 def vitals_cluster_count(spark: SparkSession, data_dir: str, counts: tuple[int, ...] = tuple(range(2, 11))) -> DataFrame:
     """Cluster the readings into 2 to 10 groups and report sizes, costs and
     centres, to choose the number of groups by; written as a result table."""
-    report = cluster.compare_counts(V.vitals_typed(spark, data_dir), list(vitals_src.MEASURES),
-                                    ["institution", "result_deleted", "result_uploaded"], list(counts))
+    typed = vitals_src.typed_measures(read_table(spark, data_dir, "vital_rows"))
+    report = cluster.compare_counts(typed, list(vitals_src.MEASURES), ["institution", "result_deleted", "result_uploaded"], list(counts))
     path = X.job_path(spark, data_dir, "vitals_cluster_count")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

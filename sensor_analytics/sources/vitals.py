@@ -39,6 +39,12 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     return parsed.select(*TYPED_COLUMNS)
 
 
+def typed_measures(raw: DataFrame) -> DataFrame:
+    """:func:`typed_readings` without the ECG, which is long and costly to parse."""
+    others = [*KEY, *TEXT_COLUMNS, *FLAG_COLUMNS]
+    return compute_once(raw.select(*others, *MEASURES).distinct(), others, [parse_decimal(m).alias(m) for m in MEASURES])
+
+
 def _bad_columns():
     names = [F.when(F.col(m).isNull(), F.lit(m)) for m in MEASURES]
     names.append(F.when(F.col("ecg").isNull(), F.lit("ecg")))

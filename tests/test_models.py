@@ -165,6 +165,16 @@ def test_costs_never_rise_with_more_clusters(spark):
     assert [(r.k, r.size, r.cost) for r in cluster.compare_counts(same, ["x"], ["tag"], [2, 3]).collect()] == [(2, 5, 0.0), (3, 5, 0.0)]
 
 
+def test_several_clusterings_share_their_rounds(spark):
+    prepared, _ = cluster.prepare(_planted(spark, 8, 12), ["id"], ["x", "y"], [])
+    starts = cluster.spread_centres(prepared, ["x", "y"], [], 6)
+    starts = [starts[:k] for k in (2, 4, 6)]
+    alone = [cluster.settle(prepared, ["x", "y"], [], s) for s in starts]
+    found, rounds = cluster.settle_all(prepared, ["x", "y"], [], starts)
+    assert all(cluster._same(a, b) for a, (b, _) in zip(found, alone))
+    assert rounds == max(n for _, n in alone)
+
+
 def test_forest_judges_rows_by_trees_that_lack_them(spark):
     from sensor_analytics.models import regression
 
